@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgeforge.plans import disease_edges as de
 from edgeforge.plans import gene_edges as ge
+from edgeforge.plans import graph_views as gv
 from edgeforge.plans import lookups as lk
+from edgeforge.plans import reports as rp
 from edgeforge.plans.build import EdgeBuild
+from edgeforge.sources.parquet import scan_parquet
 
 _BUILDS: dict[tuple[int, str], EdgeBuild] = {}
 
@@ -142,3 +145,149 @@ def stage_1_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_resume(spark: SparkSession, source_dir: str) -> DataFrame:
     return edge_build(spark, source_dir).run_all()
+
+
+# -- unified edges, nodes and summaries ---------------------------------------------------
+
+def _gene_gene_edges(build: EdgeBuild) -> DataFrame:
+    tables = {r: build.edge(t) for r, t in gv.GENE_GENE_RESOURCES.items()}
+    return build.stored("edge", "gene_gene_edges", lambda: gv.gene_gene_edges(tables))
+
+
+def _gene_disease_edges(build: EdgeBuild) -> DataFrame:
+    tables = {r: build.edge(t) for r, t in gv.GENE_DISEASE_RESOURCES.items()}
+    return build.stored("edge", "gene_disease_edges", lambda: gv.gene_disease_edges(tables))
+
+
+def gene_gene_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _gene_gene_edges(edge_build(spark, source_dir))
+
+
+def gene_disease_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _gene_disease_edges(edge_build(spark, source_dir))
+
+
+def gene_nodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gv.gene_nodes(edge_build(spark, source_dir).lookup("entrez_genes"))
+
+
+def disease_nodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gv.disease_nodes(gene_disease_edges(spark, source_dir))
+
+
+def gene_pair_support(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gv.gene_pair_support(gene_gene_edges(spark, source_dir))
+
+
+def undirected_gene_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gv.undirected_gene_pairs(gene_gene_edges(spark, source_dir))
+
+
+def gene_degree(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gv.gene_degree(gene_gene_edges(spark, source_dir))
+
+
+def hub_genes_top20(spark: SparkSession, source_dir: str) -> DataFrame:
+    build = edge_build(spark, source_dir)
+    return gv.hub_genes(gv.gene_degree(_gene_gene_edges(build)), build.raw("gene_info"), top=20)
+
+
+def disease_gene_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gv.disease_gene_counts(gene_disease_edges(spark, source_dir))
+
+
+def gene_disease_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gv.gene_disease_profile(gene_disease_edges(spark, source_dir))
+
+
+# -- reports and links ------------------------------------------------------------------
+
+def gene_xrefs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.gene_xrefs(edge_build(spark, source_dir).raw("gene_info"))
+
+
+def malformed_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    build = edge_build(spark, source_dir)
+    return build.stored("side", "malformed_lines", lambda: rp.malformed_line_quarantine(build.lines()))
+
+
+def ambiguous_aliases(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.ambiguous_aliases(edge_build(spark, source_dir).aliases())
+
+
+def _mapping_inputs(build: EdgeBuild) -> dict[str, DataFrame]:
+    return {
+        "jensen": build.raw("jensen_associations"),
+        "aliases": build.aliases(),
+        "screens": build.raw("screen_pairs"),
+        "gene_map": build.gene_map(),
+        "pathways": build.raw("pathway_interactions"),
+        "genes": build.lookup("entrez_genes"),
+        "links": build.raw("string_links"),
+        "crosswalk": build.crosswalk(),
+    }
+
+
+def unmapped_identifiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    build = edge_build(spark, source_dir)
+    return build.stored("side", "unmapped_identifiers", lambda: rp.unmapped_identifiers(**_mapping_inputs(build)))
+
+
+def mapping_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    build = edge_build(spark, source_dir)
+    outputs = {
+        "jensenlab": build.edge("jensenlab_target_disease"),
+        "human_interactome": build.edge("human_interactome_target_target"),
+        "pathwaycommons": build.edge("pathwaycommons_target_target"),
+        "string": build.edge("string_target_target"),
+    }
+    return rp.mapping_coverage(**_mapping_inputs(build), outputs=outputs)
+
+
+def uniprot_gene_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    build = edge_build(spark, source_dir)
+    return rp.uniprot_gene_links(build.raw("uniprot_entries"), build.raw("gene_info"))
+
+
+def ttd_gene_disease_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+    build = edge_build(spark, source_dir)
+    return rp.ttd_gene_disease_edges(build.edge("ttd_target_disease_corrected"), build.raw("uniprot_entries"),
+                                     build.raw("gene_info"))
+
+
+def one_way_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.one_way_links(edge_build(spark, source_dir).raw("string_links"))
+
+
+def screen_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.screen_overlap(edge_build(spark, source_dir).raw("screen_pairs"))
+
+
+# -- scans and exports ------------------------------------------------------------------
+
+ASSOCIATION_SCAN_COLUMNS = ["gene_nid", "disease_nid", "score", "source"]
+ASSOCIATION_SCAN_FILTER = [
+    [("score", ">=", 0.5), ("source", "=", "CURATED")],
+    [("association_type", "=", "CausalMutation")],
+]
+
+
+def disgenet_filtered_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chosen columns of the association snapshot under an OR-of-AND filter."""
+    build = edge_build(spark, source_dir)
+    return scan_parquet(spark, build.raw_path("disgenet_network"), ASSOCIATION_SCAN_COLUMNS,
+                        ASSOCIATION_SCAN_FILTER)
+
+
+def snapshot_tsv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the snapshot tables as tab-separated text and read the associations back."""
+    build = edge_build(spark, source_dir)
+    text = EdgeBuild(spark, source_dir, warehouse=build.warehouse.sub("text-export"), reuse=build.reuse)
+    text.export_snapshot(fmt="tsv")
+    return text.snapshot("disgenet_network")
+
+
+def run_named_step(spark: SparkSession, source_dir: str, stage: str = "1_tt",
+                   step: str = "string_target_target") -> DataFrame:
+    """Run one job by stage and step name (default: the protein network edges)."""
+    return edge_build(spark, source_dir).run_step(stage, step)

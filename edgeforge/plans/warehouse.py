@@ -143,6 +143,10 @@ class Warehouse:
         made[:] = [version]
         return version
 
+    def sub(self, name: str) -> "Warehouse":
+        """A separate warehouse in a sub-folder, for an alternative export."""
+        return Warehouse(self.spark, f"{self.root}/{name}", self.row_group_rows)
+
     def materialize(self, zone: str, name: str, build: Callable[[], DataFrame], *,
                     reuse: bool = True) -> DataFrame:
         """The stored table, built and written first unless a complete copy exists."""
