@@ -7,7 +7,13 @@ from the warehouse; the others compute from stored tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from edgeforge.functions.text import as_decimal
+from edgeforge.operators import graph as gr
+from edgeforge.operators import sketches as sk
+from edgeforge.operators.identifiers import union_all as gr_union
 
 from edgeforge.plans import disease_edges as de
 from edgeforge.plans import gene_edges as ge
@@ -15,6 +21,7 @@ from edgeforge.plans import graph_views as gv
 from edgeforge.plans import lookups as lk
 from edgeforge.plans import reports as rp
 from edgeforge.plans.build import EdgeBuild
+from edgeforge.streaming import jobs as st
 from edgeforge.sources.parquet import scan_parquet
 
 _BUILDS: dict[tuple[int, str], EdgeBuild] = {}
@@ -291,3 +298,190 @@ def run_named_step(spark: SparkSession, source_dir: str, stage: str = "1_tt",
                    step: str = "string_target_target") -> DataFrame:
     """Run one job by stage and step name (default: the protein network edges)."""
     return edge_build(spark, source_dir).run_step(stage, step)
+
+
+# -- the gene interaction graph -----------------------------------------------------------
+
+SEED_GENE = 1
+
+
+def _gene_graph(build: EdgeBuild) -> tuple[DataFrame, DataFrame]:
+    edges = _gene_gene_edges(build)
+    vertices = build.stored("side", "gene_graph_vertices", lambda: gr.simple_graph(edges)[0])
+    links = build.stored("side", "gene_graph_links", lambda: gr.simple_graph(edges)[1])
+    return vertices, links
+
+
+def interaction_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected components of the gene graph, labelled by their smallest gene id."""
+    vertices, links = _gene_graph(edge_build(spark, source_dir))
+    comp = gr.connected_components(vertices, links)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return comp.join(sizes, "component").select(
+        F.col("id").alias("gene_id"), F.col("component").alias("component_id"), "component_size"
+    )
+
+
+def gene_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PageRank of every linked gene on the undirected gene graph."""
+    _, links = _gene_graph(edge_build(spark, source_dir))
+    return gr.pagerank(links).select(F.col("id").alias("gene_id"), "pagerank")
+
+
+def seed_gene_hops(spark: SparkSession, source_dir: str, seed: int = SEED_GENE) -> DataFrame:
+    """Least number of links from the seed gene to every reachable gene."""
+    _, links = _gene_graph(edge_build(spark, source_dir))
+    return gr.hops_from(links, seed).select(F.col("id").alias("gene_id"), "hops")
+
+
+def gene_core_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    vertices, links = _gene_graph(edge_build(spark, source_dir))
+    return gr.core_numbers(vertices, links).select(F.col("id").alias("gene_id"), F.col("core").alias("core_number"))
+
+
+def gene_triangles(spark: SparkSession, source_dir: str) -> DataFrame:
+    vertices, links = _gene_graph(edge_build(spark, source_dir))
+    return gr.triangle_counts(vertices, links).select(F.col("id").alias("gene_id"), "triangles", "neighbours")
+
+
+def gene_communities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Communities by label propagation, with each community's size."""
+    vertices, links = _gene_graph(edge_build(spark, source_dir))
+    labels = gr.label_propagation(vertices, links)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
+    return labels.join(sizes, "label").select(
+        F.col("id").alias("gene_id"), F.col("label").alias("community_id"), "community_size"
+    )
+
+
+def disease_module_walk(spark: SparkSession, source_dir: str, disease_id: str | None = None,
+                        restart: float = 0.3) -> DataFrame:
+    """Genes ranked by a random walk with restart from one disease's known genes.
+
+    Without ``disease_id`` the disease linked to the most distinct genes
+    (ties: smallest id) is used. Returns every linked gene with its visit
+    score, its rank and whether it is a known gene of the disease.
+    """
+    build = edge_build(spark, source_dir)
+    gde = _gene_disease_edges(build).where(F.col("gene_id").isNotNull() & F.col("disease_id").isNotNull())
+    if disease_id is None:
+        top = (
+            gde.groupBy("disease_id").agg(F.count_distinct("gene_id").alias("n"))
+            .orderBy(F.col("n").desc(), F.col("disease_id").asc())
+            .limit(1)
+            .first()
+        )
+        if top is None:
+            return spark.createDataFrame([], "disease_id string, gene_id bigint, score double, rank bigint, known boolean")
+        disease_id = top["disease_id"]
+    known = gde.where(F.col("disease_id") == disease_id).select(F.col("gene_id").alias("id")).distinct()
+    _, links = _gene_graph(build)
+    scores = gr.random_walk_with_restart(links, known, restart=restart)
+    flagged = scores.join(known.withColumn("known", F.lit(True)), "id", "left")
+    order = Window.orderBy(F.col("score").desc(), F.col("id").asc())
+    return flagged.select(
+        F.lit(disease_id).alias("disease_id"),
+        F.col("id").alias("gene_id"),
+        "score",
+        F.row_number().over(order).cast("long").alias("rank"),
+        F.coalesce(F.col("known"), F.lit(False)).alias("known"),
+    )
+
+
+# -- approximate summaries ------------------------------------------------------------------
+
+def approx_partner_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct partners per gene (HyperLogLog++, 2% relative std)."""
+    inc = gv.incidences(gene_gene_edges(spark, source_dir))
+    other = F.when(F.col("other") != F.col("gene_id"), F.col("other"))
+    return sk.approx_distinct(inc, ["gene_id"], other, "partners_estimate", rsd=0.02)
+
+
+def approx_distinct_diseases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct disease ids per gene-disease resource (1% relative std)."""
+    edges = gene_disease_edges(spark, source_dir)
+    return sk.approx_distinct(edges, ["resource"], F.col("disease_id"), "distinct_diseases_estimate", rsd=0.01)
+
+
+def _score_values(build: EdgeBuild) -> DataFrame:
+    biogrid = build.raw("biogrid_interactions").select(
+        F.lit("biogrid").alias("resource"), as_decimal(F.col("score")).cast("double").alias("value")
+    )
+    return gr_union([
+        build.raw("string_links").select(F.lit("string").alias("resource"),
+                                         F.col("combined_score").cast("double").alias("value")),
+        build.raw("disgenet_network").select(F.lit("disgenet").alias("resource"),
+                                             F.col("score").cast("double").alias("value")),
+        build.raw("jensen_associations").select(F.lit("jensen").alias("resource"),
+                                                F.col("confidence").cast("double").alias("value")),
+        biogrid,
+    ])
+
+
+def approx_score_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quartiles of each scored source (rank error 1e-4)."""
+    values = _score_values(edge_build(spark, source_dir))
+    return sk.approx_quantiles(values, "resource", "value", [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
+
+
+HEAVY_SHARE = 0.01
+
+
+def heavy_partner_genes(spark: SparkSession, source_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
+    """Genes present in at least ``share`` of all gene-gene edge rows.
+
+    Counts per gene are exact (a map-side-combined count), which is both
+    cheaper than a sketch here and within any stated error.
+    """
+    edges = gene_gene_edges(spark, source_dir)
+    total = edges.count()
+    if total == 0:
+        return spark.createDataFrame([], "gene_id bigint, share_estimate double")
+    ends = edges.select(F.explode(F.array_distinct(F.array("gene_id_1", "gene_id_2"))).alias("gene_id"))
+    counts = ends.where(F.col("gene_id").isNotNull()).groupBy("gene_id").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select("gene_id", (F.col("n") / F.lit(float(total))).alias("share_estimate")).where(
+        F.col("share_estimate") >= share
+    )
+
+
+def similar_partner_genes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gene pairs whose neighbour sets overlap with Jaccard >= 0.7 (banded MinHash)."""
+    _, links = _gene_graph(edge_build(spark, source_dir))
+    pairs = sk.similar_neighbourhoods(links, min_neighbours=3, threshold=0.7)
+    return pairs.select(F.col("a").alias("gene_a"), F.col("b").alias("gene_b"), F.col("jaccard").alias("jaccard_estimate"))
+
+
+# -- streaming ----------------------------------------------------------------------------
+
+def _runner(build: EdgeBuild) -> st.StreamRunner:
+    return st.StreamRunner(build.spark, build.warehouse)
+
+
+def daily_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    build = edge_build(spark, source_dir)
+    sources = {
+        "biogrid": build.raw_path("biogrid_interactions"),
+        "pathway": build.raw_path("pathway_interactions"),
+        "jensen": build.raw_path("jensen_associations"),
+    }
+    return st.daily_arrivals(_runner(build), sources)
+
+
+def biogrid_stream_best_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    build = edge_build(spark, source_dir)
+    return st.biogrid_best_score(_runner(build), build.raw_path("biogrid_interactions"))
+
+
+def screen_stream_mapped_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    build = edge_build(spark, source_dir)
+    return st.screen_mapped_pairs(_runner(build), build.raw_path("screen_pairs"), build.gene_map())
+
+
+def jensen_stream_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+    build = edge_build(spark, source_dir)
+    return st.jensen_edges(_runner(build), build.raw_path("jensen_associations"), build.aliases())
+
+
+def pathway_stream_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+    build = edge_build(spark, source_dir)
+    return st.pathway_edges(_runner(build), build.raw_path("pathway_interactions"), build.lookup("entrez_genes"))
