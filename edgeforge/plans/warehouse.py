@@ -41,6 +41,10 @@ class HadoopFs:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
+    def is_dir(self, path: str) -> bool:
+        fs, p = self._fs(path)
+        return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
     def glob(self, pattern: str) -> list[tuple[str, int, int]]:
         """``(path, length, modification_time)`` of paths matching ``pattern``."""
         fs, p = self._fs(pattern)

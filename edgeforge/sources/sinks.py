@@ -2,8 +2,9 @@
 
 The text writer and reader form an exact round trip: nulls, empty
 strings, tabs, quotes and line breaks inside values all survive, because
-every value is quoted, quotes are escaped by doubling, and null is
-written as an unquoted empty field while the empty string is quoted.
+every value is quoted, quotes are escaped by doubling, null is written as
+the marker ``\\N`` and the empty string as a quoted empty field. (A text
+cell holding exactly ``\\N`` would read back as null.)
 """
 
 from __future__ import annotations
@@ -24,13 +25,15 @@ def write_parquet(df: DataFrame, path: str, *, row_group_rows: int = DEFAULT_ROW
     )
 
 
+NULL_MARKER = "\\N"
+
 _TSV_OPTIONS = {
     "sep": "\t",
     "header": "true",
     "quote": '"',
     "escape": '"',
     "quoteAll": "true",
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -44,7 +47,7 @@ _TSV_READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -24,12 +24,10 @@ from edgeforge.plans.warehouse import HadoopFs, Warehouse
 
 
 def read_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A Parquet table (a folder, or a single file) read as a stream of files."""
+    """A Parquet table (a folder, a glob of folders, or one file) read as a stream of files."""
     schema = spark.read.parquet(path).schema
-    fs = HadoopFs(spark)
-    jfs, jpath = fs._fs(path)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if jfs.getFileStatus(jpath).isDirectory():
+    if any(ch in path for ch in "*?[{") or HadoopFs(spark).is_dir(path):
         return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(parent)
