@@ -16,9 +16,11 @@ from edgeforge.operators import sketches as sk
 from edgeforge.operators.identifiers import union_all as gr_union
 
 from edgeforge.plans import disease_edges as de
+from edgeforge.plans import exports as ex
 from edgeforge.plans import gene_edges as ge
 from edgeforge.plans import graph_views as gv
 from edgeforge.plans import lookups as lk
+from edgeforge.plans import models as md
 from edgeforge.plans import reports as rp
 from edgeforge.plans.build import EdgeBuild
 from edgeforge.streaming import jobs as st
@@ -485,3 +487,72 @@ def jensen_stream_edges(spark: SparkSession, source_dir: str) -> DataFrame:
 def pathway_stream_edges(spark: SparkSession, source_dir: str) -> DataFrame:
     build = edge_build(spark, source_dir)
     return st.pathway_edges(_runner(build), build.raw_path("pathway_interactions"), build.lookup("entrez_genes"))
+
+
+# -- learned models ---------------------------------------------------------------------
+
+def string_support_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that a network-linked gene pair has a curated record, from channel scores.
+
+    The fitted weights are stored in the side zone next to the scores.
+    """
+    build = edge_build(spark, source_dir)
+    examples = md.string_support_examples(build.raw("string_links"), build.crosswalk(),
+                                          build.edge("biogrid_target_target_corrected"))
+    scored, weights = md.fit_support_model(examples)
+    build.warehouse.write(weights, "side", "string_support_model_weights")
+    return build.stored("side", "string_support_model_scores", lambda: scored)
+
+
+def gene_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """32-dimensional gene vectors from random walks over gene-gene and gene-disease links."""
+    build = edge_build(spark, source_dir)
+    links = md.walk_graph(_gene_gene_edges(build), _gene_disease_edges(build))
+    vectors = md.embed_walks(md.random_walks(links))
+    genes = vectors.where(F.col("token").startswith("g:"))
+    out = genes.select(F.substring("token", 3, 1 << 20).cast("long").alias("gene_id"), "vector")
+    return build.stored("side", "gene_embeddings", lambda: out)
+
+
+def disease_gene_prioritisation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Candidate genes ranked per disease; the held-out AUC is stored as a side table."""
+    build = edge_build(spark, source_dir)
+    _, links = _gene_graph(build)
+    known = _gene_disease_edges(build).where(F.col("gene_id").isNotNull() & F.col("disease_id").isNotNull())
+    ranked, metrics = md.fit_prioritisation(md.prioritisation_examples(links, known))
+    build.warehouse.write(metrics, "side", "disease_gene_prioritisation_metrics")
+    return build.stored("side", "disease_gene_prioritisation", lambda: ranked)
+
+
+# -- exports -----------------------------------------------------------------------------
+
+def disease_id_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Disease ids of all gene-disease resources in one vocabulary, grouped into concepts."""
+    build = edge_build(spark, source_dir)
+    out = ex.disease_id_crosswalk(_gene_disease_edges(build), de.ctd_raw_rows(build.lines()))
+    return build.stored("side", "disease_id_crosswalk", lambda: out)
+
+
+def graph_load_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write node and relationship files for a graph database bulk import.
+
+    Files are tab-separated with a typed header, one folder per node label
+    or relationship type. Returns one row per file set: its name, kind,
+    row count and location.
+    """
+    build = edge_build(spark, source_dir)
+    gde = _gene_disease_edges(build)
+    tables = ex.graph_load_tables(
+        gv.gene_nodes(build.lookup("entrez_genes")),
+        build.lookup("uniprot_proteins"),
+        gv.disease_nodes(gde),
+        _gene_gene_edges(build),
+        gde,
+        rp.uniprot_gene_links(build.raw("uniprot_entries"), build.raw("gene_info")),
+    )
+    rows = []
+    for name, df in tables.items():
+        path = build.warehouse.write(df, "side", f"graph_load_{name}", fmt="tsv")
+        count = spark.read.options(sep="\t", header="true", multiLine="true").csv(path).count()
+        rows.append((name, "nodes" if name.startswith("nodes") else "relationships", count, path))
+    return spark.createDataFrame(rows, "file_set string, kind string, row_count bigint, location string")
