@@ -28,5 +28,6 @@ def test_odd_rows(spark, odd_dir, name):
 
 
 def test_every_sql_file_has_a_job_or_is_a_building_block():
-    helpers = {"biogrid_human_records", "ctd_records", "jensen_evidence", "ttd_disease_rows"}
+    helpers = {"biogrid_human_records", "ctd_records", "jensen_evidence", "ttd_disease_rows", "gene_links",
+               "gene_vertices"}
     assert set(refsql.names()) - set(NAMES) <= helpers
