@@ -20,6 +20,7 @@ from edgeforge.plans import gene_edges as ge
 from edgeforge.plans import lookups as lk
 from edgeforge.plans.warehouse import HadoopFs, Warehouse, default_warehouse
 from edgeforge.sources.sinks import read_tsv
+from edgeforge.sources.snapshot import read_snapshot, snapshot_tables
 
 RAW_TABLES = (
     "gene_info",
@@ -69,9 +70,10 @@ class EdgeBuild:
     """Builds and serves the stored tables for one folder of raw tables."""
 
     def __init__(self, spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
-                 reuse: bool = True):
+                 reuse: bool = True, snapshot_file: str | None = None):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
+        self.snapshot_file = snapshot_file
         self.warehouse = warehouse or default_warehouse(spark, [self.raw_path(t) for t in RAW_TABLES])
         self.reuse = reuse
         self.formats: dict[str, str] = {}
@@ -86,8 +88,17 @@ class EdgeBuild:
     def lines(self) -> DataFrame:
         return self.raw("source_lines")
 
+    def snapshot_sources(self) -> dict[str, DataFrame]:
+        """The raw snapshot tables: from a snapshot file's catalogue when one is
+        given, else the ``disgenet_*`` tables found by listing the source folder."""
+        if self.snapshot_file:
+            return read_snapshot(self.spark, self.snapshot_file)
+        return {t: self.raw(t) for t in self.snapshot_tables()}
+
     def snapshot_tables(self) -> list[str]:
         """Discover the snapshot's tables by listing the source folder."""
+        if self.snapshot_file:
+            return snapshot_tables(self.snapshot_file)
         found = HadoopFs(self.spark).glob(f"{self.source_dir}/{SNAPSHOT_PREFIX}*.parquet")
         names = {p.rstrip("/").rsplit("/", 1)[-1][: -len(".parquet")] for p, _, _ in found}
         return sorted(names)
@@ -119,14 +130,15 @@ class EdgeBuild:
         """
         suffix = "_corrected" if corrected else ""
         written: dict[str, str] = {}
-        for table in self.snapshot_tables():
+        sources = self.snapshot_sources()
+        for table, source in sources.items():
             name = table + suffix
             zone = "lookup"
             if self.reuse and self.warehouse.is_complete(zone, name):
                 version = self.warehouse.complete_version(zone, name) or ""
                 written[name] = "tsv" if version.endswith(".tsv") else "parquet"
                 continue
-            exported = lk.export_snapshot_table(self.raw(table), corrected=corrected)
+            exported = lk.export_snapshot_table(source, corrected=corrected)
             if fmt == "tsv":
                 self.warehouse.write(exported, zone, name, fmt="tsv")
                 written[name] = "tsv"
@@ -149,7 +161,7 @@ class EdgeBuild:
             self.export_snapshot(corrected=corrected)
         version = self.warehouse.complete_version("lookup", name) or ""
         if version.endswith(".tsv"):
-            return read_tsv(self.spark, version, self.raw(table).schema)
+            return read_tsv(self.spark, version, self.snapshot_sources()[table].schema)
         return self.warehouse.read("lookup", name)
 
     # -- derived mappings ---------------------------------------------------------------

@@ -62,7 +62,7 @@ def ctd_target_disease(lines: DataFrame, corrected: bool = False) -> DataFrame:
     """Gene-disease rows with direct evidence.
 
     The default keeps the disease id's colon (``MESH:D…``), as the
-    original job did; ``corrected`` rewrites it to ``MESH_D…``.
+    legacy tables have it; ``corrected`` rewrites it to ``MESH_D…``.
     """
     recs = ctd_records(lines).where(field("DirectEvidence") != "")
     disease = field("DiseaseID")
@@ -131,8 +131,8 @@ def jensenlab_target_disease(associations: DataFrame, aliases: DataFrame) -> Dat
 def psygene_target_disease(lines: DataFrame) -> DataFrame:
     """Rows of the delimited member of each archive; other members are ignored.
 
-    The gene id is the first field by position: in the original files its
-    header cell is polluted by the archive's own header.
+    The gene id is the first field by position: in some releases its
+    header cell carries text of the archive's own header.
     """
     members = files_with_prefix(lines, PSYGENET_PREFIX).where(F.col("member") == PSYGENET_MEMBER)
     recs = headed_records(members)
@@ -215,7 +215,7 @@ def ttd_target_disease(lines: DataFrame, corrected: bool = False) -> DataFrame:
     """Drug-target indications with ICD-11 codes and the targets' proteins.
 
     Only ids with a ``TARGETID`` row count, and ids without indications
-    give nothing. The original job joined a target's phases and labels
+    give nothing. The legacy default joins a target's phases and labels
     back separately on the target id, so n indications give n² pairs; the
     default keeps that, while ``corrected`` keeps each phase with the
     label of its own line.

@@ -40,7 +40,7 @@ def biogrid_human_records(records: DataFrame) -> DataFrame:
 def biogrid_target_target(records: DataFrame) -> DataFrame:
     """One edge per ordered pair, kept only when one record holds the lowest score.
 
-    This is what the original ranking computes: scores are compared as
+    This is the legacy ranking that the default keeps: scores are compared as
     text, ranks ascend and tied rows share the highest rank, and only
     rank 1 is kept, so a pair whose lowest score is shared by several
     records, or a record without score, yields nothing.

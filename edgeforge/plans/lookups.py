@@ -127,7 +127,7 @@ def gene_alias_table(genes: DataFrame, corrected: bool = False) -> DataFrame:
     """Name-to-gene table: symbol, alternative symbols and accessions.
 
     Alternative symbols are stored joined by ``;``. The default splits
-    them on PIPE, as the original pipeline did, so a gene with several
+    them on PIPE, as the legacy alias tables were built, so a gene with several
     aliases gets one unusable ``'A;B'`` name; ``corrected`` splits on ``;``.
     """
     return alias_table(genes, list_sep=";" if corrected else "|")
@@ -137,7 +137,7 @@ def export_snapshot_table(df: DataFrame, corrected: bool = False) -> DataFrame:
     """Apply the snapshot's missing-value rule to every text column.
 
     Default: a cell containing ``NA`` anywhere becomes null (so ``DNA
-    repair`` is lost too, as the original export did). Corrected: only a
+    repair`` is lost too, matching legacy exports). Corrected: only a
     cell exactly equal to ``NA``.
     """
     cols = []

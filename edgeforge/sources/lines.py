@@ -211,3 +211,21 @@ def field_counts(lines: DataFrame, *, header_line: int = 1, data_start: int | No
         F.size("header").cast("long").alias("expected_fields"),
         F.size("fields").cast("long").alias("found_fields"),
     )
+
+
+def read_delimited(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, *, sep: str = "\t",
+                   header: bool = True) -> DataFrame:
+    """Read delimited files (plain or compressed) with a declared schema.
+
+    With ``header`` the first line of each file is skipped and columns are
+    taken by position from ``schema``; select by name afterwards. Doubled
+    quotes inside quoted cells are unescaped, empty cells stay empty
+    strings, and no type is inferred.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    return (
+        spark.read.schema(schema)
+        .options(sep=sep, header=str(header).lower(), quote='"', escape='"', emptyValue="", nullValue=None,
+                 mode="PERMISSIVE", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+        .csv(paths)
+    )

@@ -120,3 +120,41 @@ def test_scan_parquet_or_of_ands_equals_filter_then_select(spark):
     assert got == [1, 2, 5]
     plan = scan_parquet(spark, path, ["id"], filters)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan
+
+
+def test_snapshot_file_tables_discovered_and_read_in_slices(spark):
+    import sqlite3
+
+    from edgeforge.sources.snapshot import read_snapshot, snapshot_tables
+
+    path = os.path.join(_scratch(), "snap.db")
+    con = sqlite3.connect(path)
+    con.execute("CREATE TABLE geneAttributes (geneNID INTEGER, geneId INTEGER, pLI TEXT)")
+    con.execute("CREATE TABLE diseaseAttributes (diseaseNID INTEGER, diseaseId TEXT, score REAL)")
+    # Made-up rows; one cell holds text in an integer column, as snapshots can.
+    con.executemany("INSERT INTO geneAttributes VALUES (?, ?, ?)",
+                    [(i, 1000 + i, "NA" if i % 3 == 0 else str(i / 10)) for i in range(1, 101)] + [(101, "x", None)])
+    con.executemany("INSERT INTO diseaseAttributes VALUES (?, ?, ?)", [(1, "C0000001", 0.5), (2, "C0000002", None)])
+    con.commit()
+    con.close()
+    assert snapshot_tables(path) == ["diseaseAttributes", "geneAttributes"]
+    tables = read_snapshot(spark, path, slices=4)
+    genes = tables["geneAttributes"]
+    assert genes.schema["geneId"].dataType.simpleString() == "bigint"
+    got = {r.geneNID: (r.geneId, r.pLI) for r in genes.collect()}
+    assert len(got) == 101 and got[101] == (None, None) and got[3] == (1003, "NA") and got[5] == (1005, "0.5")
+    assert sorted(tuple(r) for r in tables["diseaseAttributes"].collect()) == [(1, "C0000001", 0.5), (2, "C0000002", None)]
+
+
+def test_read_delimited_with_header_and_quotes(spark):
+    from pyspark.sql import types as T
+
+    from edgeforge.sources.lines import read_delimited
+
+    d = _scratch()
+    with gzip.open(os.path.join(d, "x.tsv.gz"), "wt") as fh:
+        fh.write('a\tb\tc\n1\t"say ""hi"""\t\n2\tplain\tz\n')
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType()),
+                           T.StructField("c", T.StringType())])
+    got = sorted(tuple(r) for r in read_delimited(spark, os.path.join(d, "x.tsv.gz"), schema).collect())
+    assert got == [(1, 'say "hi"', None), (2, "plain", "z")]

@@ -1,4 +1,4 @@
-"""Hand-derived examples of each job, including the original pipeline's quirks.
+"""Hand-derived examples of each job, including the legacy default modes.
 
 All identifiers and values are made up for the tests.
 """
