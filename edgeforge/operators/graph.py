@@ -11,9 +11,11 @@ task as a list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeforge.operators.records import running_sum
+
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and drop its lineage."""
@@ -222,8 +224,7 @@ def core_numbers(vertices: DataFrame, links: DataFrame, max_rounds: int = 1000)
     for _ in range(max_rounds):
         nb = arcs.join(est.select(F.col("id").alias("dst"), F.col("core").alias("e")), "dst")
         counts = nb.groupBy("src", "e").agg(F.count(F.lit(1)).alias("c"))
-        at_least = Window.partitionBy("src").orderBy(F.col("e").desc()).rowsBetween(Window.unboundedPreceding, 0)
-        cum = counts.select("src", "e", F.sum("c").over(at_least).alias("ge"))
+        cum = running_sum(counts, ["src"], [F.col("e").desc()], "ge", weight=F.col("c"))
         h = cum.groupBy("src").agg(F.max(F.least(F.col("e"), F.col("ge"))).alias("h"))
         new = est.join(h, est["id"] == h["src"], "left").select(
             "id", F.least(F.col("core"), F.coalesce(F.col("h"), F.lit(0))).alias("core"), F.col("core").alias("old")

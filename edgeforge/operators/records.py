@@ -67,13 +67,13 @@ def rank_max_ties(df: DataFrame, keys: Sequence[str], order_col: str, out: str =
     """Ascending rank within each group where ties take the highest rank.
 
     A row's rank is the number of rows of its group whose value is less
-    than or equal to its own. The running count is computed over the
-    distinct (group, value) counts, which are far fewer than rows, and
-    joined back on (group, value); ``order_col`` must be non-null.
+    than or equal to its own. The running count is taken over the
+    distinct (group, value) counts, which are far fewer than rows, with
+    :func:`running_sum` (no whole-group window), and joined back on
+    (group, value); ``order_col`` must be non-null.
     """
     counts = df.groupBy(*keys, order_col).agg(F.count(F.lit(1)).alias("_n"))
-    upto = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    ranks = counts.select(*keys, order_col, F.sum("_n").over(upto).cast("long").alias(out))
+    ranks = running_sum(counts, keys, [F.col(order_col)], out, weight=F.col("_n")).select(*keys, order_col, out)
     return df.join(ranks, [*keys, order_col], "inner")
 
 
@@ -95,3 +95,35 @@ def collect_first_seen(df: DataFrame, key: str, value: str, order_col: str, out:
             lambda s: s["_v"],
         ).alias(out)
     )
+
+
+def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str,
+                weight: Column | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` (default 1) over the rows of the
+    same group that sort at or before each row by ``order``.
+
+    A window partitioned by the group would move a whole group into one
+    task. Instead the rows are range-partitioned on (group, order), which
+    splits a hot group over many tasks; each task sums its own slice, and
+    each slice's offset is the total of the same group's earlier slices,
+    taken from a table with at most one row per (slice, group). ``order``
+    must make rows unique within a group for a row number, or may repeat
+    for a count of rows at or before a value when the rows are already one
+    per value. Keys and order values must be non-null.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    w = weight if weight is not None else F.lit(1)
+    ordered = df.withColumn("_w", w).repartitionByRange(parts, *[F.col(k) for k in keys], *order)
+    ordered = ordered.withColumn("_slice", F.spark_partition_id())
+    inside = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # Slice bounds come from sampling the input; materialise the slices once
+    # so the per-slice sums and the offsets see the same assignment.
+    local = ordered.withColumn("_local", F.sum("_w").over(inside)).checkpoint(eager=True)
+    totals = local.groupBy("_slice", *keys).agg(F.sum("_w").alias("_total"))
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_slice", *keys, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    joined = local.join(offsets, ["_slice", *keys])
+    return joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("long")).drop(
+        "_w", "_slice", "_local", "_offset"
+    )

@@ -7,13 +7,14 @@ from the warehouse; the others compute from stored tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeforge.functions.text import as_decimal
 from edgeforge.operators import graph as gr
 from edgeforge.operators import sketches as sk
 from edgeforge.operators.identifiers import union_all as gr_union
+from edgeforge.operators.records import running_sum
 
 from edgeforge.plans import disease_edges as de
 from edgeforge.plans import exports as ex
@@ -380,12 +381,12 @@ def disease_module_walk(spark: SparkSession, source_dir: str, disease_id: str |
     _, links = _gene_graph(build)
     scores = gr.random_walk_with_restart(links, known, restart=restart)
     flagged = scores.join(known.withColumn("known", F.lit(True)), "id", "left")
-    order = Window.orderBy(F.col("score").desc(), F.col("id").asc())
-    return flagged.select(
+    ranked = running_sum(flagged, [], [F.col("score").desc(), F.col("id").asc()], "rank")
+    return ranked.select(
         F.lit(disease_id).alias("disease_id"),
         F.col("id").alias("gene_id"),
         "score",
-        F.row_number().over(order).cast("long").alias("rank"),
+        "rank",
         F.coalesce(F.col("known"), F.lit(False)).alias("known"),
     )
 
