@@ -158,3 +158,38 @@ def test_read_delimited_with_header_and_quotes(spark):
                            T.StructField("c", T.StringType())])
     got = sorted(tuple(r) for r in read_delimited(spark, os.path.join(d, "x.tsv.gz"), schema).collect())
     assert got == [(1, 'say "hi"', None), (2, "plain", "z")]
+
+
+def test_ingest_round_trip_of_the_line_table(spark, small_dir):
+    """Write the line table out as real files and archives, ingest them, compare."""
+    from collections import defaultdict
+
+    lines = spark.read.parquet(os.path.join(small_dir, "source_lines.parquet")).collect()
+    files = defaultdict(list)
+    for r in lines:
+        files[(r.file_name, r.member)].append((r.line_no, r.line))
+    base = _scratch()
+    plain, archives = [], defaultdict(dict)
+    for (name, member), rows in files.items():
+        text = "".join(v + "\n" for _, v in sorted(rows))
+        if member is None:
+            path = os.path.join(base, name)
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            opener = gzip.open if name.endswith((".gz",)) else open
+            with opener(path, "wt") as fh:
+                fh.write(text)
+            plain.append(path)
+        else:
+            archives[name][member] = text
+    for name, members in archives.items():
+        path = os.path.join(base, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with tarfile.open(path, "w:gz") as tf:
+            for member, text in members.items():
+                data = text.encode()
+                info = tarfile.TarInfo(member)
+                info.size = len(data)
+                tf.addfile(info, io.BytesIO(data))
+    got = read_text_lines(spark, plain, base=base).unionByName(
+        read_archive_lines(spark, [os.path.join(base, n) for n in archives], base=base))
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in lines)

@@ -37,3 +37,19 @@ def test_appended_edges_not_repeated_on_rerun(spark, small_dir):
     assert second.count() == n
     want = ge.pathwaycommons_target_target(build.raw("pathway_interactions"), build.lookup("entrez_genes"))
     assert spark_bag(second) == spark_bag(want)
+
+
+def test_late_rows_update_their_own_day(spark):
+    import datetime as dt
+
+    inbox = tempfile.mkdtemp(prefix="edgeforge-test-inbox-")
+    schema = "interaction_id long, ingested_at timestamp_ntz"
+    first = [(1, dt.datetime(2026, 1, 1, 10)), (2, dt.datetime(2026, 1, 2, 9))]
+    late = [(3, dt.datetime(2026, 1, 1, 23, 59)), (4, dt.datetime(2026, 1, 3, 0, 0))]
+    spark.createDataFrame(first, schema).write.parquet(os.path.join(inbox, "a"))
+    runner = st.StreamRunner(spark, Warehouse(spark, tempfile.mkdtemp(prefix="edgeforge-test-wh-")))
+    st.daily_arrivals(runner, {"biogrid": os.path.join(inbox, "*")})
+    spark.createDataFrame(late, schema).write.parquet(os.path.join(inbox, "b"))
+    out = st.daily_arrivals(runner, {"biogrid": os.path.join(inbox, "*")})
+    got = {(r.resource, str(r.day)): r.row_count for r in out.collect()}
+    assert got == {("biogrid", "2026-01-01"): 2, ("biogrid", "2026-01-02"): 1, ("biogrid", "2026-01-03"): 1}
