@@ -99,7 +99,8 @@ BROADCAST_VERTEX_LIMIT = 2_000_000
 
 
 def _rank_iterations(arcs_w: DataFrame, n_vertices: int, base: float, seeds: DataFrame | None,
-                     damping: float, tol: float, max_iter: int, check_every: int) -> DataFrame:
+                     damping: float, tol: float, max_iter: int, check_every: int,
+                     start: DataFrame | None = None) -> DataFrame:
     """Power iteration ``r = base + seed_base + damping * A r`` on arcs ``(src, dst, w)``.
 
     Every vertex has a link, so every vertex receives a contribution and
@@ -107,8 +108,10 @@ def _rank_iterations(arcs_w: DataFrame, n_vertices: int, base: float, seeds: Dat
     adds a per-vertex restart term for the few restart vertices.
     """
     small = n_vertices <= BROADCAST_VERTEX_LIMIT
-    ranks = _cut(arcs_w.select(F.col("src").alias("id")).distinct().select(
-        "id", F.lit(1.0 / max(n_vertices, 1)).alias("r")))
+    if start is None:
+        start = arcs_w.select(F.col("src").alias("id")).distinct().select(
+            "id", F.lit(1.0 / max(n_vertices, 1)).alias("r"))
+    ranks = _cut(start)
     for it in range(1, max_iter + 1):
         side = F.broadcast(ranks) if small else ranks
         contrib = (
@@ -117,15 +120,17 @@ def _rank_iterations(arcs_w: DataFrame, n_vertices: int, base: float, seeds: Dat
             .agg(F.sum(F.col("r") * F.col("w")).alias("s"))
             .withColumnRenamed("dst", "id")
         )
-        r = F.lit(base) + damping * F.col("s")
+        r = F.lit(base) + damping * F.coalesce(F.col("s"), F.lit(0.0))
         if seeds is not None:
-            contrib = contrib.join(F.broadcast(seeds), "id", "left")
+            contrib = contrib.join(F.broadcast(seeds), "id", "full_outer")
             r = r + F.coalesce(F.col("extra"), F.lit(0.0))
         new = contrib.select("id", r.alias("r"))
         if it % check_every == 0 or it == max_iter:
             new = _cut(new)
             old = ranks.select("id", F.col("r").alias("old"))
-            delta = new.join(old, "id").agg(
+            both = new.join(old, "id", "full_outer").select(
+                F.coalesce(F.col("r"), F.lit(0.0)).alias("r"), F.coalesce(F.col("old"), F.lit(0.0)).alias("old"))
+            delta = both.agg(
                 F.max(F.abs(F.col("r") - F.col("old")) / F.greatest(F.abs("old"), F.lit(1e-300))).alias("d")
             ).first()["d"]
             ranks = new
@@ -182,7 +187,10 @@ def random_walk_with_restart(links: DataFrame, seeds: DataFrame, restart: float
     if k == 0:
         return linked.select("id", F.lit(0.0).alias("score")).where(F.lit(False))
     extra = seeds_in.select("id", F.lit(restart / k).alias("extra"))
-    ranks = _rank_iterations(arcs_w, n, 0.0, extra, 1.0 - restart, tol, max_iter, check_every)
+    # Start from the seeds: vertices the walk cannot reach stay exactly 0.
+    start = seeds_in.select("id", F.lit(1.0 / k).alias("r"))
+    ranks = _rank_iterations(arcs_w, n, 0.0, extra, 1.0 - restart, tol, max_iter, check_every, start=start)
+    ranks = linked.join(ranks, "id", "left").select("id", F.coalesce(F.col("r"), F.lit(0.0)).alias("r"))
     return ranks.select("id", F.col("r").alias("score"))
 
 

@@ -27,12 +27,12 @@ from edgeforge.plans.build import EdgeBuild
 from edgeforge.streaming import jobs as st
 from edgeforge.sources.parquet import scan_parquet
 
-_BUILDS: dict[tuple[int, str], EdgeBuild] = {}
+_BUILDS: dict[tuple[str, str], EdgeBuild] = {}
 
 
 def edge_build(spark: SparkSession, source_dir: str) -> EdgeBuild:
     """The build for ``source_dir`` in this session (one per session and folder)."""
-    key = (id(spark), source_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
     if key not in _BUILDS:
         _BUILDS[key] = EdgeBuild(spark, source_dir)
     return _BUILDS[key]
