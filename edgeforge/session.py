@@ -29,3 +29,26 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+# Settings for large clusters: size-driven shuffle partitions (AQE coalesces
+# toward 128 MB per partition instead of keeping parallelism), skew splitting
+# from 256 MB, and the runtime broadcast limit for sides that prove small.
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
+def configure_cluster(spark: SparkSession) -> SparkSession:
+    """Apply :data:`CLUSTER_CONF` (runtime SQL settings) to an existing session."""
+    for k, v in CLUSTER_CONF.items():
+        if k != "spark.ui.enabled":
+            spark.conf.set(k, v)
+    return spark
