@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeforge.functions.text import after_first, after_last, before_first, split_literal, trim_spaces
+from edgeforge.functions.text import after_first, before_first, split_literal, trim_spaces
 from edgeforge.operators.identifiers import union_all
 from edgeforge.plans.disease_edges import CTD_DATA_START, CTD_HEADER_LINE, PSYGENET_MEMBER
 from edgeforge.plans.gene_edges import distinct_screen_pairs, strip_links

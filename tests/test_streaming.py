@@ -5,7 +5,6 @@ import tempfile
 
 from bags import spark_bag
 from edgeforge.plans import gene_edges as ge
-from edgeforge.plans import lookups as lk
 from edgeforge.plans.build import EdgeBuild
 from edgeforge.plans.warehouse import Warehouse
 from edgeforge.streaming import jobs as st
