@@ -100,14 +100,18 @@ BROADCAST_VERTEX_LIMIT = 2_000_000
 
 def _rank_iterations(arcs_w: DataFrame, n_vertices: int, base: float, seeds: DataFrame | None,
                      damping: float, tol: float, max_iter: int, check_every: int,
-                     start: DataFrame | None = None) -> DataFrame:
+                     start: DataFrame | None = None, seed_count: int = 0) -> DataFrame:
     """Power iteration ``r = base + seed_base + damping * A r`` on arcs ``(src, dst, w)``.
 
     Every vertex has a link, so every vertex receives a contribution and
     the new vector is the aggregate of contributions. ``seeds(id, extra)``
-    adds a per-vertex restart term for the few restart vertices.
+    adds a per-vertex restart term for the restart vertices; it is
+    broadcast only when ``seed_count`` is within the vertex limit.
     """
     small = n_vertices <= BROADCAST_VERTEX_LIMIT
+    seed_side = None
+    if seeds is not None:
+        seed_side = F.broadcast(seeds) if seed_count <= BROADCAST_VERTEX_LIMIT else seeds
     if start is None:
         start = arcs_w.select(F.col("src").alias("id")).distinct().select(
             "id", F.lit(1.0 / max(n_vertices, 1)).alias("r"))
@@ -122,7 +126,7 @@ def _rank_iterations(arcs_w: DataFrame, n_vertices: int, base: float, seeds: Dat
         )
         r = F.lit(base) + damping * F.coalesce(F.col("s"), F.lit(0.0))
         if seeds is not None:
-            contrib = contrib.join(F.broadcast(seeds), "id", "full_outer")
+            contrib = contrib.join(seed_side, "id", "full_outer")
             r = r + F.coalesce(F.col("extra"), F.lit(0.0))
         new = contrib.select("id", r.alias("r"))
         if it % check_every == 0 or it == max_iter:
@@ -178,7 +182,7 @@ def random_walk_with_restart(links: DataFrame, seeds: DataFrame, restart: float
     ``p = restart * s + (1 - restart) * sum p(u)/deg(u)`` where ``s`` is
     uniform over the seeds that have links. Returns ``(id, score)`` for
     every vertex with a link; scores sum to 1. The seed set is a disease's
-    known genes, bounded by the gene count, and is broadcast.
+    known genes, measured first and broadcast only within the vertex limit.
     """
     arcs_w, n = _weighted_arcs(links)
     linked = arcs_w.select(F.col("src").alias("id")).distinct()
@@ -189,7 +193,8 @@ def random_walk_with_restart(links: DataFrame, seeds: DataFrame, restart: float
     extra = seeds_in.select("id", F.lit(restart / k).alias("extra"))
     # Start from the seeds: vertices the walk cannot reach stay exactly 0.
     start = seeds_in.select("id", F.lit(1.0 / k).alias("r"))
-    ranks = _rank_iterations(arcs_w, n, 0.0, extra, 1.0 - restart, tol, max_iter, check_every, start=start)
+    ranks = _rank_iterations(arcs_w, n, 0.0, extra, 1.0 - restart, tol, max_iter, check_every,
+                             start=start, seed_count=k)
     ranks = linked.join(ranks, "id", "left").select("id", F.coalesce(F.col("r"), F.lit(0.0)).alias("r"))
     return ranks.select("id", F.col("r").alias("score"))
 
