@@ -41,11 +41,15 @@ def similar_neighbourhoods(links: DataFrame, *, min_neighbours: int = 3, thresho
     A pair with Jaccard J becomes a candidate with probability
     ``1 - (1 - J**rows)**bands`` (about 0.9999 at J = 0.8 with the
     defaults); candidates are verified exactly, so every reported index is
-    exact. Returns ``(a, b, jaccard)`` with ``a < b``.
+    exact. Returns ``(a, b, jaccard)`` with ``a < b``. Needs Spark's
+    checkpoint folder to be set.
     """
     arcs = both_directions(links)
     deg = arcs.groupBy("src").agg(F.count(F.lit(1)).alias("deg")).where(F.col("deg") >= min_neighbours)
-    kept = arcs.join(deg.select("src"), "src", "left_semi")
+    # Neighbour lists of the kept vertices, each row carrying its vertex's
+    # degree; stored once in the checkpoint folder, since the signatures
+    # and the exact verification both read it.
+    kept = arcs.join(deg, "src").checkpoint(eager=True)
     n_hash = bands * rows
     sig = kept.groupBy("src").agg(
         *[F.min(F.xxhash64(F.col("dst"), F.lit(i))).alias(f"h{i}") for i in range(n_hash)]
@@ -60,12 +64,13 @@ def similar_neighbourhoods(links: DataFrame, *, min_neighbours: int = 3, thresho
     left = buckets.select(F.col("src").alias("a"), "band", "key")
     right = buckets.select(F.col("src").alias("b"), "band", "key")
     cand = left.join(right, ["band", "key"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
-    na = kept.select(F.col("src").alias("a"), F.col("dst").alias("x"))
-    nb = kept.select(F.col("src").alias("b"), F.col("dst").alias("x"))
-    common = cand.join(na, "a").join(nb, ["b", "x"]).groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"))
-    da = deg.select(F.col("src").alias("a"), F.col("deg").alias("deg_a"))
-    db = deg.select(F.col("src").alias("b"), F.col("deg").alias("deg_b"))
-    scored = common.join(da, "a").join(db, "b").select(
-        "a", "b", (F.col("common") / (F.col("deg_a") + F.col("deg_b") - F.col("common"))).alias("jaccard")
+    na = kept.select(F.col("src").alias("a"), F.col("dst").alias("x"), F.col("deg").alias("deg_a"))
+    nb = kept.select(F.col("src").alias("b"), F.col("dst").alias("x"), F.col("deg").alias("deg_b"))
+    scored = (
+        cand.join(na, "a")
+        .join(nb, ["b", "x"])
+        .groupBy("a", "b")
+        .agg(F.count(F.lit(1)).alias("common"), F.min("deg_a").alias("deg_a"), F.min("deg_b").alias("deg_b"))
+        .select("a", "b", (F.col("common") / (F.col("deg_a") + F.col("deg_b") - F.col("common"))).alias("jaccard"))
     )
     return scored.where(F.col("jaccard") >= threshold)
