@@ -10,7 +10,8 @@ finishes it without rewriting finished tables.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -70,8 +71,10 @@ class EdgeBuild:
     """Builds and serves the stored tables for one folder of raw tables."""
 
     def __init__(self, spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
-                 reuse: bool = True, snapshot_file: str | None = None):
+                 reuse: bool = True, snapshot_file: str | None = None,
+                 jobs_at_once: tuple[int, int] = (4, 8)):
         self.spark = spark
+        self.jobs_at_once = jobs_at_once
         self.source_dir = source_dir.rstrip("/")
         self.snapshot_file = snapshot_file
         self.warehouse = warehouse or default_warehouse(spark, [self.raw_path(t) for t in RAW_TABLES])
@@ -219,16 +222,28 @@ class EdgeBuild:
     def _report(self, rows: list[tuple[str, int]]) -> DataFrame:
         return self.spark.createDataFrame(rows, REPORT_SCHEMA)
 
+    def _build_together(self, names: Sequence[str], build: Callable[[str], DataFrame],
+                        width: int) -> list[tuple[str, int]]:
+        """Build independent tables as concurrent Spark jobs; rows in ``names`` order.
+
+        Each table is written by its own job, submitted from a thread pool so
+        that one job's last tasks do not leave the cluster idle. The first
+        failure is raised once every submitted job has finished.
+        """
+        if width <= 1 or len(names) <= 1:
+            return [(name, build(name).count()) for name in names]
+        with ThreadPoolExecutor(max_workers=min(width, len(names))) as pool:
+            futures = [pool.submit(lambda n=name: build(n).count()) for name in names]
+            return [(name, f.result()) for name, f in zip(names, futures)]
+
     def stage_0(self) -> DataFrame:
         """Build every lookup table; one report row per table written."""
-        rows = []
         self.export_snapshot()
-        for name in STAGE_0_TABLES:
-            if name.startswith(SNAPSHOT_PREFIX):
-                rows.append((name, self.snapshot(name).count()))
-            else:
-                rows.append((name, self.lookup(name).count()))
-        return self._report(rows)
+        snapshots = [n for n in STAGE_0_TABLES if n.startswith(SNAPSHOT_PREFIX)]
+        lookups = [n for n in STAGE_0_TABLES if not n.startswith(SNAPSHOT_PREFIX)]
+        counts = dict(self._build_together(snapshots, self.snapshot, 1))
+        counts.update(self._build_together(lookups, self.lookup, self.jobs_at_once[0]))
+        return self._report([(name, counts[name]) for name in STAGE_0_TABLES])
 
     def stage_0_complete(self) -> bool:
         return all(self.warehouse.is_complete("lookup", n) for n in STAGE_0_TABLES)
@@ -237,7 +252,7 @@ class EdgeBuild:
         """Build the nine edge tables; runs only after the lookup stage is complete."""
         if not self.stage_0_complete():
             raise RuntimeError("the lookup stage has not completed; run stage 0 first")
-        return self._report([(name, self.edge(name).count()) for name in STAGE_1_TABLES])
+        return self._report(self._build_together(STAGE_1_TABLES, self.edge, self.jobs_at_once[1]))
 
     def run_all(self) -> DataFrame:
         """Both stages; complete tables from an earlier, stopped run are kept."""
