@@ -127,3 +127,51 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out
     return joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("long")).drop(
         "_w", "_slice", "_local", "_offset"
     )
+
+
+def pairwise_overlap(rows: DataFrame, group: str, keys: Sequence[str]) -> DataFrame:
+    """For every two values of ``group``: distinct keys of each, and keys in both.
+
+    Returns ``(group_a, group_b, size_a, size_b, shared)`` with
+    ``group_a < group_b`` for every two non-null group values, sharing
+    nothing included. A key counts as shared when all its columns are
+    present in both groups. Each key's groups are gathered as a sorted set,
+    whose size is bounded by the number of groups (a small vocabulary such
+    as resources or screens), and the key gives one row per two of its
+    groups; the shared counts then combine map-side. No row of one group
+    is ever paired with the rows of another.
+    """
+    distinct = rows.select(group, *keys).distinct()
+    sizes = distinct.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
+    present = F.col(group).isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    per_key = distinct.where(present).groupBy(*keys).agg(F.array_sort(F.collect_set(group)).alias("_gs"))
+    shared = (
+        per_key.select(F.explode(_two_of(F.col("_gs"))).alias("_c"))
+        .groupBy(F.col("_c.a").alias("group_a"), F.col("_c.b").alias("group_b"))
+        .agg(F.count(F.lit(1)).alias("shared"))
+    )
+    names = sizes.agg(F.array_sort(F.collect_list(group)).alias("_names"))
+    combos = names.select(F.explode(_two_of(F.col("_names"))).alias("_c")).select(
+        F.col("_c.a").alias("group_a"), F.col("_c.b").alias("group_b")
+    )
+    sa = sizes.select(F.col(group).alias("group_a"), F.col("_size").alias("size_a"))
+    sb = sizes.select(F.col(group).alias("group_b"), F.col("_size").alias("size_b"))
+    out = combos.join(sa, "group_a").join(sb, "group_b").join(shared, ["group_a", "group_b"], "left")
+    return out.select(
+        "group_a", "group_b", "size_a", "size_b", F.coalesce("shared", F.lit(0)).cast("long").alias("shared")
+    )
+
+
+def _two_of(arr: Column) -> Column:
+    """Every two elements ``(a, b)`` of a sorted array, ``a`` before ``b``."""
+    return F.flatten(
+        F.transform(
+            arr,
+            lambda x, i: F.transform(
+                F.slice(arr, i + 2, F.greatest(F.size(arr), F.lit(1))),
+                lambda y: F.struct(x.alias("a"), y.alias("b")),
+            ),
+        )
+    )

@@ -273,6 +273,11 @@ def screen_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.screen_overlap(edge_build(spark, source_dir).raw("screen_pairs"))
 
 
+def resource_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the interaction resources agree: gene pairs each holds and shares."""
+    return rp.resource_overlap(gene_gene_edges(spark, source_dir))
+
+
 # -- scans and exports ------------------------------------------------------------------
 
 ASSOCIATION_SCAN_COLUMNS = ["gene_nid", "disease_nid", "score", "source"]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from edgeforge.functions.text import after_first, before_first, split_literal, trim_spaces
 from edgeforge.operators.identifiers import union_all
+from edgeforge.operators.records import pairwise_overlap
 from edgeforge.plans.disease_edges import CTD_DATA_START, CTD_HEADER_LINE, PSYGENET_MEMBER
 from edgeforge.plans.gene_edges import distinct_screen_pairs, strip_links
 from edgeforge.sources.lines import field_counts, files_with_prefix
@@ -188,35 +189,29 @@ def one_way_links(links: DataFrame) -> DataFrame:
 
 
 def screen_overlap(screens: DataFrame) -> DataFrame:
-    """Distinct pairs per screen and pairs shared by every two screens.
+    """Distinct pairs per screen and pairs shared by every two screens."""
+    out = pairwise_overlap(screens, "screen", ["ensembl_id_1", "ensembl_id_2"])
+    return out.select(
+        F.col("group_a").alias("screen_a"), F.col("group_b").alias("screen_b"),
+        F.col("size_a").alias("pairs_a"), F.col("size_b").alias("pairs_b"), "shared",
+    )
+
 
-    A pair found in k screens contributes k(k-1)/2 rows to the shared
-    count; k is bounded by the number of screens, not by the data. The
-    list of screen pairs (including those sharing nothing) comes from the
-    sorted distinct screen names, one small array.
+def resource_overlap(edges: DataFrame) -> DataFrame:
+    """Undirected gene pairs per interaction resource, and pairs shared by every two.
+
+    A gene pair is the unordered ``{gene_id_1, gene_id_2}`` of an edge with
+    both ends known, so a link one resource lists as A-B and another as
+    B-A is shared. ``jaccard`` is shared pairs over pairs in either.
     """
-    p = screens.select("screen", "ensembl_id_1", "ensembl_id_2").distinct()
-    sizes = p.groupBy("screen").agg(F.count(F.lit(1)).alias("pairs"))
-    a = p.select(F.col("screen").alias("screen_a"), "ensembl_id_1", "ensembl_id_2")
-    b = p.select(F.col("screen").alias("screen_b"), F.col("ensembl_id_1").alias("b1"), F.col("ensembl_id_2").alias("b2"))
-    shared = (
-        a.join(b, (a["ensembl_id_1"] == b["b1"]) & (a["ensembl_id_2"] == b["b2"]) & (a["screen_a"] < b["screen_b"]))
-        .groupBy("screen_a", "screen_b")
-        .agg(F.count(F.lit(1)).alias("shared"))
+    a, b = F.col("gene_id_1"), F.col("gene_id_2")
+    keyed = edges.where(a.isNotNull() & b.isNotNull()).select(
+        "resource", F.least(a, b).alias("gene_a"), F.greatest(a, b).alias("gene_b")
+    )
+    out = pairwise_overlap(keyed, "resource", ["gene_a", "gene_b"])
+    union = F.col("size_a") + F.col("size_b") - F.col("shared")
+    return out.select(
+        F.col("group_a").alias("resource_a"), F.col("group_b").alias("resource_b"),
+        F.col("size_a").alias("pairs_a"), F.col("size_b").alias("pairs_b"), "shared",
+        (F.col("shared") / union).alias("jaccard"),
     )
-    names = sizes.agg(F.array_sort(F.collect_list("screen")).alias("names"))
-    combos = names.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "names",
-                    lambda x, i: F.transform(F.slice("names", i + 2, F.greatest(F.size("names"), F.lit(1))),
-                                             lambda y: F.struct(x.alias("screen_a"), y.alias("screen_b"))),
-                )
-            )
-        ).alias("c")
-    ).select("c.*")
-    sa = sizes.select(F.col("screen").alias("screen_a"), F.col("pairs").alias("pairs_a"))
-    sb = sizes.select(F.col("screen").alias("screen_b"), F.col("pairs").alias("pairs_b"))
-    out = combos.join(sa, "screen_a").join(sb, "screen_b").join(shared, ["screen_a", "screen_b"], "left")
-    return out.select("screen_a", "screen_b", "pairs_a", "pairs_b", F.coalesce("shared", F.lit(0)).cast("long").alias("shared"))

@@ -159,3 +159,43 @@ def test_small_cases(spark):
         ("psygenet/a.tar.gz", "README.txt", ["GeneId\tDisease_Id", "8\tumls:C2"]),
     ])
     assert bag(de.psygene_target_disease(psy)) == Counter({(7, "X", 3, 1, 0.5, "UMLS_C1"): 1})
+
+
+def test_resource_overlap_counts_unordered_pairs_once(spark):
+    from edgeforge.plans import reports as rp
+
+    # Made-up edges: a reversed pair, a repeated row, a null end and a
+    # resource that shares nothing.
+    edges = spark.createDataFrame([
+        ("r1", 1, 2), ("r1", 1, 2), ("r1", 2, 3), ("r1", None, 4),
+        ("r2", 2, 1), ("r2", 3, 2), ("r2", 5, 6),
+        ("r3", 7, 8),
+    ], "resource string, gene_id_1 long, gene_id_2 long")
+    got = {(r.resource_a, r.resource_b): (r.pairs_a, r.pairs_b, r.shared, r.jaccard)
+           for r in rp.resource_overlap(edges).collect()}
+    assert got == {
+        ("r1", "r2"): (2, 3, 2, 2 / 3),
+        ("r1", "r3"): (2, 1, 0, 0.0),
+        ("r2", "r3"): (3, 1, 0, 0.0),
+    }
+
+
+def test_pairwise_overlap_matches_brute_force(spark):
+    import itertools
+    import random
+
+    from edgeforge.operators.records import pairwise_overlap
+
+    rng = random.Random(7)
+    rows = [(rng.choice("abcde"), rng.randint(0, 6), rng.choice([None, 0, 1])) for _ in range(300)]
+    df = spark.createDataFrame(rows, "g string, k1 long, k2 long")
+    sets = {}
+    for g, k1, k2 in rows:
+        sets.setdefault(g, set()).add((k1, k2))
+    want = {}
+    for a, b in itertools.combinations(sorted(sets), 2):
+        both = {k for k in sets[a] & sets[b] if None not in k}
+        want[(a, b)] = (len(sets[a]), len(sets[b]), len(both))
+    got = {(r.group_a, r.group_b): (r.size_a, r.size_b, r.shared)
+           for r in pairwise_overlap(df, "g", ["k1", "k2"]).collect()}
+    assert got == want
