@@ -165,17 +165,8 @@ def ttd_gene_disease_edges(indications: DataFrame, entries: DataFrame, gene_info
     bag = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     ent = entries.select(F.col("entry").alias("__entry"), F.explode(_primary_names(F.col("gene_names_primary"))).alias("__sym"))
     genes = gene_info.select(F.col("symbol").alias("__gsym"), F.col("gene_id"))
-    m = bag.join(ent, bag["protein_id"] == ent["__entry"], "inner")
-    m = m.join(genes, m["__sym"] == genes["__gsym"], "inner").select(*cols, "gene_id", "_n")
-    matched_keys = m.select(*cols).distinct()
-    null_safe = None
-    for c in cols:
-        cond = bag[c].eqNullSafe(matched_keys[c])
-        null_safe = cond if null_safe is None else null_safe & cond
-    unmatched = bag.join(matched_keys, null_safe, "left_anti").select(
-        *cols, F.lit(None).cast("long").alias("gene_id"), "_n"
-    )
-    both = m.unionByName(unmatched)
+    protein_genes = ent.join(genes, ent["__sym"] == genes["__gsym"], "inner").select("__entry", "gene_id")
+    both = bag.join(protein_genes, bag["protein_id"] == protein_genes["__entry"], "left").select(*cols, "gene_id", "_n")
     out = both.select(*cols, "gene_id", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_r"))
     return out.select("protein_id", "gene_id", "disease_id", "disease_name", "phase_evidence")
 
