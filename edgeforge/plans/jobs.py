@@ -539,6 +539,12 @@ def disease_id_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
     return build.stored("side", "disease_id_crosswalk", lambda: out)
 
 
+def disease_resource_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the gene-disease resources agree once disease ids share one vocabulary."""
+    build = edge_build(spark, source_dir)
+    return rp.disease_resource_overlap(_gene_disease_edges(build), disease_id_crosswalk(spark, source_dir))
+
+
 def graph_load_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write node and relationship files for a graph database bulk import.
 

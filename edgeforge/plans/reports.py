@@ -171,6 +171,30 @@ def ttd_gene_disease_edges(indications: DataFrame, entries: DataFrame, gene_info
     return out.select("protein_id", "gene_id", "disease_id", "disease_name", "phase_evidence")
 
 
+def disease_resource_overlap(edges: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Gene-disease pairs per resource, and pairs shared by every two resources.
+
+    Resources name diseases in different vocabularies, so each edge's
+    disease id is replaced by its concept from ``crosswalk`` (``resource,
+    disease_id, concept_id``); a pair is ``(gene_id, concept_id)`` of an edge
+    with a gene and a known concept. ``jaccard`` is shared pairs over pairs
+    in either.
+    """
+    concepts = crosswalk.select(
+        F.col("resource").alias("__r"), F.col("disease_id").alias("__d"), "concept_id"
+    ).distinct()
+    keyed = edges.where(F.col("gene_id").isNotNull()).join(
+        concepts, (edges["resource"] == concepts["__r"]) & (edges["disease_id"] == concepts["__d"])
+    ).select("resource", "gene_id", "concept_id")
+    out = pairwise_overlap(keyed, "resource", ["gene_id", "concept_id"])
+    union = F.col("size_a") + F.col("size_b") - F.col("shared")
+    return out.select(
+        F.col("group_a").alias("resource_a"), F.col("group_b").alias("resource_b"),
+        F.col("size_a").alias("pairs_a"), F.col("size_b").alias("pairs_b"), "shared",
+        (F.col("shared") / union).alias("jaccard"),
+    )
+
+
 def one_way_links(links: DataFrame) -> DataFrame:
     """Ordered protein pairs whose reverse never occurs (self-links excluded)."""
     pairs = links.groupBy("protein1", "protein2").agg(F.count(F.lit(1)).alias("rows"))

@@ -199,3 +199,19 @@ def test_pairwise_overlap_matches_brute_force(spark):
     got = {(r.group_a, r.group_b): (r.size_a, r.size_b, r.shared)
            for r in pairwise_overlap(df, "g", ["k1", "k2"]).collect()}
     assert got == want
+
+
+def test_disease_resource_overlap_compares_concepts(spark):
+    from edgeforge.plans import reports as rp
+
+    # Made-up edges and crosswalk: two vocabularies naming one concept, an
+    # unmapped disease id and a null gene.
+    edges = spark.createDataFrame([
+        ("ra", 1, "MESH:D1"), ("ra", 1, "MESH:D1"), ("ra", 2, "MESH:D2"), ("ra", None, "MESH:D2"),
+        ("rb", 1, "OMIM:7"), ("rb", 3, "OMIM:9"),
+    ], "resource string, gene_id long, disease_id string")
+    crosswalk = spark.createDataFrame([
+        ("ra", "MESH:D1", "C1"), ("ra", "MESH:D2", "C2"), ("rb", "OMIM:7", "C1"),
+    ], "resource string, disease_id string, concept_id string")
+    rows = rp.disease_resource_overlap(edges, crosswalk).collect()
+    assert [tuple(r) for r in rows] == [("ra", "rb", 2, 1, 1, 0.5)]
