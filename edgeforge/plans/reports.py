@@ -95,21 +95,29 @@ def unmapped_identifiers(jensen: DataFrame, aliases: DataFrame, screens: DataFra
     ])
 
 
-def _both_known(rows: DataFrame, end_1: str, end_2: str, known: DataFrame, key: str) -> DataFrame:
+def _known_flag(rows: DataFrame, col: str, known: DataFrame, key: str, flag: str) -> DataFrame:
+    """``rows`` with ``flag`` true where ``col`` is a known id; no row is added or lost."""
     ids = known.select(F.col(key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
-    first = rows.join(ids, rows[end_1] == ids["__k"], "left_semi")
-    return first.join(ids, first[end_2] == ids["__k"], "left_semi")
+    ids = ids.withColumn(flag, F.lit(True))
+    joined = rows.join(ids, rows[col] == ids["__k"], "left").drop("__k")
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+def _both_known(rows: DataFrame, end_1: str, end_2: str, known: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``__mapped`` true where both ends are known ids."""
+    flagged = _known_flag(_known_flag(rows, end_1, known, key, "__k1"), end_2, known, key, "__k2")
+    return flagged.withColumn("__mapped", F.col("__k1") & F.col("__k2"))
 
 
-def _coverage_row(resource: str, inputs: DataFrame, mapped: DataFrame, output: DataFrame) -> DataFrame:
+def _coverage_row(resource: str, inputs: DataFrame, output: DataFrame) -> DataFrame:
+    """Input rows, those flagged ``__mapped``, and output rows: one pass over each."""
     tagged = union_all([
-        inputs.select(F.lit("input").alias("kind")),
-        mapped.select(F.lit("mapped").alias("kind")),
-        output.select(F.lit("output").alias("kind")),
+        inputs.select(F.lit("input").alias("kind"), F.col("__mapped")),
+        output.select(F.lit("output").alias("kind"), F.lit(False).alias("__mapped")),
     ])
     return tagged.agg(
         F.count_if(F.col("kind") == "input").alias("input_rows"),
-        F.count_if(F.col("kind") == "mapped").alias("mapped_rows"),
+        F.count_if(F.col("__mapped")).alias("mapped_rows"),
         F.count_if(F.col("kind") == "output").alias("output_rows"),
     ).select(F.lit(resource).alias("resource"), "input_rows", "mapped_rows", "output_rows")
 
@@ -118,19 +126,16 @@ def mapping_coverage(jensen: DataFrame, aliases: DataFrame, screens: DataFrame,
                      pathways: DataFrame, genes: DataFrame, links: DataFrame, crosswalk: DataFrame,
                      outputs: dict[str, DataFrame]) -> DataFrame:
     """Input rows, input rows that mapped, and output rows of each mapping job."""
-    names = aliases.select(F.col("gene_symbol").alias("__n")).where(F.col("__n").isNotNull()).distinct()
     pairs = distinct_screen_pairs(screens)
     stripped = strip_links(links)
+    jensen_flagged = _known_flag(jensen, "gene_symbol", aliases, "gene_symbol", "__mapped")
     rows = [
-        _coverage_row("jensenlab", jensen, jensen.join(names, jensen["gene_symbol"] == names["__n"], "left_semi"),
-                      outputs["jensenlab"]),
-        _coverage_row("human_interactome", pairs,
-                      _both_known(pairs, "ensembl_id_1", "ensembl_id_2", gene_map, "ensembl_id"),
+        _coverage_row("jensenlab", jensen_flagged, outputs["jensenlab"]),
+        _coverage_row("human_interactome", _both_known(pairs, "ensembl_id_1", "ensembl_id_2", gene_map, "ensembl_id"),
                       outputs["human_interactome"]),
-        _coverage_row("pathwaycommons", pathways,
-                      _both_known(pathways, "participant_a", "participant_b", genes, "gene_symbol"),
+        _coverage_row("pathwaycommons", _both_known(pathways, "participant_a", "participant_b", genes, "gene_symbol"),
                       outputs["pathwaycommons"]),
-        _coverage_row("string", stripped, _both_known(stripped, "protein1", "protein2", crosswalk, "string_id"),
+        _coverage_row("string", _both_known(stripped, "protein1", "protein2", crosswalk, "string_id"),
                       outputs["string"]),
     ]
     return union_all(rows)
