@@ -6,8 +6,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast of
 # sides that prove small, skew-join splitting of hot keys, partition
-# coalescing), UTC timestamps, and no web UI.
+# coalescing), UTC timestamps, no web UI, and stream state (one row per
+# gene pair for the running best score) kept in RocksDB off the JVM heap,
+# checkpointed as changelogs.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
