@@ -3,6 +3,7 @@
     python -m edgeforge build --source-dir DIR
     python -m edgeforge step --source-dir DIR --stage 1_tt --step string_target_target
     python -m edgeforge ingest --out DIR/source_lines.parquet --base RAW_ROOT FILE_OR_GLOB ...
+    spark-submit --conf spark.checkpoint.dir=SHARED_DIR edgeforge/__main__.py build --cluster --source-dir DIR
 
 ``build`` and ``step`` print the report or the first rows; stored tables go
 to the warehouse under ``spark.checkpoint.dir``. ``ingest`` reads plain or
@@ -15,7 +16,7 @@ from __future__ import annotations
 import argparse
 
 from edgeforge.plans.build import EdgeBuild
-from edgeforge.session import local_session
+from edgeforge.session import cluster_session, local_session
 from edgeforge.sources.lines import read_archive_lines, read_text_lines
 
 ARCHIVE_SUFFIXES = (".tar.gz", ".tgz", ".tar", ".zip")
@@ -35,10 +36,12 @@ def main(argv: list[str] | None = None) -> None:
     i.add_argument("--base", default=None, help="prefix removed from file names")
     i.add_argument("paths", nargs="+")
     for p in (b, s, i):
-        p.add_argument("--master-cores", default="*")
+        p.add_argument("--master-cores", default="*", help="cores of a local run")
+        p.add_argument("--cluster", action="store_true",
+                       help="use the master of spark-submit and the cluster settings")
     args = parser.parse_args(argv)
 
-    spark = local_session(cores=args.master_cores)
+    spark = cluster_session() if args.cluster else local_session(cores=args.master_cores)
     if args.command == "build":
         EdgeBuild(spark, args.source_dir).run_all().show(50, truncate=False)
     elif args.command == "step":

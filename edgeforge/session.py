@@ -57,3 +57,16 @@ def configure_cluster(spark: SparkSession) -> SparkSession:
         if k != "spark.ui.enabled":
             spark.conf.set(k, v)
     return spark
+
+
+def cluster_session(app: str = "edgeforge") -> SparkSession:
+    """The session of an application started by ``spark-submit``.
+
+    Master, executors and ``spark.checkpoint.dir`` (a folder every executor
+    can reach) come from the submission; :data:`CLUSTER_CONF` is applied on
+    top.
+    """
+    builder = SparkSession.builder.appName(app)
+    for k, v in RECOMMENDED_CONF.items():
+        builder = builder.config(k, v)
+    return configure_cluster(builder.getOrCreate())
