@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -227,13 +228,15 @@ class EdgeBuild:
         """Build independent tables as concurrent Spark jobs; rows in ``names`` order.
 
         Each table is written by its own job, submitted from a thread pool so
-        that one job's last tasks do not leave the cluster idle. The first
+        that one job's last tasks do not leave the cluster idle; the threads
+        carry the caller's job group, tags and scheduler pool. The first
         failure is raised once every submitted job has finished.
         """
         if width <= 1 or len(names) <= 1:
             return [(name, build(name).count()) for name in names]
         with ThreadPoolExecutor(max_workers=min(width, len(names))) as pool:
-            futures = [pool.submit(lambda n=name: build(n).count()) for name in names]
+            carry = inheritable_thread_target(self.spark)
+            futures = [pool.submit(carry(lambda n=name: build(n).count())) for name in names]
             return [(name, f.result()) for name, f in zip(names, futures)]
 
     def stage_0(self) -> DataFrame:
