@@ -11,6 +11,7 @@ finishes it without rewriting finished tables.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import TypeVar
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -63,6 +64,8 @@ GENE_EDGE_JOBS = (
 )
 STAGE_1_TABLES = DISEASE_EDGE_JOBS + GENE_EDGE_JOBS
 
+R = TypeVar("R")
+
 REPORT_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
 )
@@ -133,28 +136,28 @@ class EdgeBuild:
         Parquet write when ``fallback_to_tsv`` is set.
         """
         suffix = "_corrected" if corrected else ""
-        written: dict[str, str] = {}
-        sources = self.snapshot_sources()
-        for table, source in sources.items():
+        zone = "lookup"
+
+        def export(table: str, source: DataFrame) -> tuple[str, str]:
             name = table + suffix
-            zone = "lookup"
             if self.reuse and self.warehouse.is_complete(zone, name):
                 version = self.warehouse.complete_version(zone, name) or ""
-                written[name] = "tsv" if version.endswith(".tsv") else "parquet"
-                continue
+                return name, "tsv" if version.endswith(".tsv") else "parquet"
             exported = lk.export_snapshot_table(source, corrected=corrected)
             if fmt == "tsv":
                 self.warehouse.write(exported, zone, name, fmt="tsv")
-                written[name] = "tsv"
-                continue
+                return name, "tsv"
             try:
                 self.warehouse.write(exported, zone, name)
-                written[name] = "parquet"
+                return name, "parquet"
             except Exception:
                 if not fallback_to_tsv:
                     raise
                 self.warehouse.write(exported, zone, name, fmt="tsv")
-                written[name] = "tsv"
+                return name, "tsv"
+
+        steps = [lambda t=t, src=src: export(t, src) for t, src in self.snapshot_sources().items()]
+        written = dict(self._together(steps, self.jobs_at_once[0]))
         self.formats.update(written)
         return written
 
@@ -223,21 +226,26 @@ class EdgeBuild:
     def _report(self, rows: list[tuple[str, int]]) -> DataFrame:
         return self.spark.createDataFrame(rows, REPORT_SCHEMA)
 
-    def _build_together(self, names: Sequence[str], build: Callable[[str], DataFrame],
-                        width: int) -> list[tuple[str, int]]:
-        """Build independent tables as concurrent Spark jobs; rows in ``names`` order.
+    def _together(self, steps: Sequence[Callable[[], R]], width: int) -> list[R]:
+        """Run independent steps as concurrent Spark jobs; results in ``steps`` order.
 
-        Each table is written by its own job, submitted from a thread pool so
-        that one job's last tasks do not leave the cluster idle; the threads
-        carry the caller's job group, tags and scheduler pool. The first
-        failure is raised once every submitted job has finished.
+        Steps are submitted from a thread pool so that one job's last tasks
+        do not leave the cluster idle; the threads carry the caller's job
+        group, tags and scheduler pool. The first failure is raised once
+        every submitted step has finished.
         """
-        if width <= 1 or len(names) <= 1:
-            return [(name, build(name).count()) for name in names]
-        with ThreadPoolExecutor(max_workers=min(width, len(names))) as pool:
-            carry = inheritable_thread_target(self.spark)
-            futures = [pool.submit(carry(lambda n=name: build(n).count())) for name in names]
-            return [(name, f.result()) for name, f in zip(names, futures)]
+        if width <= 1 or len(steps) <= 1:
+            return [step() for step in steps]
+        carry = inheritable_thread_target(self.spark)
+        with ThreadPoolExecutor(max_workers=min(width, len(steps))) as pool:
+            futures = [pool.submit(carry(step)) for step in steps]
+            return [f.result() for f in futures]
+
+    def _build_together(self, names: Sequence[str], build: Callable[[str], DataFrame],
+                        width: int) -> list[tuple[str, int]]:
+        """Build independent tables concurrently; ``(name, row count)`` in ``names`` order."""
+        counts = self._together([lambda n=name: build(n).count() for name in names], width)
+        return list(zip(names, counts))
 
     def stage_0(self) -> DataFrame:
         """Build every lookup table; one report row per table written."""
