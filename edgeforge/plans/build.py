@@ -157,7 +157,7 @@ class EdgeBuild:
                 return name, "tsv"
 
         steps = [lambda t=t, src=src: export(t, src) for t, src in self.snapshot_sources().items()]
-        written = dict(self._together(steps, self.jobs_at_once[0]))
+        written = dict(self.run_together(steps, self.jobs_at_once[0]))
         self.formats.update(written)
         return written
 
@@ -226,7 +226,7 @@ class EdgeBuild:
     def _report(self, rows: list[tuple[str, int]]) -> DataFrame:
         return self.spark.createDataFrame(rows, REPORT_SCHEMA)
 
-    def _together(self, steps: Sequence[Callable[[], R]], width: int) -> list[R]:
+    def run_together(self, steps: Sequence[Callable[[], R]], width: int) -> list[R]:
         """Run independent steps as concurrent Spark jobs; results in ``steps`` order.
 
         Steps are submitted from a thread pool so that one job's last tasks
@@ -244,7 +244,7 @@ class EdgeBuild:
     def _build_together(self, names: Sequence[str], build: Callable[[str], DataFrame],
                         width: int) -> list[tuple[str, int]]:
         """Build independent tables concurrently; ``(name, row count)`` in ``names`` order."""
-        counts = self._together([lambda n=name: build(n).count() for name in names], width)
+        counts = self.run_together([lambda n=name: build(n).count() for name in names], width)
         return list(zip(names, counts))
 
     def stage_0(self) -> DataFrame:

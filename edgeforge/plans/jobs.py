@@ -562,9 +562,11 @@ def graph_load_files(spark: SparkSession, source_dir: str) -> DataFrame:
         gde,
         rp.uniprot_gene_links(build.raw("uniprot_entries"), build.raw("gene_info")),
     )
-    rows = []
-    for name, df in tables.items():
+
+    def write(name: str, df: DataFrame) -> tuple[str, str, int, str]:
         path = build.warehouse.write(df, "side", f"graph_load_{name}", fmt="tsv")
         count = spark.read.options(sep="\t", header="true", multiLine="true").csv(path).count()
-        rows.append((name, "nodes" if name.startswith("nodes") else "relationships", count, path))
+        return name, "nodes" if name.startswith("nodes") else "relationships", count, path
+
+    rows = build.run_together([lambda n=n, df=df: write(n, df) for n, df in tables.items()], build.jobs_at_once[1])
     return spark.createDataFrame(rows, "file_set string, kind string, row_count bigint, location string")
