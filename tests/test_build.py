@@ -2,6 +2,10 @@
 
 import os
 import tempfile
+import threading
+import time
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -66,3 +70,26 @@ def test_text_export_reports_format(spark, small_dir):
     written = build.export_snapshot(fmt="tsv")
     assert set(written.values()) == {"tsv"} and "disgenet_network" in written
     assert build.snapshot("disgenet_network").count() == build.raw("disgenet_network").count()
+
+
+def test_concurrent_steps_keep_order_and_report_failure(spark, small_dir):
+    build = EdgeBuild(spark, small_dir, warehouse=Warehouse(spark, tempfile.mkdtemp(prefix="edgeforge-test-wh-")))
+    steps = [lambda n=n: spark.range(n * 10).count() for n in range(6)]
+    assert build.run_together(steps, 4) == [0, 10, 20, 30, 40, 50]
+    assert build.run_together(steps, 1) == [0, 10, 20, 30, 40, 50]
+
+    finished = []
+    lock = threading.Lock()
+
+    def slow(n):
+        time.sleep(0.5)
+        with lock:
+            finished.append(n)
+        return n
+
+    def broken():
+        raise ValueError("step failed")
+
+    with pytest.raises(ValueError, match="step failed"):
+        build.run_together([broken, lambda: slow(1), lambda: slow(2)], 3)
+    assert sorted(finished) == [1, 2]
