@@ -6,7 +6,6 @@ import threading
 import time
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from edgeforge.plans.build import STAGE_0_TABLES, STAGE_1_TABLES, EdgeBuild
