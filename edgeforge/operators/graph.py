@@ -67,7 +67,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     return moved.unionByName(low.select(F.col("u").alias("x"), F.col("m").alias("y"))).distinct()
 
 
-def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """``(id, component)`` where the component is its smallest vertex id.
 
     Alternates the large-star and small-star steps of Kiveris et al.
@@ -76,7 +76,7 @@ def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int
     component.
     """
     e = _cut(links.select(F.col("dst").alias("x"), F.col("src").alias("y")))
-    for _ in range(max_rounds):
+    while True:
         nxt = _cut(_small_star(_cut(_large_star(e))))
         j = nxt.join(e, ["x", "y"], "full_outer").select(
             F.count_if(nxt["x"].isNull() | e["x"].isNull()).alias("diff")

@@ -71,21 +71,23 @@ class HadoopFs:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    When it is unset and Spark runs in local mode (tests, a laptop), a
-    fresh folder is made and set; on a cluster an unset folder is an error,
-    as machine-local folders are not visible to other executors.
+    """The shared folder named by ``spark.checkpoint.dir``, the same in every application.
+
+    Spark itself checkpoints into a new random folder below it each time;
+    stored tables need the configured folder, so that a later application
+    finds them. When the setting is absent, the folder given to
+    ``setCheckpointDir`` is used; in local mode (tests, a laptop) a fresh one
+    is made if there is none, on a cluster that is an error, as machine-local
+    folders are not visible to other executors.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="edgeforge-checkpoint-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir() or folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="edgeforge-checkpoint-"))
+    return sc.getCheckpointDir()
 
 
 def fingerprint(fs: HadoopFs, paths: Iterable[str]) -> str:
