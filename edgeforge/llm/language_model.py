@@ -29,8 +29,9 @@ ENDINGS = 256
 OWN_CLASSES = 512
 CLASSES = OWN_CLASSES + ENDINGS
 WIDTH = 24
-# Most frequent words whose counts every task holds; the counts of all others are joined.
-HEAD_WORDS = 50_000
+# Every task holds the counts of words that make up at least one in so many tokens, which are never
+# more than this number of words; the counts of all others are joined.
+HEAD_SHARE = 300_000
 BATCH = 4096
 NOISE = 48
 COUNTED_AT_ONCE = 400_000
@@ -97,8 +98,8 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """Summarises :func:`count_tokens` in parts of fixed size."""
-    top = counts.orderBy(F.col("n").desc(), "word").limit(HEAD_WORDS).collect()
-    top.sort(key=lambda r: (bytes(r["word"]) != END, -r["n"]))  # the end token is class 0
+    top = counts.where(F.col("n") * HEAD_SHARE >= counts.agg(F.sum("n")).first()[0]).collect()
+    top.sort(key=lambda r: (bytes(r["word"]) != END, -r["n"], bytes(r["word"])))  # the end token is class 0
     words = [bytes(r["word"]) for r in top]
     own = dict.fromkeys(words[:OWN_CLASSES])
     shared_total, shared_distinct = np.zeros(ENDINGS, np.int64), np.zeros(ENDINGS, np.int64)
