@@ -1,45 +1 @@
-"""Column-level helpers: text clean-up, identifier parsing, casts."""
-
-from edgeforge.functions.text import (
-    after_first,
-    after_last,
-    as_decimal,
-    as_double,
-    as_long,
-    before_first,
-    concat_strict,
-    first_element,
-    has_prefix_ci,
-    last_element,
-    ltrim_unicode,
-    nullify,
-    nullify_containing,
-    parse_coded_label,
-    quote_regex,
-    replace_literal,
-    rtrim_unicode,
-    split_literal,
-    trim_spaces,
-)
-
-__all__ = [
-    "after_first",
-    "after_last",
-    "as_decimal",
-    "as_double",
-    "as_long",
-    "before_first",
-    "concat_strict",
-    "first_element",
-    "has_prefix_ci",
-    "last_element",
-    "ltrim_unicode",
-    "nullify",
-    "nullify_containing",
-    "parse_coded_label",
-    "quote_regex",
-    "replace_literal",
-    "rtrim_unicode",
-    "split_literal",
-    "trim_spaces",
-]
+"""Column expressions."""

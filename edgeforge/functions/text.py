@@ -107,11 +107,30 @@ def as_double(col: Column) -> Column:
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
-def as_decimal(col: Column, precision: int = 38, scale: int = 12) -> Column:
-    """Plain decimal notation only (no exponent); anything else becomes null."""
-    return F.when(
-        F.trim(col).rlike(DECIMAL_PATTERN), F.trim(col).try_cast(f"decimal({precision},{scale})")
-    )
+def plain_double(col: Column) -> Column:
+    """A double from plain decimal notation (no exponent); anything else becomes null."""
+    return F.when(F.trim(col).rlike(DECIMAL_PATTERN), F.trim(col).try_cast("double"))
+
+
+def descending_number(col: Column) -> Column:
+    """A sort key that puts numbers written as text in descending order, exact at any length.
+
+    Only plain decimal notation counts as a number (no exponent); anything
+    else becomes null. Positive numbers compare by the count of whole digits,
+    then digit by digit; for those the key holds the complement of each, for
+    negative ones the values themselves.
+    """
+    text = F.trim(col)
+    whole = F.regexp_extract(text, r"^[+-]?0*([0-9]*)", 1)
+    part = F.regexp_extract(text, r"\.([0-9]*?)0*$", 1)
+    digits = F.concat(whole, part)
+    zero, negative = digits.rlike("^0*$"), text.startswith("-")
+    # The closing mark sorts after every digit: of two numbers that start alike, the longer is the larger.
+    complement = F.concat(F.translate(digits, "0123456789", "9876543210"), F.lit("~"))
+    return F.when(text.rlike(DECIMAL_PATTERN), F.struct(
+        F.when(zero, 1).when(negative, 2).otherwise(0).alias("sign"),
+        F.when(zero, 0).when(negative, F.length(whole)).otherwise(-F.length(whole)).alias("size"),
+        F.when(zero, "").when(negative, digits).otherwise(complement).alias("digits")))
 
 
 def parse_coded_label(label: Column, marker: str = "ICD-11:", prefix: str = "ICD11_") -> Column:

@@ -11,6 +11,8 @@ task as a list.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,97 +94,79 @@ def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
 
 # -- PageRank and random walk with restart -----------------------------------------------
 
-# A rank vector up to this many vertices is broadcast to the arc table
-# each round (16 bytes a vertex, so at most 32 MB); above it the join
-# shuffles instead. The vertex count is measured before choosing.
-BROADCAST_VERTEX_LIMIT = 2_000_000
-
-
 def _rank_iterations(arcs_w: DataFrame, n_vertices: int, base: float, seeds: DataFrame | None,
-                     damping: float, tol: float, max_iter: int, check_every: int,
-                     start: DataFrame | None = None, seed_count: int = 0) -> DataFrame:
+                     damping: float, tol: float, start: DataFrame | None = None) -> DataFrame:
     """Power iteration ``r = base + seed_base + damping * A r`` on arcs ``(src, dst, w)``.
 
     Every vertex has a link, so every vertex receives a contribution and
     the new vector is the aggregate of contributions. ``seeds(id, extra)``
-    adds a per-vertex restart term for the restart vertices; it is
-    broadcast only when ``seed_count`` is within the vertex limit.
+    adds a per-vertex restart term for the restart vertices. Every round is
+    stored once and compared with the stored round before it, until no score
+    moves by more than ``tol``; the damping makes every round's change smaller.
     """
-    small = n_vertices <= BROADCAST_VERTEX_LIMIT
-    seed_side = None
-    if seeds is not None:
-        seed_side = F.broadcast(seeds) if seed_count <= BROADCAST_VERTEX_LIMIT else seeds
     if start is None:
         start = arcs_w.select(F.col("src").alias("id")).distinct().select(
             "id", F.lit(1.0 / max(n_vertices, 1)).alias("r"))
     ranks = _cut(start)
-    for it in range(1, max_iter + 1):
-        side = F.broadcast(ranks) if small else ranks
+    while True:
         contrib = (
-            arcs_w.join(side, arcs_w["src"] == side["id"])
+            arcs_w.join(ranks, arcs_w["src"] == ranks["id"])
             .groupBy("dst")
             .agg(F.sum(F.col("r") * F.col("w")).alias("s"))
             .withColumnRenamed("dst", "id")
         )
         r = F.lit(base) + damping * F.coalesce(F.col("s"), F.lit(0.0))
         if seeds is not None:
-            contrib = contrib.join(seed_side, "id", "full_outer")
+            contrib = contrib.join(seeds, "id", "full_outer")
             r = r + F.coalesce(F.col("extra"), F.lit(0.0))
-        new = contrib.select("id", r.alias("r"))
-        if it % check_every == 0 or it == max_iter:
-            new = _cut(new)
-            old = ranks.select("id", F.col("r").alias("old"))
-            both = new.join(old, "id", "full_outer").select(
-                F.coalesce(F.col("r"), F.lit(0.0)).alias("r"), F.coalesce(F.col("old"), F.lit(0.0)).alias("old"))
-            delta = both.agg(
-                F.max(F.abs(F.col("r") - F.col("old")) / F.greatest(F.abs("old"), F.lit(1e-300))).alias("d")
-            ).first()["d"]
-            ranks = new
-            if delta is None or delta < tol:
-                break
-        else:
-            ranks = new
-    return ranks
+        new = _cut(contrib.select("id", r.alias("r")))
+        old = ranks.select("id", F.col("r").alias("old"))
+        both = new.join(old, "id", "full_outer").select(
+            F.coalesce(F.col("r"), F.lit(0.0)).alias("r"), F.coalesce(F.col("old"), F.lit(0.0)).alias("old"))
+        delta = both.agg(
+            F.max(F.abs(F.col("r") - F.col("old")) / F.greatest(F.abs("old"), F.lit(1e-300))).alias("d")
+        ).first()["d"]
+        ranks = new
+        if delta is None or delta < tol:
+            return ranks
 
 
 def _weighted_arcs(links: DataFrame) -> tuple[DataFrame, int]:
-    """Arcs weighted by 1/out-degree, stored hash-partitioned by target.
+    """Arcs weighted by 1/out-degree, stored in ranges of (target, source).
 
-    The stored partitioning survives the checkpoint, so each round's sum
-    per target needs no shuffle: with the rank vector broadcast, a round
-    is a single map-only stage.
+    A hub's arcs spread over as many partitions as they fill; each adds up
+    its share before the shuffle, so a round moves about one row per target
+    and partition.
     """
     arcs = both_directions(links)
     deg = degrees(links)
     parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     weighted = arcs.join(deg, arcs["src"] == deg["id"]).select("src", "dst", (1.0 / F.col("degree")).alias("w"))
-    arcs_w = _cut(weighted.repartition(parts, "dst"))
+    arcs_w = _cut(weighted.repartitionByRange(parts, "dst", "src"))
     n = arcs_w.select("src").distinct().count()
     return arcs_w, n
 
 
-def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 300,
-             check_every: int = 5) -> DataFrame:
+def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-6) -> DataFrame:
     """``(id, pagerank)`` on the undirected graph; scores sum to 1.
 
     Only vertices with at least one link take part, so there are no
     dangling vertices and ``PR = (1-d)/N + d * sum PR(u)/deg(u)`` has a
     unique solution. Iteration stops once no score moves by more than
-    ``tol`` (relative) between checks.
+    ``tol`` (relative) in a round.
     """
     arcs_w, n = _weighted_arcs(links)
-    ranks = _rank_iterations(arcs_w, n, (1.0 - damping) / max(n, 1), None, damping, tol, max_iter, check_every)
+    ranks = _rank_iterations(arcs_w, n, (1.0 - damping) / max(n, 1), None, damping, tol)
     return ranks.select("id", F.col("r").alias("pagerank"))
 
 
-def random_walk_with_restart(links: DataFrame, seeds: DataFrame, restart: float = 0.3, tol: float = 1e-6,
-                             max_iter: int = 300, check_every: int = 5) -> DataFrame:
+def random_walk_with_restart(links: DataFrame, seeds: DataFrame, restart: float = 0.3,
+                             tol: float = 1e-6) -> DataFrame:
     """Stationary visit probabilities of a walk that jumps back to ``seeds(id)``.
 
     ``p = restart * s + (1 - restart) * sum p(u)/deg(u)`` where ``s`` is
     uniform over the seeds that have links. Returns ``(id, score)`` for
-    every vertex with a link; scores sum to 1. The seed set is a disease's
-    known genes, measured first and broadcast only within the vertex limit.
+    every vertex with a link; scores sum to 1.
     """
     arcs_w, n = _weighted_arcs(links)
     linked = arcs_w.select(F.col("src").alias("id")).distinct()
@@ -193,21 +177,20 @@ def random_walk_with_restart(links: DataFrame, seeds: DataFrame, restart: float
     extra = seeds_in.select("id", F.lit(restart / k).alias("extra"))
     # Start from the seeds: vertices the walk cannot reach stay exactly 0.
     start = seeds_in.select("id", F.lit(1.0 / k).alias("r"))
-    ranks = _rank_iterations(arcs_w, n, 0.0, extra, 1.0 - restart, tol, max_iter, check_every,
-                             start=start, seed_count=k)
+    ranks = _rank_iterations(arcs_w, n, 0.0, extra, 1.0 - restart, tol, start=start)
     ranks = linked.join(ranks, "id", "left").select("id", F.coalesce(F.col("r"), F.lit(0.0)).alias("r"))
     return ranks.select("id", F.col("r").alias("score"))
 
 
 # -- breadth-first hops ---------------------------------------------------------------------
 
-def hops_from(links: DataFrame, seed: int, max_hops: int = 10_000) -> DataFrame:
+def hops_from(links: DataFrame, seed: int) -> DataFrame:
     """``(id, hops)`` of every vertex reachable from ``seed`` (0 for the seed)."""
     arcs = both_directions(links)
     start = arcs.where(F.col("src") == seed).select(F.col("src").alias("id")).distinct()
     visited = _cut(start.select("id", F.lit(0).cast("long").alias("hops")))
     frontier = visited.select("id")
-    for k in range(1, max_hops + 1):
+    for k in count(1):
         nxt = (
             frontier.join(arcs, frontier["id"] == arcs["src"])
             .select(F.col("dst").alias("id"))
@@ -224,7 +207,7 @@ def hops_from(links: DataFrame, seed: int, max_hops: int = 10_000) -> DataFrame:
 
 # -- k-core numbers -------------------------------------------------------------------------
 
-def core_numbers(vertices: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def core_numbers(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """``(id, core)``: the largest k whose k-core holds the vertex (0 without links).
 
     Each vertex starts at its degree and repeatedly lowers its estimate to
@@ -234,7 +217,7 @@ def core_numbers(vertices: DataFrame, links: DataFrame, max_rounds: int = 1000)
     """
     arcs = _cut(both_directions(links))
     est = _cut(degrees(links).select("id", F.col("degree").alias("core")))
-    for _ in range(max_rounds):
+    while True:
         nb = arcs.join(est.select(F.col("id").alias("dst"), F.col("core").alias("e")), "dst")
         counts = nb.groupBy("src", "e").agg(F.count(F.lit(1)).alias("c"))
         cum = running_sum(counts, ["src"], [F.col("e").desc()], "ge", weight=F.col("c"))
@@ -289,16 +272,19 @@ def triangle_counts(vertices: DataFrame, links: DataFrame) -> DataFrame:
 
 # -- label propagation -----------------------------------------------------------------------
 
-def label_propagation(vertices: DataFrame, links: DataFrame, rounds: int = 10) -> DataFrame:
+def label_propagation(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """``(id, label)`` after synchronous label propagation.
 
     Each round a vertex takes the label held by most of its neighbours and
-    itself, ties going to the smallest label. Counting is per (vertex,
-    label), a map-side-combined aggregate.
+    itself, ties going to the smallest label. Rounds go on until the labels
+    stay as they are or only swap back and forth, which such votes end in;
+    a vertex that swaps takes the smaller of its two labels. Counting is per
+    (vertex, label), a map-side-combined aggregate.
     """
     arcs = _cut(both_directions(links))
     labels = _cut(vertices.select("id", F.col("id").alias("label")))
-    for _ in range(rounds):
+    before = None
+    while True:
         votes = arcs.join(labels.select(F.col("id").alias("dst"), "label"), "dst").select(
             F.col("src").alias("id"), "label"
         )
@@ -306,8 +292,13 @@ def label_propagation(vertices: DataFrame, links: DataFrame, rounds: int = 10) -
         counts = votes.groupBy("id", "label").agg(F.count(F.lit(1)).alias("n"))
         best = counts.groupBy("id").agg(F.min(F.struct((-F.col("n")).alias("k"), F.col("label"))).alias("b"))
         new = _cut(best.select("id", F.col("b.label").alias("label")))
-        moved = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
-        labels = new
-        if moved.limit(1).count() == 0:
-            break
-    return labels
+        if _same_labels(new, labels):
+            return new
+        if before is not None and _same_labels(new, before):
+            other = labels.withColumnRenamed("label", "other")
+            return new.join(other, "id").select("id", F.least("label", "other").alias("label"))
+        before, labels = labels, new
+
+
+def _same_labels(a: DataFrame, b: DataFrame) -> bool:
+    return a.join(b.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).isEmpty()

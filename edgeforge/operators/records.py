@@ -20,11 +20,6 @@ def asc_nulls_last(c: Column) -> list[Column]:
     return [c.isNull(), c]
 
 
-def desc_nulls_last(c: Column) -> list[Column]:
-    """Sort keys that order a numeric ``c`` descending, nulls after every value."""
-    return [c.isNull(), -c]
-
-
 def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                    payload: Sequence[str]) -> DataFrame:
     """One row per group: the payload of the row that sorts first by ``order``.

@@ -81,7 +81,8 @@ class EdgeBuild:
         self.jobs_at_once = jobs_at_once
         self.source_dir = source_dir.rstrip("/")
         self.snapshot_file = snapshot_file
-        self.warehouse = warehouse or default_warehouse(spark, [self.raw_path(t) for t in RAW_TABLES])
+        self.warehouse = warehouse or default_warehouse(spark, [
+            *map(self.raw_path, RAW_TABLES), *([snapshot_file] if snapshot_file else [])])
         self.reuse = reuse
         self.formats: dict[str, str] = {}
 

@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeforge.functions.text import after_last, as_decimal, nullify
+from edgeforge.functions.text import after_last, descending_number, nullify
 from edgeforge.operators.identifiers import map_edge_endpoints
-from edgeforge.operators.records import asc_nulls_last, desc_nulls_last, first_by_order, rank_max_ties, sole_minimum
+from edgeforge.operators.records import asc_nulls_last, first_by_order, rank_max_ties, sole_minimum
 
 HUMAN_TAXON = 9606
 EDGE_PAYLOAD = ["phenotypes", "pubmed_evidence", "score", "source"]
@@ -58,7 +58,7 @@ def biogrid_target_target_corrected(records: DataFrame) -> DataFrame:
     """
     recs = biogrid_human_records(records)
     order = [
-        *desc_nulls_last(as_decimal(F.col("score"))),
+        *asc_nulls_last(descending_number(F.col("score"))),
         *asc_nulls_last(F.col("pubmed_evidence")),
         *asc_nulls_last(F.col("phenotypes")),
         *asc_nulls_last(F.col("source")),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeforge.functions.text import as_decimal
+from edgeforge.functions.text import plain_double
 from edgeforge.operators import graph as gr
 from edgeforge.operators import sketches as sk
 from edgeforge.operators.identifiers import union_all as gr_union
@@ -24,18 +24,13 @@ from edgeforge.plans import lookups as lk
 from edgeforge.plans import models as md
 from edgeforge.plans import reports as rp
 from edgeforge.plans.build import EdgeBuild
+from edgeforge.plans.warehouse import stream_warehouse
 from edgeforge.streaming import jobs as st
 from edgeforge.sources.parquet import scan_parquet
 
-_BUILDS: dict[tuple[str, str], EdgeBuild] = {}
-
-
 def edge_build(spark: SparkSession, source_dir: str) -> EdgeBuild:
-    """The build for ``source_dir`` in this session (one per session and folder)."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
-    if key not in _BUILDS:
-        _BUILDS[key] = EdgeBuild(spark, source_dir)
-    return _BUILDS[key]
+    """The build for ``source_dir``, whose stored tables belong to the inputs as they are now."""
+    return EdgeBuild(spark, source_dir)
 
 
 # -- stage 0: lookups -------------------------------------------------------------------
@@ -413,7 +408,7 @@ def approx_distinct_diseases(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _score_values(build: EdgeBuild) -> DataFrame:
     biogrid = build.raw("biogrid_interactions").select(
-        F.lit("biogrid").alias("resource"), as_decimal(F.col("score")).cast("double").alias("value")
+        F.lit("biogrid").alias("resource"), plain_double(F.col("score")).alias("value")
     )
     return gr_union([
         build.raw("string_links").select(F.lit("string").alias("resource"),
@@ -462,7 +457,7 @@ def similar_partner_genes(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- streaming ----------------------------------------------------------------------------
 
 def _runner(build: EdgeBuild) -> st.StreamRunner:
-    return st.StreamRunner(build.spark, build.warehouse)
+    return st.StreamRunner(build.spark, stream_warehouse(build.spark, build.source_dir))
 
 
 def daily_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ Each write of a table goes to a fresh version folder
 committer has written its ``_SUCCESS`` marker; readers only ever open the
 newest complete version, so a table becomes visible only when whole and
 a stopped write is never read. A complete version is the record that
-the table was built: a restarted build skips it. Superseded versions made
-earlier in the same process are removed; folders from other runs are
-left as they are.
+the table was built: a restarted build skips it. Of the versions that one
+process made, the one before the newest stays too, as a DataFrame handed
+out earlier may still read it; older ones are removed, and folders from
+other runs are left as they are.
 """
 
 from __future__ import annotations
@@ -136,7 +137,7 @@ class Warehouse:
         return self.spark.read.parquet(version)
 
     def write(self, df: DataFrame, zone: str, name: str, fmt: str = "parquet") -> str:
-        """Write a new version of a table and drop older versions of this run."""
+        """Write a new version of a table; of this run's versions, keep it and the one before."""
         suffix = ".tsv" if fmt == "tsv" else ""
         version = f"{self.table_dir(zone, name)}/{uuid.uuid4().hex}{suffix}"
         if fmt == "tsv":
@@ -144,9 +145,9 @@ class Warehouse:
         else:
             write_parquet(df, version, row_group_rows=self.row_group_rows)
         made = self._made.setdefault((zone, name), [])
-        for older in made:
+        for older in made[:-1]:
             self.fs.delete(older)
-        made[:] = [version]
+        made[:] = [*made[-1:], version]
         return version
 
     def sub(self, name: str) -> "Warehouse":
@@ -164,6 +165,16 @@ class Warehouse:
         return self.read(zone, name, schema).count()
 
 
+# Part of every warehouse's name: raise it when a job's results change, so that older tables are not reused.
+RESULTS_VERSION = 2
+
+
+def stream_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """Where the streaming jobs over a folder keep progress and results, whatever files arrive there."""
+    folder = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return Warehouse(spark, f"{checkpoint_root(spark)}/edgeforge-streams/{folder}")
+
+
 def default_warehouse(spark: SparkSession, input_paths: Iterable[str]) -> Warehouse:
     """A warehouse keyed by the inputs, under the session's checkpoint folder.
 
@@ -171,5 +182,5 @@ def default_warehouse(spark: SparkSession, input_paths: Iterable[str]) -> Wareho
     (possibly stopped) build are reused; changed inputs get a new folder.
     """
     fs = HadoopFs(spark)
-    root = f"{checkpoint_root(spark)}/edgeforge-warehouse/{fingerprint(fs, input_paths)}"
+    root = f"{checkpoint_root(spark)}/edgeforge-warehouse/v{RESULTS_VERSION}-{fingerprint(fs, input_paths)}"
     return Warehouse(spark, root)

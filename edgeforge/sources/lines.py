@@ -15,6 +15,7 @@ import io
 import tarfile
 import zipfile
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -147,8 +148,9 @@ def headed_records(
     ``data_start`` (default: the next line) and empty lines are skipped.
     Returns ``file_name, member, line_no, fields, header`` where ``fields``
     and ``header`` are the split cells. Pick a field by name with
-    :func:`field`. The header table has one row per file, so the join
-    back is small on that side and needs no window over whole files.
+    :func:`field`. The header table has one row per file and member, a
+    few hundred bytes each, so it is broadcast: data lines are neither
+    shuffled nor sorted.
     """
     data_start = data_start if data_start is not None else header_line + 1
     head_text = F.col("line")
@@ -167,7 +169,7 @@ def headed_records(
         "file_name", "member", "line_no", split_literal(F.col("line"), sep).alias("fields")
     )
     cond = (data["file_name"] == headers["h_file"]) & data["member"].eqNullSafe(headers["h_member"])
-    return data.join(headers, cond, "inner").drop("h_file", "h_member")
+    return data.join(F.broadcast(headers), cond, "inner").drop("h_file", "h_member")
 
 
 def field(name: str) -> Column:
@@ -217,15 +219,20 @@ def read_delimited(spark: SparkSession, paths: str | Sequence[str], schema: T.St
                    header: bool = True) -> DataFrame:
     """Read delimited files (plain or compressed) with a declared schema.
 
-    With ``header`` the first line of each file is skipped and columns are
-    taken by position from ``schema``; select by name afterwards. Doubled
-    quotes inside quoted cells are unescaped, empty cells stay empty
-    strings, and no type is inferred.
+    With ``header`` each file's first line names its columns, which are taken
+    by name in any order; without it they are taken by position. Doubled
+    quotes inside quoted cells are unescaped, empty cells are empty strings in
+    text columns and null in others, and no type is inferred.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return (
-        spark.read.schema(schema)
-        .options(sep=sep, header=str(header).lower(), quote='"', escape='"', emptyValue="", nullValue=None,
-                 mode="PERMISSIVE", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-        .csv(paths)
-    )
+    names = schema.fieldNames()
+    reader = spark.read.options(
+        sep=sep, header=str(header).lower(), quote='"', escape='"', emptyValue="", mode="PERMISSIVE",
+        ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+    as_text = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    # Each file is read by its own header.
+    parts = [(reader.csv(p) if header else reader.schema(as_text).csv(p)).select(*[F.col(f"`{n}`") for n in names]) for p in paths]
+    cells = reduce(DataFrame.unionByName, parts)
+    return cells.select(*[
+        (F.coalesce(F.col(f"`{f.name}`"), F.lit("")) if isinstance(f.dataType, T.StringType)
+         else F.col(f"`{f.name}`").cast(f.dataType)).alias(f.name) for f in schema.fields])

@@ -3,13 +3,14 @@
 The text writer and reader form an exact round trip: nulls, empty
 strings, tabs, quotes and line breaks inside values all survive, because
 every value is quoted, quotes are escaped by doubling, null is written as
-the marker ``\\N`` and the empty string as a quoted empty field. (A text
-cell holding exactly ``\\N`` would read back as null.)
+the marker ``\\N`` and the empty string as a quoted empty field. A text
+cell that starts with a backslash gets one more, so none looks like the marker.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_ROW_GROUP_ROWS = 1_000_000
@@ -58,9 +59,12 @@ _TSV_READ_OPTIONS = {
 
 def write_tsv(df: DataFrame, path: str, *, mode: str = "errorifexists") -> None:
     """Write ``df`` as tab-separated text with one header line per file."""
-    df.write.mode(mode).options(**_TSV_OPTIONS).csv(path)
+    marked = {c: F.when(F.col(f"`{c}`").startswith("\\"), F.concat(F.lit("\\"), F.col(f"`{c}`"))).otherwise(F.col(f"`{c}`"))
+              for c, kind in df.dtypes if kind == "string"}
+    df.withColumns(marked).write.mode(mode).options(**_TSV_OPTIONS).csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read text written by :func:`write_tsv` back with declared types."""
-    return spark.read.schema(schema).options(**_TSV_READ_OPTIONS).csv(path)
+    df = spark.read.schema(schema).options(**_TSV_READ_OPTIONS).csv(path)
+    return df.withColumns({c: F.regexp_replace(F.col(f"`{c}`"), r"^\\", "") for c, kind in df.dtypes if kind == "string"})

@@ -104,11 +104,18 @@ class SnapshotTableSource(DataSource):
 
 
 def read_snapshot_table(spark: SparkSession, path: str, table: str, slices: int = 8) -> DataFrame:
-    """One snapshot table with columns cast to their declared types."""
+    """One snapshot table with columns cast to their declared types.
+
+    The file format lets any column hold text. A number column that does
+    stays text, so that no cell is lost.
+    """
     spark.dataSource.register(SnapshotTableSource)
     raw = spark.read.format(SOURCE_NAME).option("path", path).option("table", table).option("slices", str(slices)).load()
-    typed = [F.col(c).try_cast(kind).alias(c) if kind != "string" else F.col(c) for c, kind in declared_columns(path, table)]
-    return raw.select(*typed)
+    numbers = {c: kind for c, kind in declared_columns(path, table) if kind != "string"}
+    if not numbers:
+        return raw
+    mixed = raw.agg(*[F.count_if(F.col(c).isNotNull() & F.col(c).try_cast(kind).isNull()).alias(c) for c, kind in numbers.items()]).first()
+    return raw.withColumns({c: F.col(c).cast(kind) for c, kind in numbers.items() if not mixed[c]})
 
 
 def read_snapshot(spark: SparkSession, path: str, slices: int = 8) -> dict[str, DataFrame]:

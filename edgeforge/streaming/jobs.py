@@ -16,17 +16,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from edgeforge.operators.records import asc_nulls_last, desc_nulls_last
-from edgeforge.functions.text import as_decimal
+from edgeforge.operators.records import asc_nulls_last
+from edgeforge.functions.text import descending_number
 from edgeforge.plans import disease_edges as de
 from edgeforge.plans import gene_edges as ge
 from edgeforge.plans.warehouse import HadoopFs, Warehouse
 
 
-def read_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A Parquet table (a folder, a glob of folders, or one file) read as a stream of files."""
+def read_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table (a folder, a glob of folders, or one file) read as a stream of files.
+
+    All files that have arrived form one batch unless a limit is given.
+    """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if any(ch in path for ch in "*?[{") or HadoopFs(spark).is_dir(path):
         return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
@@ -130,7 +135,7 @@ def biogrid_best_score(runner: StreamRunner, path: str) -> DataFrame:
     """
     recs = ge.biogrid_human_records(read_table_stream(runner.spark, path))
     order = [
-        *desc_nulls_last(as_decimal(F.col("score"))),
+        *asc_nulls_last(descending_number(F.col("score"))),
         *asc_nulls_last(F.col("pubmed_evidence")),
         *asc_nulls_last(F.col("phenotypes")),
         *asc_nulls_last(F.col("source")),

@@ -37,10 +37,20 @@ def test_unicode_trims(spark):
 
 
 def test_decimal_parse(spark):
-    assert float(_one(spark, tx.as_decimal(F.col("v")), "-2.5")) == -2.5
-    assert _one(spark, tx.as_decimal(F.col("v")), "-") is None
-    assert _one(spark, tx.as_decimal(F.col("v")), "1e5") is None
-    assert float(_one(spark, tx.as_decimal(F.col("v")), ".5")) == 0.5
+    assert _one(spark, tx.plain_double(F.col("v")), "-2.5") == -2.5
+    assert _one(spark, tx.plain_double(F.col("v")), "-") is None
+    assert _one(spark, tx.plain_double(F.col("v")), "1e5") is None
+    assert _one(spark, tx.plain_double(F.col("v")), ".5") == 0.5
+
+
+def test_numbers_sort_exactly_at_any_length(spark):
+    """Digits past the twelfth decimal and numbers of over 26 whole digits still count."""
+    ordered = ["1" + "0" * 40, "9" * 30, "12.5", "12.49999999999999999", "+2", "0.1000000000000002", "0.1000000000000001", ".05", "-0",
+               "-0.5", "-2", "-2.01", "-13", "-" + "7" * 35]
+    df = spark.createDataFrame([(v,) for v in reversed(ordered)], "v string")
+    assert [r.v for r in df.orderBy(tx.descending_number(F.col("v"))).collect()] == ordered
+    same = spark.createDataFrame([("1.50",), ("+01.5",), ("0",), ("-0.0",), ("1e5",), ("-",)], "v string")
+    assert same.select(tx.descending_number(F.col("v")).alias("k")).distinct().count() == 3
 
 
 def test_parse_coded_label(spark):

@@ -140,9 +140,9 @@ def test_snapshot_file_tables_discovered_and_read_in_slices(spark):
     assert snapshot_tables(path) == ["diseaseAttributes", "geneAttributes"]
     tables = read_snapshot(spark, path, slices=4)
     genes = tables["geneAttributes"]
-    assert genes.schema["geneId"].dataType.simpleString() == "bigint"
+    assert genes.dtypes == [("geneNID", "bigint"), ("geneId", "string"), ("pLI", "string")]
     got = {r.geneNID: (r.geneId, r.pLI) for r in genes.collect()}
-    assert len(got) == 101 and got[101] == (None, None) and got[3] == (1003, "NA") and got[5] == (1005, "0.5")
+    assert len(got) == 101 and got[101] == ("x", None) and got[3] == ("1003", "NA") and got[5] == ("1005", "0.5")
     assert sorted(tuple(r) for r in tables["diseaseAttributes"].collect()) == [(1, "C0000001", 0.5), (2, "C0000002", None)]
 
 
@@ -157,7 +157,7 @@ def test_read_delimited_with_header_and_quotes(spark):
     schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType()),
                            T.StructField("c", T.StringType())])
     got = sorted(tuple(r) for r in read_delimited(spark, os.path.join(d, "x.tsv.gz"), schema).collect())
-    assert got == [(1, 'say "hi"', None), (2, "plain", "z")]
+    assert got == [(1, 'say "hi"', ""), (2, "plain", "z")]
 
 
 def test_ingest_round_trip_of_the_line_table(spark, small_dir):
