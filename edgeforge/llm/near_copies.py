@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgeforge.llm.store import stored
 from edgeforge.operators.graph import connected_components
 
 HALF_BITS = 32
@@ -142,5 +143,6 @@ def keep_one_per_group(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     All columns are kept. Rows with a null id cannot be told apart and stay.
     """
     groups = near_copy_groups(docs, id_col=id_col, text_col=text_col, shingle=shingle, max_bits=max_bits)
-    dropped = groups.where(F.col("id") != F.col("component_id")).select(F.col("id").alias(id_col)).distinct()
+    # Written first, so that its size is known: while it is small, the texts are not shuffled.
+    dropped = stored(groups.where(F.col("id") != F.col("component_id")).select(F.col("id").alias(id_col)).distinct())
     return docs.join(dropped, id_col, "left_anti")
