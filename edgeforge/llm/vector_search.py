@@ -34,8 +34,8 @@ def neighbour_graph(vectors: np.ndarray, neighbours: int) -> np.ndarray:
     """For each row the rows with the largest inner products, itself excluded."""
     k = min(neighbours, len(vectors) - 1)
     found = []
-    for at in range(0, len(vectors), 1024):
-        scores = vectors[at:at + 1024] @ vectors.T
+    for at in range(0, len(vectors), 128):
+        scores = vectors[at:at + 128] @ vectors.T
         scores[np.arange(len(scores)), np.arange(at, at + len(scores))] = -np.inf
         found.append(np.argpartition(-scores, k - 1, axis=1)[:, :k] if k else np.empty((len(scores), 0), int))
     return np.concatenate(found)
