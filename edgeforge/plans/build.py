@@ -38,6 +38,7 @@ RAW_TABLES = (
     "screen_pairs",
     "pathway_interactions",
     "string_links",
+    "disease_terms",
 )
 SNAPSHOT_PREFIX = "disgenet_"
 

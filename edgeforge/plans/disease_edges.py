@@ -16,7 +16,7 @@ from edgeforge.functions.text import (
     replace_literal,
     split_literal,
 )
-from edgeforge.operators.identifiers import enrich, exists_in, resolve_names
+from edgeforge.operators.identifiers import enrich, exists_in, resolve_names, union_all
 from edgeforge.sources.lines import field, field_at, files_with_prefix, headed_records, ragged_rows
 
 CTD_PREFIX = "ctd/genes_diseases_"
@@ -76,6 +76,39 @@ def ctd_target_disease(lines: DataFrame, corrected: bool = False) -> DataFrame:
     )
 
 
+def chemical_gene_disease_links(lines: DataFrame) -> DataFrame:
+    """Gene-disease associations inferred through chemicals, with the chemicals behind each.
+
+    ``best_score`` is the highest inference score; ``has_direct_evidence`` says
+    whether the curated edges hold the pair too.
+    """
+    chemical = F.when(field("InferenceChemicalName") != "", field("InferenceChemicalName"))
+    pairs = ctd_records(lines).select(
+        as_long(field("GeneID")).alias("gene_id"), field("DiseaseID").alias("disease_id"), chemical.alias("chemical"),
+        as_double(field("InferenceScore")).alias("score"), (field("DirectEvidence") != "").alias("direct"),
+    ).groupBy("gene_id", "disease_id").agg(
+        F.array_sort(F.collect_set("chemical")).alias("chemicals"),
+        F.max(F.when(F.col("chemical").isNotNull() & ~F.isnan("score"), F.col("score"))).alias("best_score"),
+        F.coalesce(F.max("direct"), F.lit(False)).alias("has_direct_evidence"))
+    return pairs.where(F.size("chemicals") > 0).select(
+        "gene_id", "disease_id", "chemicals", F.size("chemicals").cast("long").alias("n_chemicals"), "best_score",
+        "has_direct_evidence")
+
+
+def disease_names(lines: DataFrame, snapshot_diseases: DataFrame, associations: DataFrame,
+                  drug_targets: DataFrame) -> DataFrame:
+    """``(resource, disease_id, disease_name)``: what each source calls its diseases."""
+    archives = headed_records(files_with_prefix(lines, PSYGENET_PREFIX).where(F.col("member") == PSYGENET_MEMBER))
+    called = {
+        "ctd": ctd_records(lines).select(field("DiseaseID").alias("disease_id"), field("DiseaseName").alias("disease_name")),
+        "disgenet": snapshot_diseases,
+        "jensenlab": associations,
+        "psygenet": archives.select(field("Disease_Id").alias("disease_id"), field("Disease_Name").alias("disease_name")),
+        "ttd": drug_targets,
+    }
+    return union_all([t.select(F.lit(r).alias("resource"), "disease_id", "disease_name") for r, t in called.items()]).distinct()
+
+
 # --- database snapshot ------------------------------------------------------------------
 
 def disgenet_target_disease(network: DataFrame, genes: DataFrame, diseases: DataFrame) -> DataFrame:

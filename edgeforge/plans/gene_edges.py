@@ -66,6 +66,21 @@ def biogrid_target_target_corrected(records: DataFrame) -> DataFrame:
     return first_by_order(recs, PAIR, order, EDGE_PAYLOAD).select(*BIOGRID_COLUMNS)
 
 
+def interaction_release_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """What to add, remove or update in a graph loaded from ``earlier`` so that it matches ``later``.
+
+    Both are releases of the interaction records. Each gives one record per
+    ordered gene pair, as :func:`biogrid_target_target_corrected` picks it;
+    pairs with equal records give no row.
+    """
+    record = F.struct(*EDGE_PAYLOAD)
+    before = biogrid_target_target_corrected(earlier).select(*PAIR, record.alias("before"))
+    after = biogrid_target_target_corrected(later).select(*PAIR, record.alias("after"))
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
+    return before.join(after, PAIR, "full").where(~F.col("before").eqNullSafe(F.col("after"))).select(
+        *PAIR, change.alias("change"), F.col("before.score").alias("score_before"), F.col("after.score").alias("score_after"))
+
+
 def biogrid_pair_ranks(records: DataFrame) -> DataFrame:
     """Every scored record with its ascending max-tie rank inside its pair."""
     scored = biogrid_human_records(records).where(F.col("score").isNotNull())

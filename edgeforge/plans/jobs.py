@@ -7,6 +7,8 @@ from the warehouse; the others compute from stored tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from edgeforge.plans.build import EdgeBuild
 from edgeforge.plans.warehouse import stream_warehouse
 from edgeforge.streaming import jobs as st
 from edgeforge.sources.parquet import scan_parquet
+from edgeforge.sources.sinks import write_import_files
 
 def edge_build(spark: SparkSession, source_dir: str) -> EdgeBuild:
     """The build for ``source_dir``, whose stored tables belong to the inputs as they are now."""
@@ -135,6 +138,24 @@ def biogrid_pair_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
     return ge.biogrid_pair_ranks(edge_build(spark, source_dir).raw("biogrid_interactions"))
 
 
+def chemical_gene_disease_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    return de.chemical_gene_disease_links(edge_build(spark, source_dir).lines())
+
+
+def interaction_release_changes(spark: SparkSession, source_dir: str, earlier_until: str = "2026-10-01",
+                                later_from: str = "2026-04-01") -> DataFrame:
+    """Changes between two releases of the interaction records.
+
+    The earlier release holds what arrived before ``earlier_until``, the later
+    one what arrived from ``later_from`` on (midnight, UTC).
+    """
+    records = edge_build(spark, source_dir).raw("biogrid_interactions")
+    until, since = (F.lit(f"{day} 00:00:00+00:00").cast(records.schema["ingested_at"].dataType)
+                    for day in (earlier_until, later_from))
+    return ge.interaction_release_changes(records.where(F.col("ingested_at") < until),
+                                          records.where(F.col("ingested_at") >= since))
+
+
 # -- stages -----------------------------------------------------------------------------
 
 def stage_0_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -530,8 +551,20 @@ def disease_gene_prioritisation(spark: SparkSession, source_dir: str) -> DataFra
 def disease_id_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Disease ids of all gene-disease resources in one vocabulary, grouped into concepts."""
     build = edge_build(spark, source_dir)
-    out = ex.disease_id_crosswalk(_gene_disease_edges(build), de.ctd_raw_rows(build.lines()))
-    return build.stored("side", "disease_id_crosswalk", lambda: out)
+
+    def crosswalk() -> DataFrame:
+        names = de.disease_names(build.lines(), build.raw("disgenet_diseases"), build.raw("jensen_associations"),
+                                 build.edge("ttd_target_disease_corrected"))
+        return ex.disease_id_crosswalk(_gene_disease_edges(build), build.raw("disease_terms"), names)
+
+    return build.stored("side", "disease_id_crosswalk", crosswalk)
+
+
+def harmonised_gene_disease_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One stored edge per gene and disease concept, with the resources that support it."""
+    build = edge_build(spark, source_dir)
+    return build.stored("edge", "harmonised_gene_disease_edges", lambda: ex.harmonised_gene_disease_edges(
+        _gene_disease_edges(build), ttd_gene_disease_edges(spark, source_dir), disease_id_crosswalk(spark, source_dir)))
 
 
 def disease_resource_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -543,25 +576,22 @@ def disease_resource_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
 def graph_load_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write node and relationship files for a graph database bulk import.
 
-    Files are tab-separated with a typed header, one folder per node label
-    or relationship type. Returns one row per file set: its name, kind,
-    row count and location.
+    One folder per node label or relationship type holds tab-separated rows
+    in ``data`` and the typed column names in ``header``. Returns one row per
+    file set: its name, kind, row count and location.
     """
     build = edge_build(spark, source_dir)
-    gde = _gene_disease_edges(build)
     tables = ex.graph_load_tables(
         gv.gene_nodes(build.lookup("entrez_genes")),
         build.lookup("uniprot_proteins"),
-        gv.disease_nodes(gde),
         _gene_gene_edges(build),
-        gde,
+        _gene_disease_edges(build),
         rp.uniprot_gene_links(build.raw("uniprot_entries"), build.raw("gene_info")),
     )
 
     def write(name: str, df: DataFrame) -> tuple[str, str, int, str]:
-        path = build.warehouse.write(df, "side", f"graph_load_{name}", fmt="tsv")
-        count = spark.read.options(sep="\t", header="true", multiLine="true").csv(path).count()
-        return name, "nodes" if name.startswith("nodes") else "relationships", count, path
+        path = f"{build.warehouse.table_dir('side', f'graph_load_{name}')}/{uuid.uuid4().hex}"
+        return name, "nodes" if name.startswith("nodes") else "relationships", write_import_files(df, path), path
 
     rows = build.run_together([lambda n=n, df=df: write(n, df) for n, df in tables.items()], build.jobs_at_once[1])
     return spark.createDataFrame(rows, "file_set string, kind string, row_count bigint, location string")

@@ -166,7 +166,7 @@ class Warehouse:
 
 
 # Part of every warehouse's name: raise it when a job's results change, so that older tables are not reused.
-RESULTS_VERSION = 2
+RESULTS_VERSION = 3
 
 
 def stream_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:

@@ -68,3 +68,24 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read text written by :func:`write_tsv` back with declared types."""
     df = spark.read.schema(schema).options(**_TSV_READ_OPTIONS).csv(path)
     return df.withColumns({c: F.regexp_replace(F.col(f"`{c}`"), r"^\\", "") for c, kind in df.dtypes if kind == "string"})
+
+
+# Bulk imports read an empty field as a missing value and columns from a separate header file.
+_IMPORT_OPTIONS = {"sep": "\t", "header": "false", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "",
+                   "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
+
+
+def write_import_files(df: DataFrame, path: str) -> int:
+    """Write rows to ``path/data`` and their column names to one file in ``path/header``; return the row count.
+
+    Missing values and empty texts are both empty fields.
+    """
+    df.write.options(**_IMPORT_OPTIONS).csv(f"{path}/data")
+    spark = df.sparkSession
+    spark.createDataFrame([("\t".join(df.columns),)], "value string").coalesce(1).write.text(f"{path}/header")
+    return read_import_files(spark, path, df.schema).count()
+
+
+def read_import_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read the data files of :func:`write_import_files` back with declared types."""
+    return spark.read.schema(schema).options(**_IMPORT_OPTIONS, multiLine="true", mode="FAILFAST").csv(f"{path}/data")

@@ -53,30 +53,57 @@ def test_prioritisation_is_judged_on_unseen_diseases(spark, medium_dir):
     assert per.where((F.col("lo") != 1) | (F.col("hi") != F.col("n"))).count() == 0
 
 
-def test_crosswalk_joins_sources_through_shipped_references(spark):
+def test_crosswalk_joins_sources_by_references_and_clear_names(spark):
     edges = spark.createDataFrame(
         [("ctd", "MESH:D1"), ("ctd", "OMIM:100"), ("disgenet", "C0000001"), ("psygenet", "UMLS_C0000001"),
-         ("jensenlab", "DOID_5"), ("ttd", "ICD11_FA25"), ("ttd", "ICD11_Odd name")],
+         ("jensenlab", "DOID_5"), ("ttd", "ICD11_FA25"), ("ttd", "ICD11_FB"), ("disgenet", "C0000009"), ("disgenet", "C0000008")],
         "resource string, disease_id string")
-    ctd = spark.createDataFrame([("MESH:D1", "100|200"), ("MESH:D2", "")], "DiseaseID string, OmimIDs string")
-    got = {(r.resource, r.disease_id): (r.canonical_id, r.concept_id) for r in ex.disease_id_crosswalk(edges, ctd).collect()}
-    assert got[("disgenet", "C0000001")] == ("UMLS:C0000001", "UMLS:C0000001")
-    assert got[("psygenet", "UMLS_C0000001")][1] == got[("disgenet", "C0000001")][1]
-    assert got[("ctd", "OMIM:100")][1] == got[("ctd", "MESH:D1")][1] == "MESH:D1"
-    assert got[("ttd", "ICD11_FA25")] == ("ICD11:FA25", "ICD11:FA25")
-
-
-def test_graph_load_files_reference_existing_nodes(spark, small_dir):
-    manifest = {r.file_set: r for r in jobs.graph_load_files(spark, small_dir).collect()}
-    assert {"nodes_gene", "nodes_disease", "rels_interacts_with", "rels_associated_with"} <= set(manifest)
-
-    def ids(name, col):
-        df = spark.read.options(sep="\t", header="true", multiLine="true").csv(manifest[name].location)
-        return {r[0] for r in df.select(col).collect()}
-
-    genes = ids("nodes_gene", "`gene_id:ID(Gene)`")
-    assert ids("rels_interacts_with", "`:START_ID(Gene)`") <= genes
-    assert ids("rels_associated_with", "`:END_ID(Disease)`") <= ids("nodes_disease", "`disease_id:ID(Disease)`")
+    terms = spark.createDataFrame(
+        [("DOID:5", "Ataxia", ["MeSH:D1", "UMLS:C0000001", "OMIM:100"]), ("DOID:6", "Fever", ["OMIM:100"]), ("DOID:7", "Gout", None)],
+        "term_id string, name string, xrefs array<string>")
+    names = spark.createDataFrame(
+        [("ttd", "ICD11_FA25", "rare  Gout type"), ("disgenet", "C0000009", "Rare gout type"),
+         ("ttd", "ICD11_FB", "cough"), ("disgenet", "C0000008", "cough"), ("disgenet", "C0000007", "cough")],
+        "resource string, disease_id string, disease_name string")
+    got = {(r.resource, r.disease_id): r.concept_id for r in ex.disease_id_crosswalk(edges, terms, names).collect()}
+    assert len(got) == 9
+    assert {got["ctd", "MESH:D1"], got["disgenet", "C0000001"], got["psygenet", "UMLS_C0000001"], got["jensenlab", "DOID_5"]} == {"DOID:5"}
+    assert got["ctd", "OMIM:100"] == "OMIM:100"  # two terms list it
+    assert got["ttd", "ICD11_FA25"] == got["disgenet", "C0000009"] == "ICD11:FA25"
+    assert got["ttd", "ICD11_FB"] != got["disgenet", "C0000008"]  # one source gives the name to two diseases
+
+
+def test_harmonised_edges_hold_every_edge_once(spark, small_dir):
+    rows = jobs.harmonised_gene_disease_edges(spark, small_dir).collect()
+    assert len({(r.gene_id, r.concept_id) for r in rows}) == len(rows)
+    assert max(r.n_resources for r in rows) > 1
+    got = {(r.gene_id, d) for r in rows for d in r.disease_ids}
+    edges = jobs.gene_disease_edges(spark, small_dir).unionByName(jobs.ttd_gene_disease_edges(spark, small_dir), allowMissingColumns=True)
+    want = {(r.gene_id, r.disease_id) for r in edges.where("gene_id is not null and disease_id is not null").collect()}
+    assert got == want and len(got) == sum(len(r.disease_ids) for r in rows)
+
+
+def test_graph_load_files_can_be_imported(spark, small_dir):
+    """Read the files as an importer does: columns from the header file, empty fields as missing."""
+    nodes, ends = {}, []
+    for r in jobs.graph_load_files(spark, small_dir).collect():
+        header = [h.value for h in spark.read.text(f"{r.location}/header").collect()]
+        assert len(header) == 1
+        columns = header[0].split("\t")
+        rows = spark.read.csv(f"{r.location}/data", sep="\t", quote='"', escape='"', multiLine=True, ignoreLeadingWhiteSpace=False,
+                              ignoreTrailingWhiteSpace=False).toDF(*columns).collect()
+        assert len(rows) == r.row_count > 0
+        for place, column in enumerate(columns):
+            if column.endswith(":long"):
+                assert all(x[place] is None or int(x[place]) >= 0 for x in rows)
+            if ":ID(" in column:
+                ids = [x[place] for x in rows]
+                assert len(set(ids)) == len(ids) and all(i and i == i.strip() for i in ids)
+                nodes[column.split(":ID")[1]] = set(ids)
+            if "_ID(" in column:
+                ends.append((column.split("_ID")[1], {x[place] for x in rows}))
+    assert len(ends) == 8
+    assert all(used <= nodes[label] for label, used in ends)
 
 
 def test_quarantine_finds_short_and_long_lines(spark):
