@@ -23,7 +23,7 @@ from edgeforge.plans import gene_edges as ge
 from edgeforge.plans import lookups as lk
 from edgeforge.plans.warehouse import HadoopFs, Warehouse, default_warehouse
 from edgeforge.sources.sinks import read_tsv
-from edgeforge.sources.snapshot import read_snapshot, snapshot_tables
+from edgeforge.sources.snapshot import read_snapshot, snapshot_tables, table_name
 
 RAW_TABLES = (
     "gene_info",
@@ -77,10 +77,12 @@ class EdgeBuild:
 
     def __init__(self, spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
                  reuse: bool = True, snapshot_file: str | None = None,
-                 jobs_at_once: tuple[int, int] = (4, 8)):
+                 jobs_at_once: tuple[int, int] = (4, 8), raw_paths: dict[str, str] | None = None):
+        """``raw_paths`` names tables that lie elsewhere than in ``source_dir``."""
         self.spark = spark
         self.jobs_at_once = jobs_at_once
         self.source_dir = source_dir.rstrip("/")
+        self.raw_paths = raw_paths or {}
         self.snapshot_file = snapshot_file
         self.warehouse = warehouse or default_warehouse(spark, [
             *map(self.raw_path, RAW_TABLES), *([snapshot_file] if snapshot_file else [])])
@@ -89,7 +91,7 @@ class EdgeBuild:
 
     # -- raw inputs ---------------------------------------------------------------------
     def raw_path(self, name: str) -> str:
-        return f"{self.source_dir}/{name}.parquet"
+        return self.raw_paths.get(name, f"{self.source_dir}/{name}.parquet")
 
     def raw(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.raw_path(name))
@@ -107,7 +109,7 @@ class EdgeBuild:
     def snapshot_tables(self) -> list[str]:
         """Discover the snapshot's tables by listing the source folder."""
         if self.snapshot_file:
-            return snapshot_tables(self.snapshot_file)
+            return sorted(table_name(t) for t in snapshot_tables(self.snapshot_file))
         found = HadoopFs(self.spark).glob(f"{self.source_dir}/{SNAPSHOT_PREFIX}*.parquet")
         names = {p.rstrip("/").rsplit("/", 1)[-1][: -len(".parquet")] for p, _, _ in found}
         return sorted(names)

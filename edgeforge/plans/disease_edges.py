@@ -118,10 +118,10 @@ def disgenet_target_disease(network: DataFrame, genes: DataFrame, diseases: Data
     return edges.select(
         "gene_id",
         "disease_id",
-        F.col("score").cast("double"),
+        as_double(F.col("score")).alias("score"),
         "source",
         "association_type",
-        F.col("pmid").cast("long").alias("pubmed_evidence"),
+        as_long(F.col("pmid")).alias("pubmed_evidence"),
         F.col("sentence").alias("sentence_evidence"),
     )
 

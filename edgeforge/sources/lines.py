@@ -216,18 +216,19 @@ def field_counts(lines: DataFrame, *, header_line: int = 1, data_start: int | No
 
 
 def read_delimited(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, *, sep: str = "\t",
-                   header: bool = True) -> DataFrame:
+                   header: bool = True, line_breaks: bool = False) -> DataFrame:
     """Read delimited files (plain or compressed) with a declared schema.
 
     With ``header`` each file's first line names its columns, which are taken
     by name in any order; without it they are taken by position. Doubled
     quotes inside quoted cells are unescaped, empty cells are empty strings in
-    text columns and null in others, and no type is inferred.
+    text columns and null in others, and no type is inferred. With
+    ``line_breaks`` quoted cells may hold them; a file is then read by one task.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     names = schema.fieldNames()
     reader = spark.read.options(
-        sep=sep, header=str(header).lower(), quote='"', escape='"', emptyValue="", mode="PERMISSIVE",
+        sep=sep, header=str(header).lower(), quote='"', escape='"', emptyValue="", mode="PERMISSIVE", multiLine=str(line_breaks).lower(),
         ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     as_text = T.StructType([T.StructField(n, T.StringType()) for n in names])
     # Each file is read by its own header.
@@ -235,4 +236,4 @@ def read_delimited(spark: SparkSession, paths: str | Sequence[str], schema: T.St
     cells = reduce(DataFrame.unionByName, parts)
     return cells.select(*[
         (F.coalesce(F.col(f"`{f.name}`"), F.lit("")) if isinstance(f.dataType, T.StringType)
-         else F.col(f"`{f.name}`").cast(f.dataType)).alias(f.name) for f in schema.fields])
+         else F.nullif(F.col(f"`{f.name}`"), F.lit("")).cast(f.dataType)).alias(f.name) for f in schema.fields])

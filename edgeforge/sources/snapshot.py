@@ -11,6 +11,7 @@ text and are cast afterwards to the declared type with ``try_cast``.
 
 from __future__ import annotations
 
+import re
 import sqlite3
 from collections.abc import Iterator
 
@@ -31,6 +32,22 @@ def _quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+# Tables and columns of the published snapshot whose names here follow no rule.
+TABLE_NAMES = {"geneDiseaseNetwork": "disgenet_network", "geneAttributes": "disgenet_genes", "diseaseAttributes": "disgenet_diseases"}
+COLUMN_NAMES = {"pLI": "pli"}
+
+
+def snake_case(name: str) -> str:
+    """``associationType`` as ``association_type``, ``geneNID`` as ``gene_nid``."""
+    return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()
+
+
+def table_name(original: str) -> str:
+    """The name that the jobs use for a table of the snapshot file."""
+    name = TABLE_NAMES.get(original, snake_case(original))
+    return name if name.startswith("disgenet_") else f"disgenet_{name}"
+
+
 def snapshot_tables(path: str) -> list[str]:
     """Names of the user tables in a snapshot file."""
     with _connect(path) as con:
@@ -119,5 +136,9 @@ def read_snapshot_table(spark: SparkSession, path: str, table: str, slices: int
 
 
 def read_snapshot(spark: SparkSession, path: str, slices: int = 8) -> dict[str, DataFrame]:
-    """Every table of a snapshot file, discovered from its catalogue."""
-    return {t: read_snapshot_table(spark, path, t, slices) for t in snapshot_tables(path)}
+    """Every table of a snapshot file, discovered from its catalogue, under the names that the jobs use."""
+    tables = {}
+    for original in snapshot_tables(path):
+        df = read_snapshot_table(spark, path, original, slices)
+        tables[table_name(original)] = df.toDF(*[COLUMN_NAMES.get(c, snake_case(c)) for c in df.columns])
+    return tables
