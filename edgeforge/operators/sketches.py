@@ -41,36 +41,41 @@ def similar_neighbourhoods(links: DataFrame, *, min_neighbours: int = 3, thresho
     A pair with Jaccard J becomes a candidate with probability
     ``1 - (1 - J**rows)**bands`` (about 0.9999 at J = 0.8 with the
     defaults); candidates are verified exactly, so every reported index is
-    exact. Returns ``(a, b, jaccard)`` with ``a < b``. Needs Spark's
+    exact. Vertices with equal sets (compared by degree and two 64-bit hash
+    sums) are compared once, through the smallest of them, however many
+    share a set. Returns ``(a, b, jaccard)`` with ``a < b``. Needs Spark's
     checkpoint folder to be set.
     """
     arcs = both_directions(links)
-    deg = arcs.groupBy("src").agg(F.count(F.lit(1)).alias("deg")).where(F.col("deg") >= min_neighbours)
-    # Neighbour lists of the kept vertices, each row carrying its vertex's
-    # degree; stored once in the checkpoint folder, since the signatures
-    # and the exact verification both read it.
-    kept = arcs.join(deg, "src").checkpoint(eager=True)
+    sets = arcs.groupBy("src").agg(
+        F.count(F.lit(1)).alias("deg"), F.bit_xor(F.xxhash64("dst")).alias("x"), F.bit_xor(F.xxhash64("dst", F.lit(1))).alias("y"),
+    ).where(F.col("deg") >= min_neighbours)
+    first = sets.groupBy("deg", "x", "y").agg(F.min("src").alias("first"))
+    members = sets.join(first, ["deg", "x", "y"]).select("src", "first", "deg").checkpoint()
+    # Neighbour rows of one vertex per set; the signatures and the exact verification both read them.
+    kept = arcs.join(members.where(F.col("src") == F.col("first")).select("src", "deg"), "src").checkpoint()
     n_hash = bands * rows
-    sig = kept.groupBy("src").agg(
+    sig = kept.groupBy("src", "deg").agg(
         *[F.min(F.xxhash64(F.col("dst"), F.lit(i))).alias(f"h{i}") for i in range(n_hash)]
     )
-    band_keys = F.array(
-        *[
-            F.struct(F.lit(b).alias("band"), F.xxhash64(F.lit(b), *[F.col(f"h{b * rows + j}") for j in range(rows)]).alias("key"))
-            for b in range(bands)
-        ]
-    )
-    buckets = sig.select("src", F.explode(band_keys).alias("bk")).select("src", "bk.band", "bk.key")
-    left = buckets.select(F.col("src").alias("a"), "band", "key")
-    right = buckets.select(F.col("src").alias("b"), "band", "key")
-    cand = left.join(right, ["band", "key"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
-    na = kept.select(F.col("src").alias("a"), F.col("dst").alias("x"), F.col("deg").alias("deg_a"))
-    nb = kept.select(F.col("src").alias("b"), F.col("dst").alias("x"), F.col("deg").alias("deg_b"))
-    scored = (
-        cand.join(na, "a")
-        .join(nb, ["b", "x"])
-        .groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("common"), F.min("deg_a").alias("deg_a"), F.min("deg_b").alias("deg_b"))
-        .select("a", "b", (F.col("common") / (F.col("deg_a") + F.col("deg_b") - F.col("common"))).alias("jaccard"))
-    )
-    return scored.where(F.col("jaccard") >= threshold)
+    band_keys = F.array(*[
+        F.struct(F.lit(b).alias("band"), F.xxhash64(F.lit(b), *[F.col(f"h{b * rows + j}") for j in range(rows)]).alias("key"))
+        for b in range(bands)
+    ])
+    buckets = sig.select("src", "deg", F.explode(band_keys).alias("bk")).select("src", "deg", "bk.band", "bk.key")
+    left = buckets.select(F.col("src").alias("a"), F.col("deg").alias("deg_a"), "band", "key")
+    right = buckets.select(F.col("src").alias("b"), F.col("deg").alias("deg_b"), "band", "key")
+    # The index is at most the ratio of the set sizes.
+    sizes = F.least("deg_a", "deg_b") >= F.greatest("deg_a", "deg_b") * threshold
+    cand = left.join(right, ["band", "key"]).where((F.col("a") < F.col("b")) & sizes).select("a", "b", "deg_a", "deg_b").distinct()
+    na = kept.select(F.col("src").alias("a"), F.col("dst").alias("x"))
+    nb = kept.select(F.col("src").alias("b"), F.col("dst").alias("x"))
+    common = cand.join(na, "a").join(nb, ["b", "x"]).groupBy("a", "b", "deg_a", "deg_b").agg(F.count(F.lit(1)).alias("common"))
+    jaccard = F.col("common") / (F.col("deg_a") + F.col("deg_b") - F.col("common"))
+    scored = common.select(F.col("a").alias("first"), F.col("b").alias("other"), jaccard.alias("jaccard")).where(F.col("jaccard") >= threshold)
+    equal = members.select("first", F.col("first").alias("other"), F.lit(1.0).alias("jaccard")).distinct()
+    of_a = members.select("first", F.col("src").alias("m"))
+    of_b = members.select(F.col("first").alias("other"), F.col("src").alias("n"))
+    pairs = scored.unionByName(equal).join(of_a, "first").join(of_b, "other")
+    return pairs.where((F.col("first") != F.col("other")) | (F.col("m") < F.col("n"))).select(
+        F.least("m", "n").alias("a"), F.greatest("m", "n").alias("b"), "jaccard")

@@ -519,31 +519,46 @@ def string_support_model(spark: SparkSession, source_dir: str) -> DataFrame:
     The fitted weights are stored in the side zone next to the scores.
     """
     build = edge_build(spark, source_dir)
-    examples = md.string_support_examples(build.raw("string_links"), build.crosswalk(),
-                                          build.edge("biogrid_target_target_corrected"))
-    scored, weights = md.fit_support_model(examples)
-    build.warehouse.write(weights, "side", "string_support_model_weights")
-    return build.stored("side", "string_support_model_scores", lambda: scored)
+
+    def fit() -> DataFrame:
+        examples = md.string_support_examples(build.raw("string_links"), build.crosswalk(),
+                                              build.edge("biogrid_target_target_corrected"))
+        scored, weights = md.fit_support_model(examples)
+        build.warehouse.write(weights, "side", "string_support_model_weights")
+        return scored
+
+    return build.stored("side", "string_support_model_scores", fit)
 
 
 def gene_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """32-dimensional gene vectors from random walks over gene-gene and gene-disease links."""
+    """A unit vector per linked gene, from its gene and disease neighbourhoods."""
     build = edge_build(spark, source_dir)
-    links = md.walk_graph(_gene_gene_edges(build), _gene_disease_edges(build))
-    vectors = md.embed_walks(md.random_walks(links))
-    genes = vectors.where(F.col("token").startswith("g:"))
-    out = genes.select(F.substring("token", 3, 1 << 20).cast("long").alias("gene_id"), "vector")
-    return build.stored("side", "gene_embeddings", lambda: out)
+
+    def embed() -> DataFrame:
+        vectors = md.neighbourhood_vectors(md.walk_graph(_gene_gene_edges(build), _gene_disease_edges(build)))
+        genes = vectors.where(F.col("token").startswith("g:"))
+        return genes.select(F.expr("substring(token, 3)").cast("long").alias("gene_id"), "vector")
+
+    return build.stored("side", "gene_embeddings", embed)
 
 
 def disease_gene_prioritisation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Candidate genes ranked per disease; the held-out AUC is stored as a side table."""
+    """Candidate genes ranked per disease; the method's measured AUC is stored as a side table."""
     build = edge_build(spark, source_dir)
-    _, links = _gene_graph(build)
-    known = _gene_disease_edges(build).where(F.col("gene_id").isNotNull() & F.col("disease_id").isNotNull())
-    ranked, metrics = md.fit_prioritisation(md.prioritisation_examples(links, known))
-    build.warehouse.write(metrics, "side", "disease_gene_prioritisation_metrics")
-    return build.stored("side", "disease_gene_prioritisation", lambda: ranked)
+
+    def rank() -> DataFrame:
+        known = _gene_disease_edges(build).where(F.col("gene_id").isNotNull() & F.col("disease_id").isNotNull())
+        ranked, metrics = md.prioritise_genes(_gene_graph(build)[1], known)
+        build.warehouse.write(metrics, "side", "disease_gene_prioritisation_metrics")
+        return ranked
+
+    return build.stored("side", "disease_gene_prioritisation", rank)
+
+
+def disease_pathway_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pathways that share genes with each disease, and how likely chance alone would share as many."""
+    build = edge_build(spark, source_dir)
+    return rp.disease_pathway_enrichment(_gene_disease_edges(build), build.lookup("entrez_genes"), build.raw("pathway_interactions"))
 
 
 # -- exports -----------------------------------------------------------------------------

@@ -10,8 +10,12 @@
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from edgeforge.functions.text import after_first, before_first, split_literal, trim_spaces
 from edgeforge.operators.identifiers import union_all
@@ -235,3 +239,36 @@ def resource_overlap(edges: DataFrame) -> DataFrame:
         F.col("size_a").alias("pairs_a"), F.col("size_b").alias("pairs_b"), "shared",
         (F.col("shared") / union).alias("jaccard"),
     )
+
+
+@F.pandas_udf(T.DoubleType())
+def _chance_of_overlap(shared: pd.Series, drawn: pd.Series, marked: pd.Series, total: pd.Series) -> pd.Series:
+    """Chance that ``drawn`` of ``total`` genes hold at least ``shared`` of the ``marked`` ones."""
+
+    def choose(n: int, k: int) -> float:
+        return math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+
+    def tail(k: int, n: int, m: int, size: int) -> float:
+        if k <= max(0, n + m - size):
+            return 1.0
+        return min(1.0, math.fsum(math.exp(choose(m, j) + choose(size - m, n - j) - choose(size, n)) for j in range(k, min(n, m) + 1)))
+
+    return pd.Series([tail(*map(int, row)) for row in zip(shared, drawn, marked, total)], dtype="float64")
+
+
+def disease_pathway_enrichment(edges: DataFrame, genes: DataFrame, pathways: DataFrame) -> DataFrame:
+    """Shared genes of every disease and pathway, with the hypergeometric upper tail as ``p_value``.
+
+    A gene is in a pathway if a row of that pathway names its symbol. Only
+    genes in at least one pathway count.
+    """
+    named = pathways.select(F.explode(F.array("participant_a", "participant_b")).alias("gene_symbol"), "pathway_names").distinct() \
+        .select("gene_symbol", F.explode(split_literal(F.col("pathway_names"), ";")).alias("pathway")).where(F.col("pathway") != "")
+    members = named.join(genes.select("gene_symbol", "gene_id").distinct(), "gene_symbol").select("gene_id", "pathway").distinct()
+    mapped = members.select("gene_id").distinct()
+    linked = edges.where(F.col("disease_id").isNotNull()).select("disease_id", "gene_id").distinct().join(mapped, "gene_id")
+    shared = linked.join(members, "gene_id").groupBy("disease_id", "pathway").agg(F.count(F.lit(1)).alias("shared_genes"))
+    counts = shared.join(linked.groupBy("disease_id").agg(F.count(F.lit(1)).alias("disease_genes")), "disease_id") \
+        .join(members.groupBy("pathway").agg(F.count(F.lit(1)).alias("pathway_genes")), "pathway")
+    chance = _chance_of_overlap("shared_genes", "disease_genes", "pathway_genes", F.lit(mapped.count()))
+    return counts.select("disease_id", "pathway", "shared_genes", "disease_genes", "pathway_genes", chance.alias("p_value"))

@@ -1,6 +1,7 @@
 """Learned and exported outputs: exact optimum, held-out checks, file round trips."""
 
 import math
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -43,14 +44,41 @@ def test_support_model_matches_exact_optimum(spark, small_dir):
     assert max(abs(got[k] - want[k]) for k in want) < 1e-5
 
 
-def test_prioritisation_is_judged_on_unseen_diseases(spark, medium_dir):
-    out = jobs.disease_gene_prioritisation(spark, medium_dir)
-    metrics = jobs.edge_build(spark, medium_dir).warehouse.read("side", "disease_gene_prioritisation_metrics")
-    auc = metrics.first()["value"]
-    assert math.isnan(auc) or 0.0 <= auc <= 1.0
-    per = out.groupBy("disease_id").agg(F.min("rank").alias("lo"), F.count(F.lit(1)).alias("n"),
-                                         F.max("rank").alias("hi"))
-    assert per.where((F.col("lo") != 1) | (F.col("hi") != F.col("n"))).count() == 0
+def planted_graph(spark):
+    """Six groups of 14 genes, densely linked inside, and one hub linked to all (made up for the test)."""
+    rng = random.Random(5)
+    links = [(g * 100 + i, g * 100 + j) for g in range(1, 7) for i in range(14) for j in range(i) if rng.random() < 0.6]
+    links += [(1, g * 100 + i) for g in range(1, 7) for i in range(14)]
+    known = [(f"D{d}", (1 + d % 6) * 100 + i) for d in range(40) for i in rng.sample(range(14), 8)] + [("D0", 1)]
+    return (spark.createDataFrame([(min(x), max(x)) for x in links], "src long, dst long"),
+            spark.createDataFrame(known, "disease_id string, gene_id long"))
+
+
+def test_prioritisation_finds_withheld_genes(spark):
+    links, known = planted_graph(spark)
+    ranked, metrics = md.prioritise_genes(links, known)
+    assert metrics.first()["value"] > 0.7
+    rows = ranked.collect()
+    held = {(r.disease_id, r.gene_id) for r in known.collect()}
+    assert rows and not held & {(r.disease_id, r.gene_id) for r in rows}
+    # The hub is a known gene of D0 and still makes no gene of another group a candidate.
+    assert {r.gene_id // 100 for r in rows if r.disease_id == "D0"} <= {0, 1}
+    for disease in {r.disease_id for r in rows}:
+        own = sorted((r.rank, -r.score) for r in rows if r.disease_id == disease)
+        assert [x[0] for x in own] == list(range(1, len(own) + 1)) and own == sorted(own, key=lambda x: (x[1], x[0]))
+
+
+def test_linked_genes_lie_closer(spark):
+    links, _ = planted_graph(spark)
+    named = links.select(F.format_string("g:%d", "src").alias("src"), F.format_string("g:%d", "dst").alias("dst"))
+    vectors = {int(r.token[2:]): np.array(r.vector) for r in md.neighbourhood_vectors(named).collect()}
+    again = {int(r.token[2:]): np.array(r.vector) for r in md.neighbourhood_vectors(named.repartition(7)).collect()}
+    assert all((vectors[k] == again[k]).all() for k in vectors)
+    genes = [g for g in vectors if g > 1]
+    linked = {(r.src, r.dst) for r in links.collect()}
+    near = [vectors[a] @ vectors[b] for a in genes for b in genes if (a, b) in linked]
+    far = [vectors[a] @ vectors[b] for a in genes for b in genes if a < b and a // 100 != b // 100]
+    assert np.mean(near) > np.mean(far) + 0.3
 
 
 def test_crosswalk_joins_sources_by_references_and_clear_names(spark):
@@ -122,5 +150,5 @@ def test_quarantine_finds_short_and_long_lines(spark):
 def test_embeddings_cover_linked_genes(spark, small_dir):
     vec = jobs.gene_embeddings(spark, small_dir)
     rows = vec.collect()
-    assert rows and all(len(r.vector) == 32 for r in rows)
+    assert rows and all(len(r.vector) == 64 for r in rows)
     assert len({r.gene_id for r in rows}) == len(rows)
