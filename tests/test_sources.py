@@ -139,11 +139,11 @@ def test_snapshot_file_tables_discovered_and_read_in_slices(spark):
     con.close()
     assert snapshot_tables(path) == ["diseaseAttributes", "geneAttributes"]
     tables = read_snapshot(spark, path, slices=4)
-    genes = tables["geneAttributes"]
-    assert genes.dtypes == [("geneNID", "bigint"), ("geneId", "string"), ("pLI", "string")]
-    got = {r.geneNID: (r.geneId, r.pLI) for r in genes.collect()}
+    genes = tables["disgenet_genes"]
+    assert genes.dtypes == [("gene_nid", "bigint"), ("gene_id", "string"), ("pli", "string")]
+    got = {r.gene_nid: (r.gene_id, r.pli) for r in genes.collect()}
     assert len(got) == 101 and got[101] == ("x", None) and got[3] == ("1003", "NA") and got[5] == ("1005", "0.5")
-    assert sorted(tuple(r) for r in tables["diseaseAttributes"].collect()) == [(1, "C0000001", 0.5), (2, "C0000002", None)]
+    assert sorted(tuple(r) for r in tables["disgenet_diseases"].collect()) == [(1, "C0000001", 0.5), (2, "C0000002", None)]
 
 
 def test_read_delimited_with_header_and_quotes(spark):
