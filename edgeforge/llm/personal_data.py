@@ -3,7 +3,8 @@
 Each kind has a pattern whose matches are taken from left to right without
 overlap. A validator then rejects matches that cannot be what they look like.
 Every kind has a score of its own, which nearby words such as "card" or
-"account" raise; a match counts from ``least_score`` on.
+"account" raise, on either side; a match counts from ``least_score`` on. Other
+matches of the kind do not add to the distance, so one label serves a whole list.
 """
 
 from __future__ import annotations
@@ -38,6 +39,25 @@ def _is_iban(found: Column) -> Column:
     return F.aggregate(F.split(moved, ""), F.lit(0), lambda a, c: F.when(c == "", a).otherwise(step(a, c))) == 1
 
 
+# Characters of an account number by country, as registered or in use there.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """An account number of its country's length, in which no other one starts after a space."""
+    def shape(character: str) -> str:
+        each = (f"(?:{c.replace(' ', '|')})[0-9]{{2}}(?:{character}){{{n - 4}}}" for n, c in IBAN_LENGTHS.items())
+        return f"(?:{'|'.join(each)})(?![A-Za-z0-9])"
+
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}}){shape(f'(?: (?!{shape(" ?[A-Z0-9]")}))?[A-Z0-9]')}"
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data; ``needs`` is a cheap pattern without which a text holds none."""
@@ -61,23 +81,49 @@ KINDS = (
          lambda m: F.call_function("luhn_check", _digits(m)), 0.7, "card|visa|credit|debit"),
     Kind("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]",
          lambda m: F.length(_digits(m)).between(9, 15), 0.7, "phone|call|tel|mobile"),
-    Kind("iban", "[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
-         _is_iban, 0.9, "iban|account|bank"),
+    Kind("iban", "[A-Z]{2}[0-9]{2}", _iban_pattern(), _is_iban, 0.9, "iban|account|bank"),
     Kind("ssn", "[0-9]-[0-9]{2}-[0-9]", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
          lambda m: F.lit(True), 0.3, "ssn|social security"),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
-def _matches(text: Column, kind: Kind) -> Column:
-    """Each match with the text before it: ``(before, found)``; the last has no match."""
-    parts = F.arrays_zip(F.split(text, kind.pattern, -1).alias("before"),
-                         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("found"))
+def _matches(text: Column, kind: Kind, with_context: bool = True) -> Column:
+    """Each match with the text before it: ``(before, found, near)``; the last has no match.
+
+    ``near`` tells whether a context word stands near the match; it is false without ``with_context``.
+    """
+    gaps = F.split(text, kind.pattern, -1)
+    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    columns = [gaps.alias("before"), found.alias("found")]
+    if with_context:
+        columns += [_context_marks(gaps, kind, False).alias("left"), _context_marks(gaps, kind, True).alias("right")]
+    parts = F.transform(F.arrays_zip(*columns), lambda p: F.struct(
+        p["before"].alias("before"), p["found"].alias("found"),
+        ((p["left"] == "1") | (p["right"] == "1") if with_context else F.lit(False)).alias("near")))
     return F.when(text.rlike(kind.needs), parts)
 
 
-def _score(kind: Kind, before: Column) -> Column:
-    near = F.lower(F.right(before, F.lit(CONTEXT_CHARS))).rlike(rf"\b(?:{kind.context})")
+def _context_marks(gaps: Column, kind: Kind, after: bool) -> Column:
+    """For each match between two gaps, "1" if a context word stands in the text before it, or after it.
+
+    The nearest ``CONTEXT_CHARS`` characters outside matches count; gaps without letters and digits take up none.
+    """
+    def step(seen: Column, gap: Column) -> Column:
+        joined = F.concat_ws(" ", gap, seen["text"]) if after else F.concat_ws(" ", seen["text"], gap)
+        cut = F.left(joined, F.lit(CONTEXT_CHARS)) if after else F.right(joined, F.lit(CONTEXT_CHARS))
+        text = F.when(gap.rlike(r"[\p{L}\p{N}]"), cut).otherwise(seen["text"])
+        mark = F.when(F.lower(text).rlike(rf"\b(?:{kind.context})"), "1").otherwise("0")
+        marks = F.concat(mark, seen["marks"]) if after else F.concat(seen["marks"], mark)
+        return F.struct(text.alias("text"), marks.alias("marks"))
+
+    # The text after a match starts with the next gap.
+    order = F.reverse(F.slice(gaps, F.lit(2), F.size(gaps))) if after else gaps
+    start = F.struct(F.lit("").alias("text"), F.lit("").alias("marks"))
+    return F.aggregate(order, start, step, lambda seen: F.split(seen["marks"], ""))
+
+
+def _score(kind: Kind, near: Column) -> Column:
     return F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
 
 
@@ -87,7 +133,7 @@ FOUND_TYPE = "array<struct<order:int,n:int,gap:int,size:int,valid:boolean,score:
 def _measured(text: Column, order: int, kind: Kind, least_score: float) -> Column:
     """The lengths of each match of a kind and of the text before it, and whether the match counts."""
     def one(part: Column, n: Column) -> Column:
-        score = _score(kind, part["before"])
+        score = _score(kind, part["near"])
         return F.struct(
             F.lit(order).alias("order"), n.alias("n"), F.length(part["before"]).alias("gap"),
             F.length(part["found"]).alias("size"), (kind.valid(part["found"]) & (score >= least_score)).alias("valid"),
@@ -125,13 +171,13 @@ def mask_personal_data(docs: DataFrame, *, text_col: str = "text", least_score:
     """
     for kind in KINDS:
         docs = docs.withColumn(text_col, F.coalesce(
-            F.array_join(F.transform(_matches(F.col(text_col), kind), _mask(kind, least_score)), ""), F.col(text_col)))
+            F.array_join(F.transform(_matches(F.col(text_col), kind, kind.score < least_score), _mask(kind, least_score)), ""), F.col(text_col)))
     return docs
 
 
 def _mask(kind: Kind, least_score: float) -> Callable[[Column], Column]:
     def one(part: Column) -> Column:
-        counts = part["found"].isNotNull() & kind.valid(part["found"]) & (_score(kind, part["before"]) >= least_score)
+        counts = part["found"].isNotNull() & kind.valid(part["found"]) & (_score(kind, part["near"]) >= least_score)
         return F.concat(part["before"], F.when(counts, F.lit(f"<{kind.name}>")).otherwise(F.coalesce(part["found"], F.lit(""))))
 
     return one

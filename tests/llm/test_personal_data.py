@@ -40,6 +40,26 @@ def test_checksums_and_context_decide(spark):
     assert kinds == {0: ["iban"], 1: [], 2: ["ssn"], 3: []}
 
 
+def test_numbers_in_sentences_and_lists_are_found(spark):
+    many = ", ".join(f"123-45-{n}" for n in range(1000, 1200))
+    texts = {
+        "DE89370400440532013000 Please confirm": "<iban> Please confirm",
+        "DE89 3704 0044 0532 0130 00 BIC COBADEFF": "<iban> BIC COBADEFF",
+        "ES12 GB82 WEST 1234 5698 7654 32 7 NO9386011117947 A": "ES12 <iban> 7 <iban> A",
+        "DE893704004405320130001 and DE8937040044053201300": "DE893704004405320130001 and DE8937040044053201300",
+        "social security numbers: 123-45-6789, 234-56-7890": "social security numbers: <ssn>, <ssn>",
+        "123-45-6789 and 234-56-7890 are their SSNs": "<ssn> and <ssn> are their SSNs",
+        f"SSN: {many}": "SSN: " + ", ".join(["<ssn>"] * 200),
+        f"{many} (SSN)": ", ".join(["<ssn>"] * 200) + " (SSN)",
+        "SSN" + " far away" * 9 + " 123-45-6789": "SSN" + " far away" * 9 + " 123-45-6789",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in mask_personal_data(docs).orderBy("doc_id").collect()] == list(texts.values())
+    found = {r.id: len(r.spans) for r in find_personal_data(docs).collect()}
+    named = {i: sum(masked.count(f"<{kind}>") for kind in ("iban", "ssn")) for i, masked in enumerate(texts.values())}
+    assert found == named
+
+
 def test_masking_keeps_everything_else(spark):
     rows = [(1, "write to jo@ex.org, or +1 (202) 555-0143; card 4111111111111111, not 4111111111111112", "a"), (None, None, None), (2, "", "b")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, found string")
