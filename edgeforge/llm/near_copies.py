@@ -138,11 +138,17 @@ def near_copy_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
 def keep_one_per_group(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                        max_bits: int = 3) -> DataFrame:
-    """``docs`` without near-copies: of each group the row with the smallest id stays.
+    """``docs`` without near-copies: of each group one row stays, the one with the smallest id.
 
-    All columns are kept. Rows with a null id cannot be told apart and stay.
+    All columns are kept. Rows are told apart by a key of their own, so of rows
+    with equal ids, as of those without any, one stays at most; a row without
+    an id stays only if its whole group has none.
     """
-    groups = near_copy_groups(docs, id_col=id_col, text_col=text_col, shingle=shingle, max_bits=max_bits)
-    # Written first, so that its size is known: while it is small, the texts are not shuffled.
-    dropped = stored(groups.where(F.col("id") != F.col("component_id")).select(F.col("id").alias(id_col)).distinct())
-    return docs.join(dropped, id_col, "left_anti")
+    # Written first, so that every row keeps its key.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    place = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
+    groups = near_copy_groups(rows.select(place.alias("place"), F.col(text_col).alias("text")), id_col="place",
+                              text_col="text", shingle=shingle, max_bits=max_bits)
+    # Written too, so that its size is known: while it is small, the texts are not shuffled.
+    dropped = stored(groups.where(F.col("id.row") != F.col("component_id.row")).select(F.col("id.row").alias("_row")))
+    return rows.join(dropped, "_row", "left_anti").drop("_row")

@@ -57,7 +57,14 @@ def test_groups_of_copies_and_odd_rows(spark):
     assert got == [(0, 3), (2, 2), (3, 3), (4, 3), (5, 3), (6, 2), (7, 7), (8, 2), (9, 3), (11, 11), (11, 11), (12, 12)]
     kept = keep_one_per_group(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 3, 7, 11, 11, 12]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [2, 3, 7, 11, 12]
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    one, two = (" ".join(f"{w}{i}" for i in range(100)) for w in ("a", "b"))
+    rows = [(1, one), (2, one), (2, two), (None, "only here"), (None, "without ids"), (None, "without ids"), (3, two), (3, two)]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "only here"), (0, "without ids"), (1, one), (2, two)]
 
 
 def test_short_and_empty_texts():
