@@ -116,8 +116,10 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, *, window: int =
                         text_col: str = "text") -> DataFrame:
     """``docs`` without the texts that repeat any benchmark window; all columns are kept.
 
-    Rows with equal ids count as one document, as do those without an id.
+    Whether a text goes depends on the text alone: rows with equal ids, or without an id, are judged one by one.
     """
-    hits = benchmark_hits(docs, benchmark, window=window, id_col=id_col, text_col=text_col)
-    bad = stored(hits.where(F.size("spans") > 0).select(F.col("id").alias("_hit_id")).distinct())
-    return docs.join(bad, docs[id_col].eqNullSafe(bad["_hit_id"]), "left_anti")
+    digest = F.sha2(F.col(text_col), 256)
+    texts = docs.select(digest.alias("digest"), F.col(text_col).alias("text"))
+    hits = benchmark_hits(texts, benchmark, window=window, id_col="digest", text_col="text")
+    bad = stored(hits.where(F.size("spans") > 0).select(F.col("id").alias("_digest")).distinct())
+    return docs.join(bad, digest == bad["_digest"], "left_anti")

@@ -50,6 +50,14 @@ def test_contaminated_texts_go_and_clean_ones_stay(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted((i or 0, t or "") for i, t in rows[1:])
 
 
+def test_clean_texts_stay_beside_contaminated_ones_with_the_same_id(spark):
+    passage = "one two three four five six seven eight nine ten eleven"
+    rows = [(None, passage), (None, "clean"), (None, None), (2, f"so {passage}"), (2, "clean too"), (3, passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = remove_contaminated(docs, spark.createDataFrame([(1, passage)], "item_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, ""), (0, "clean"), (2, "clean too")]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     nothing = spark.createDataFrame([], "item_id long, text string")
