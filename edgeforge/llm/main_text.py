@@ -5,7 +5,7 @@ tags negative: a little if they belong into articles, a lot if they mark what
 surrounds them. The tags' weights are learned from labelled pages, those that
 mark their article themselves. One linear scan then finds the contiguous run
 with the greatest sum. Elements that are never article text, such as menus or
-reader comments, are taken out first.
+reader comments, are taken out first, unless they hold the page's article.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,8 @@ AROUND_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus "
     "footer gdpr menu nav navbar navigation newsletter notice pagination popup promo related replies reply search share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Names such as "no-sidebar" tell how an element is laid out, not what it is.
+LAYOUT = frozenset("has hide hides no show shows with without".split())
 ARTICLE = frozenset(("article", "main"))
 INSIDE_WEIGHT, OUTSIDE_WEIGHT = 0.01, 4.0
 KNOWN_TAGS = 200
@@ -48,6 +51,9 @@ def parts_of(page: str | None) -> list[tuple[str, str]]:
     parts: list[tuple[str, str]] = []
     opened: list[tuple[str, int]] = []  # surrounding elements not closed yet, and where they began
     block: list[str] = []
+    around_article: list[tuple[int, int]] = []
+    articles: list[tuple[str, bool, int, int]] = []  # name, whether named like something else, begin and end
+    unclosed: list[tuple[str, bool, int]] = []
     in_article = 0
 
     def close_block() -> None:
@@ -72,28 +78,61 @@ def parts_of(page: str | None) -> list[tuple[str, str]]:
         if tag[2]:
             parts.append(("tag", "/" + name))
             in_article -= name in ARTICLE
+            begun = next((i for i in reversed(range(len(unclosed))) if unclosed[i][0] == name), None)
+            if begun is not None:
+                articles.append((*unclosed.pop(begun), len(parts)))
             match = next((i for i in reversed(range(len(opened))) if opened[i][0] == name), None)
             if match is not None:
                 kind, start = opened[match]
                 del opened[match:]
                 if start >= 0:
-                    del parts[start:]
+                    around_article.append((start, len(parts)))
         else:
             around = name not in VOID and (name in AROUND or name == "header" and in_article <= 0 or _is_around(name, tag[4]))
             if around or any(o[0] == name for o in opened):
                 opened.append((name, len(parts) if around else -1))
-            in_article += name in ARTICLE
+            if name in ARTICLE:
+                in_article += 1
+                unclosed.append((name, _has_around_name(tag[4]), len(parts)))
             parts.append(("tag", name))
     block.append(page[at:])
     close_block()
-    return parts
+    articles += [(*begun, len(parts)) for begun in unclosed]
+    return _without(parts, around_article, articles)
+
+
+def _without(parts: list[tuple[str, str]], around: list[tuple[int, int]],
+             articles: list[tuple[str, bool, int, int]]) -> list[tuple[str, str]]:
+    """``parts`` without the ranges ``around`` the article, except those that hold the page's article or main element.
+
+    Of several articles, as where teasers or comments are articles too, the longest is the page's. Beside a
+    main element it has to be most of that element's text.
+    """
+    if articles and around:
+        words = [0, *accumulate(value.count(" ") + 1 if kind == "text" else 0 for kind, value in parts)]
+        length = lambda a: words[a[3]] - words[a[2]]
+        main = max((a for a in articles if a[0] == "main"), key=length, default=None)
+        article = max((a for a in articles if a[0] == "article"), key=lambda a: (not a[1], length(a)), default=None)
+        if main and article and 2 * length(article) <= length(main):
+            article = None
+        own = [a for a in (main, article) if a]
+        around = [(start, end) for start, end in around if not any(start <= a[2] and a[3] <= end for a in own)]
+    kept, at = [], 0
+    for start, end in sorted(around):
+        kept += parts[at:start]
+        at = max(at, end)
+    return kept + parts[at:]
 
 
 def _is_around(name: str, attributes: str) -> bool:
     if name in ARTICLE or name in ("html", "body"):
         return False
-    words = (w for found in NAMED.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower()))
-    return not AROUND_NAMES.isdisjoint(words)
+    return _has_around_name(attributes)
+
+
+def _has_around_name(attributes: str) -> bool:
+    names = (re.split(r"[^a-z]+", n) for found in NAMED.findall(attributes) for n in "".join(found).lower().split())
+    return any(not AROUND_NAMES.isdisjoint(words) for words in names if len(words) == 1 or words[0] not in LAYOUT)
 
 
 def tag_counts(page: str | None) -> Counter[tuple[str, bool]]:

@@ -1,6 +1,8 @@
 """Main text of pages made up for the test."""
 
-from edgeforge.llm.main_text import extract_main_text
+import pytest
+
+from edgeforge.llm.main_text import extract_main_text, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>Site</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
 <header class="top">Site name and a long slogan that says many words about it</header>
@@ -22,3 +24,17 @@ def test_articles_come_out_whole_and_alone(spark):
     assert got == {1: start + "End", 2: f"{start}{long}\n\nEnd", 3: "", 4: "", 5: "plain < text", 6: "a b\n\nc", 7: ""}
     assert out.count() == 14
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("wrapper", ['div class="site has-sidebar"', 'div class="no-sidebar"', 'div class="with-nav"',
+                                     'div class="sidebar-layout"', 'div id="social"', "form"])
+@pytest.mark.parametrize("element", ["article", "main"])
+def test_wrappers_of_the_article_stay(wrapper, element):
+    page = (f"<body><{wrapper}><nav>Menu of the site</nav><{element}><p>The whole story of the day.</p></{element}>"
+            f"<section class='comments'><article>Nice!</article></section></{wrapper.split()[0]}></body>")
+    weights = dict.fromkeys(["body", "/body", "div", "/div", "form", "/form"], 1.0)
+    assert main_text(page, weights) == "The whole story of the day."
+
+
+def test_layout_names_do_not_remove_text_without_an_article_element():
+    assert main_text('<div class="no-sidebar"><p>All of it.</p></div><div class="sidebar">Links</div>', {}) == "All of it."
