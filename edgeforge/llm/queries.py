@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeforge.llm import benchmark_overlap, chat, language_model, main_text, near_copies, packing, personal_data, text_quality, vector_search, web_archive
+from edgeforge.llm import benchmark_overlap, chat, language_model, main_text, near_copies, packing, personal_data, text_quality, vector_search, web_archive, whitening
 from edgeforge.plans.warehouse import checkpoint_root
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -125,3 +125,8 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2048 tokens."""
     return packing.packed_sequences(table(spark, source_dir, "documents"), tokenizer_path(), capacity=2048)
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every usable embedding along the four components of greatest variance, each scaled to variance 1."""
+    return whitening.whitened_components(table(spark, source_dir, "embeddings")).withColumnRenamed("id", "vec_id")
