@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeforge.llm import benchmark_overlap, chat, language_model, main_text, near_copies, packing, personal_data, text_quality, vector_search, web_archive, whitening
+from edgeforge.llm import benchmark_overlap, chat, chat_repair, language_model, main_text, near_copies, packing, personal_data, text_quality, vector_search, web_archive, whitening
 from edgeforge.plans.warehouse import checkpoint_root
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -122,6 +122,20 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
     )
 
 
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What was wrong with each conversation, and the cheapest edits that put it right.
+
+    ``turns`` are ``(conv_id, turn, role, text)``. ``conversations`` has the ids to
+    report, also those of which no turn is left; repeated ids are reported once.
+    """
+    found = chat_repair.repaired_texts(chat_repair.repair_conversations(turns)).withColumnRenamed("conv_id", "id")
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    ids = conversations.select("conv_id").distinct()
+    return ids.join(found, F.col("conv_id").eqNullSafe(F.col("id")), "left").select(
+        "conv_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"),
+        F.sha2(F.coalesce("repaired", F.lit("")), 256).alias("repaired_sha256"))
+
+
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2048 tokens."""
     return packing.packed_sequences(table(spark, source_dir, "documents"), tokenizer_path(), capacity=2048)
