@@ -37,14 +37,22 @@ ROLES = {"u": "user", "a": "assistant"}
 # The state is what stands last: nothing, a system turn, a user turn or an assistant turn.
 AFTER = {"": "su", "s": "u", "u": "a", "a": "u"}
 SOUND_ENDS = frozenset(("", "a"))
+# Whatever follows, it costs at most this much more from one state than from another: a turn deleted and one added.
+STATES_APART = COSTS[DELETE] + COSTS[INSERT]
 IN_ORDER = ("su", "ua", "au")
-BLOCK_TURNS = 64
+BLOCK_TURNS = 8
 BATCH_ROWS, BATCH_CHARACTERS = 5_000, 8 << 20
 
 
+@lru_cache(maxsize=10_000)
+def known_failures(signs: str, ends: frozenset[str], last: bool) -> dict[tuple[int, str], float]:
+    """What a state ``(turn, role before)`` that led nowhere costs at least; filled by all searches over the same turns."""
+    return {}
+
+
 @lru_cache(maxsize=100_000)
-def cheapest_edits(signs: str, state: str, ends: frozenset[str], last: bool) -> tuple[float, str]:
-    """Cost and letters of the edits that lead from ``state`` over all turns to one of ``ends``; infinite if none do.
+def cheapest_edits(signs: str, state: str, ends: frozenset[str], last: bool, most: float = math.inf) -> tuple[float, str]:
+    """Cost and letters of the edits that lead from ``state`` over all turns to one of ``ends``; infinite if beyond ``most``.
 
     A turn's sign is the first letter of its role (``o`` for one that no sound
     conversation has), in upper case for a truncated text, or ``x`` if it has to go.
@@ -55,7 +63,7 @@ def cheapest_edits(signs: str, state: str, ends: frozenset[str], last: bool) ->
     for i in range(len(signs) - 1, -1, -1):
         stay = COSTS[REROLE if signs[i] in "oO" else KEEP] + TRUNCATED_COST * signs[i].isupper()
         least[i] = least[i + 1] + (COSTS[DELETE] if signs[i] == MUST_GO else min(COSTS[DELETE], stay))
-    failed: dict[tuple[int, str], float] = {}
+    failed = known_failures(signs, ends, last)
 
     def needs(at: int, state: str) -> float:
         return failed.get((at, state), least[at])
@@ -86,9 +94,7 @@ def cheapest_edits(signs: str, state: str, ends: frozenset[str], last: bool) ->
         failed[at, state] = min((cost + needs(then, after) for _, cost, then, after in ways(at, state)), default=math.inf)
         return None
 
-    bound: float = least[0]
-    # An end that can be reached at all can be reached by deleting all turns but one and adding up to two.
-    most = COSTS[DELETE] * len(signs) + 2 * COSTS[INSERT] + TRUNCATED_COST
+    bound = needs(0, state)
     while bound <= most:
         found = search(0, state, bound)
         if found is not None:
@@ -106,8 +112,10 @@ def repair_edits(signs: str) -> tuple[int, str]:
         last = start + BLOCK_TURNS >= len(signs)
         best: dict[str, tuple] = {}
         for state, (cost, rank, before) in reached.items():
+            block = signs[start:start + BLOCK_TURNS]
+            most = math.inf if last else cheapest_edits(block, state, frozenset(AFTER), False)[0] + STATES_APART
             for end in ["sound"] if last else AFTER:
-                more, edits = cheapest_edits(signs[start:start + BLOCK_TURNS], state, SOUND_ENDS if last else frozenset([end]), last)
+                more, edits = cheapest_edits(block, state, SOUND_ENDS if last else frozenset([end]), last, most)
                 way = (cost + more, rank, edits, before)
                 if more < math.inf and (end not in best or way[:3] < best[end][:3]):
                     best[end] = way

@@ -34,7 +34,7 @@ def brute(signs):
                 heapq.heappush(ways, (cost + more, letters + letter, then, after))
 
 
-@pytest.mark.parametrize("most", [6, 30, 3 * BLOCK_TURNS])
+@pytest.mark.parametrize("most", [6, 30, 12 * BLOCK_TURNS])
 def test_cheapest_edits(most):
     rng = random.Random(most)
     for _ in range(200 if most < 50 else 10):
