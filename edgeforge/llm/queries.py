@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeforge.llm import benchmark_overlap, chat, chat_repair, language_model, main_text, near_copies, packing, personal_data, text_quality, vector_search, web_archive, whitening
+from edgeforge.llm import benchmark_overlap, chat, chat_repair, language_model, main_text, near_copies, packing, personal_data, repeated_passages, text_quality, vector_search, web_archive, whitening
 from edgeforge.plans.warehouse import checkpoint_root
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -141,6 +141,14 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return packing.packed_sequences(table(spark, source_dir, "documents"), tokenizer_path(), capacity=2048)
 
 
+def unrepeated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document once every passage of 400 bytes that occurs again is removed."""
+    left = repeated_passages.remove_repeated_passages(table(spark, source_dir, "documents"), length=400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return left.select(F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every usable embedding along the four components of greatest variance, each scaled to variance 1."""
     return whitening.whitened_components(table(spark, source_dir, "embeddings")).withColumnRenamed("id", "vec_id")
