@@ -118,8 +118,9 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, *, window: int =
 
     Whether a text goes depends on the text alone: rows with equal ids, or without an id, are judged one by one.
     """
-    digest = F.sha2(F.col(text_col), 256)
-    texts = docs.select(digest.alias("digest"), F.col(text_col).alias("text"))
-    hits = benchmark_hits(texts, benchmark, window=window, id_col="digest", text_col="text")
-    bad = stored(hits.where(F.size("spans") > 0).select(F.col("id").alias("_digest")).distinct())
-    return docs.join(bad, digest == bad["_digest"], "left_anti")
+    # A short key, so that the list of what goes stays small and the texts need not be shuffled for it.
+    key = F.xxhash64(text_col)
+    texts = docs.select(key.alias("id"), F.col(text_col).alias("text"))
+    hits = benchmark_hits(texts, benchmark, window=window, id_col="id", text_col="text")
+    bad = stored(hits.where(F.size("spans") > 0).select("id").distinct())
+    return docs.join(bad, key == bad["id"], "left_anti")

@@ -11,7 +11,7 @@ those whose complete distance is small enough.
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
 import pandas as pd
@@ -145,10 +145,11 @@ def keep_one_per_group(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     an id stays only if its whole group has none.
     """
     # Written first, so that every row keeps its key.
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
-    place = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
+    key = next(name for name in (f"_row{i}" for i in count()) if name not in docs.columns)
+    rows = stored(docs.withColumn(key, F.monotonically_increasing_id()))
+    place = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(key).alias("row"))
     groups = near_copy_groups(rows.select(place.alias("place"), F.col(text_col).alias("text")), id_col="place",
                               text_col="text", shingle=shingle, max_bits=max_bits)
     # Written too, so that its size is known: while it is small, the texts are not shuffled.
-    dropped = stored(groups.where(F.col("id.row") != F.col("component_id.row")).select(F.col("id.row").alias("_row")))
-    return rows.join(dropped, "_row", "left_anti").drop("_row")
+    dropped = stored(groups.where(F.col("id.row") != F.col("component_id.row")).select(F.col("id.row").alias(key)))
+    return rows.join(dropped, key, "left_anti").drop(key)

@@ -63,7 +63,8 @@ def test_groups_of_copies_and_odd_rows(spark):
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     one, two = (" ".join(f"{w}{i}" for i in range(100)) for w in ("a", "b"))
     rows = [(1, one), (2, one), (2, two), (None, "only here"), (None, "without ids"), (None, "without ids"), (3, two), (3, two)]
-    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    kept = keep_one_per_group(spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, _row0 int"))
+    assert kept.columns == ["doc_id", "text", "_row0"]
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "only here"), (0, "without ids"), (1, one), (2, two)]
 
 
