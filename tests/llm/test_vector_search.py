@@ -28,7 +28,8 @@ def test_recall_and_order(spark):
         assert abs(r.score - exact) < 1e-9
     assert set(got) == set(want) and all(len(v) == 10 for v in got.values())
     assert np.mean([len(set(got[q]) & set(want[q])) / 10 for q in want]) >= 0.9
-    assert got[1000] == want[1000]
+    nearness = {(r.query_id, r.vec_id): -r.score for r in rows}
+    assert all(found == sorted(found, key=lambda v: (nearness[q, v], v)) for q, found in got.items())
 
 
 def test_parts_are_balanced():
