@@ -111,12 +111,22 @@ def disease_names(lines: DataFrame, snapshot_diseases: DataFrame, associations:
 
 # --- database snapshot ------------------------------------------------------------------
 
+def _alike(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Both tables with ``key`` of one type, text if the types differ."""
+    if left.schema[key].dataType == right.schema[key].dataType:
+        return left, right
+    return tuple(df.withColumn(key, F.col(key).cast("string")) for df in (left, right))
+
+
 def disgenet_target_disease(network: DataFrame, genes: DataFrame, diseases: DataFrame) -> DataFrame:
-    """Associations with both surrogate keys swapped for public ids (null if unknown)."""
-    edges = enrich(network, genes, "gene_nid", "gene_nid", {"gene_id": "gene_id"})
-    edges = enrich(edges, diseases, "disease_nid", "disease_nid", {"disease_id": "disease_id"})
+    """Associations with both surrogate keys swapped for public ids (null if unknown).
+
+    A snapshot file may hold text in a key column; the keys are then compared as text.
+    """
+    edges = enrich(*_alike(network, genes, "gene_nid"), "gene_nid", "gene_nid", {"gene_id": "gene_id"})
+    edges = enrich(*_alike(edges, diseases, "disease_nid"), "disease_nid", "disease_nid", {"disease_id": "disease_id"})
     return edges.select(
-        "gene_id",
+        as_long(F.col("gene_id")).alias("gene_id"),
         "disease_id",
         as_double(F.col("score")).alias("score"),
         "source",
@@ -213,19 +223,25 @@ def ttd_target_proteins(lines: DataFrame) -> DataFrame:
     )
 
 
+def ttd_targets(lines: DataFrame) -> DataFrame:
+    """Each known target with all that its tagged rows say: ``(id, times, names, indications)``.
+
+    One pass gathers a target's rows. Only ids with a ``TARGETID`` row count;
+    ``times`` is the number of these. A target without a name has one null name.
+    """
+    rows = ttd_rows(lines, TTD_DISEASE_PREFIX).where(F.col("id").isNotNull())
+    tagged = lambda tag, **columns: F.collect_list(F.when(F.col("tag") == tag, F.struct(*[F.col(c).alias(n) for n, c in columns.items()])))
+    found = rows.groupBy("id").agg(
+        F.count_if(F.col("tag") == "TARGETID").cast("int").alias("times"), tagged("TARGNAME", name="value").alias("names"),
+        tagged("INDICATI", phase="value", label="value2").alias("indications"))
+    nameless = F.array(F.struct(F.lit(None).cast("string").alias("name")))
+    return found.where("times > 0").withColumn("names", F.when(F.size("names") > 0, F.col("names")).otherwise(nameless))
+
+
 def ttd_indications(lines: DataFrame) -> DataFrame:
     """One wide record per indication line of a known target, with the target's name."""
-    rows = ttd_rows(lines, TTD_DISEASE_PREFIX)
-    targets = _tag(rows, "TARGETID").select(F.col("id").alias("tid"))
-    ind = exists_in(_tag(rows, "INDICATI"), targets, [("id", "tid")])
-    names = _tag(rows, "TARGNAME").select(F.col("id").alias("nid"), F.col("value").alias("target_name"))
-    out = ind.join(names, ind["id"] == names["nid"], "left")
-    return out.select(
-        F.col("id").alias("target_id"),
-        "target_name",
-        F.col("value").alias("phase"),
-        F.col("value2").alias("label"),
-    )
+    named = ttd_targets(lines).select("id", "indications", F.inline("names"))
+    return named.select(F.col("id").alias("target_id"), F.col("name").alias("target_name"), F.inline("indications"))
 
 
 def icd11_label_parse(lines: DataFrame) -> DataFrame:
@@ -253,20 +269,14 @@ def ttd_target_disease(lines: DataFrame, corrected: bool = False) -> DataFrame:
     default keeps that, while ``corrected`` keeps each phase with the
     label of its own line.
     """
-    rows = ttd_rows(lines, TTD_DISEASE_PREFIX)
-    targets = _tag(rows, "TARGETID").select("id")
-    names = _tag(rows, "TARGNAME").select(F.col("id").alias("nid"), F.col("value").alias("gene_name"))
-    ind = _tag(rows, "INDICATI")
+    repeated = ttd_targets(lines).select("id", "names", "indications", F.explode(F.array_repeat(F.lit(0), F.col("times"))).alias("time"))
+    named = repeated.select("id", "indications", F.inline("names")).withColumnRenamed("name", "gene_name")
     if corrected:
-        pairs = ind.select(F.col("id").alias("iid"), F.col("value").alias("phase_evidence"),
-                           F.col("value2").alias("label"))
+        pairs = named.select("id", "gene_name", F.inline("indications"))
     else:
-        phases = ind.select(F.col("id").alias("iid"), F.col("value").alias("phase_evidence"))
-        labels = ind.select(F.col("id").alias("lid"), F.col("value2").alias("label"))
-        pairs = phases.join(labels, phases["iid"] == labels["lid"], "inner").drop("lid")
-    t = targets.join(names, targets["id"] == names["nid"], "left").drop("nid")
-    t = t.join(pairs, t["id"] == pairs["iid"], "inner").drop("iid")
-    parsed = t.select("id", "gene_name", "phase_evidence", parse_coded_label(F.col("label")).alias("p"))
+        phases = named.select("id", "gene_name", "indications", F.explode("indications.phase").alias("phase"))
+        pairs = phases.select("id", "gene_name", "phase", F.explode("indications.label").alias("label"))
+    parsed = pairs.select("id", "gene_name", F.col("phase").alias("phase_evidence"), parse_coded_label(F.col("label")).alias("p"))
     exploded = parsed.select(
         "id",
         "gene_name",

@@ -103,6 +103,21 @@ def read_download(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return out.withColumn("ingested_at", F.current_timestamp()) if table in ARRIVING else out
 
 
+def read_releases(spark: SparkSession, folder: str, table: str, key: str) -> DataFrame:
+    """One table from the files of several releases below ``folder``, each record once.
+
+    Releases overlap, and may order their columns differently, add some or lack
+    some. Of records with an equal ``key`` one stays: copies are alike, and of
+    differing ones it is that with the greatest values, whatever the order of
+    files. Records without a key all stay.
+    """
+    columns = HEADED[table]
+    cells = read_delimited(spark, folder, _schema([(name, kind) for _, name, kind in columns]), line_breaks=True)
+    records = cells.select(*[F.col(f"`{name}`").alias(column) for column, name, _ in columns])
+    latest = records.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(F.struct(*[c for c in records.columns if c != key])).alias("record"))
+    return latest.select(key, "record.*").unionByName(records.where(F.col(key).isNull()))
+
+
 def ingest_downloads(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
     """Write every downloaded table below ``out`` as Parquet; return the path of each."""
     paths = {table: f"{out.rstrip('/')}/{table}.parquet" for table in DOWNLOADED_TABLES}

@@ -12,18 +12,25 @@ where its compression makes that unavoidable (gzip, tar, zip).
 from __future__ import annotations
 
 import io
+import re
 import tarfile
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import islice
+from typing import BinaryIO
+from urllib.parse import quote, unquote
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from edgeforge.functions.text import quote_regex, split_literal
 
+HEADERS_AT_ONCE = 16
 LINE_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -72,45 +79,43 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str], base: str |
     )
 
 
-def _archive_members(name: str, content: bytes) -> Iterator[tuple[str, bytes]]:
-    lower = name.lower()
-    if lower.endswith(".zip"):
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
+def _open_uri(path: str) -> BinaryIO:
+    """A file opened where it lies, through Arrow's file systems."""
+    filesystem, name = FileSystem.from_uri(quote(re.sub("^file:/+", "file:///", path), safe=":/@"))
+    return filesystem.open_input_file(name)
+
+
+def _archive_members(name: str, archive: BinaryIO) -> Iterator[tuple[str, BinaryIO]]:
+    """Each file of an archive, opened; a member has to be read before the next is asked for."""
+    if name.lower().endswith(".zip"):
+        with zipfile.ZipFile(archive) as zf:
             for info in zf.infolist():
                 if not info.is_dir():
-                    yield info.filename, zf.read(info)
+                    with zf.open(info) as member:
+                        yield info.filename, member
     else:
-        with tarfile.open(fileobj=io.BytesIO(content), mode="r:*") as tf:
+        with tarfile.open(fileobj=archive, mode="r:*") as tf:
             for info in tf:
                 if info.isfile():
-                    fh = tf.extractfile(info)
-                    if fh is not None:
-                        yield info.name, fh.read()
+                    yield info.name, tf.extractfile(info)
 
 
-def _split_lines(data: bytes) -> list[str]:
-    text = data.decode("utf-8", errors="replace")
-    lines = text.split("\n")
-    if lines and lines[-1] == "":
-        lines.pop()
-    return [ln[:-1] if ln.endswith("\r") else ln for ln in lines]
+def _member_lines(member: BinaryIO, chunk: int) -> Iterator[pd.DataFrame]:
+    lines = io.TextIOWrapper(member, "utf-8", errors="replace", newline="\n")
+    start = 1
+    while part := [line.removesuffix("\n").removesuffix("\r") for line in islice(lines, chunk)]:
+        yield pd.DataFrame({"line_no": range(start, start + len(part)), "line": part})
+        start += len(part)
+    lines.detach()
 
 
-def _explode_archives(batches: Iterator[pd.DataFrame], chunk: int = 50_000) -> Iterator[pd.DataFrame]:
+def _explode_archives(batches: Iterator[pd.DataFrame], chunk: int = 10_000) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for name, content in zip(batch["file_name"], batch["content"]):
-            for member, data in _archive_members(name, bytes(content)):
-                lines = _split_lines(data)
-                for start in range(0, len(lines), chunk):
-                    part = lines[start : start + chunk]
-                    yield pd.DataFrame(
-                        {
-                            "file_name": name,
-                            "member": member,
-                            "line_no": range(start + 1, start + 1 + len(part)),
-                            "line": part,
-                        }
-                    )
+        for row in batch.itertuples():
+            with io.BytesIO(row.content) if hasattr(row, "content") else _open_uri(row.path) as archive:
+                for name, member in _archive_members(row.path, archive):
+                    for part in _member_lines(member, chunk):
+                        yield part.assign(file_name=row.file_name, member=name)[LINE_SCHEMA.names]
 
 
 def read_archive_lines(
@@ -120,13 +125,20 @@ def read_archive_lines(
 
     Archives are spread over tasks (one archive is unpacked by one task,
     as its compression is not splittable) and each member becomes lines
-    numbered from 1. Members are kept whole; pick the wanted member with
-    a filter on ``member`` afterwards.
+    numbered from 1. Archives are read as streams, a few thousand lines at
+    a time, so their size doesn't matter. Only in a store that nothing but
+    Spark can open does a task hold the packed archive in memory. Pick the
+    wanted member with a filter on ``member`` afterwards.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    files = spark.read.format("binaryFile").load(paths).select(
-        _relative(F.col("path"), base).alias("file_name"), "content"
-    )
+    files = spark.read.format("binaryFile").load(paths).select("path", _relative(F.col("path"), base).alias("file_name"), "content")
+    first = files.select("path").first()
+    try:
+        if first:
+            _open_uri(first["path"]).close()
+        files = files.drop("content")
+    except (OSError, ValueError):
+        pass
     return files.mapInPandas(_explode_archives, LINE_SCHEMA)
 
 
@@ -215,25 +227,55 @@ def field_counts(lines: DataFrame, *, header_line: int = 1, data_start: int | No
     )
 
 
+def files_by_header(read: Callable[..., DataFrameReader], files: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+    """The given files, grouped by the column names in their first lines; empty files are left out.
+
+    Spark reads the start of each file only, many files at a time. A header is a single line.
+    """
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        headers = list(pool.map(lambda file: tuple(read(multiLine="false").csv(file).columns), files))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for header, file in zip(headers, files):
+        if header:
+            groups.setdefault(header, []).append(file)
+    return groups
+
+
+def _typed(cell: Column, kind: T.DataType) -> Column:
+    """A text cell as ``kind``: an empty one is an empty text, or null for any other type."""
+    return F.coalesce(cell, F.lit("")) if isinstance(kind, T.StringType) else F.nullif(cell, F.lit("")).cast(kind)
+
+
 def read_delimited(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, *, sep: str = "\t",
                    header: bool = True, line_breaks: bool = False) -> DataFrame:
-    """Read delimited files (plain or compressed) with a declared schema.
+    """Read delimited files (plain or compressed), or folders of them, with a declared schema.
 
-    With ``header`` each file's first line names its columns, which are taken
-    by name in any order; without it they are taken by position. Doubled
+    With ``header`` each file's first line names its columns. They are taken by
+    name, so files may differ in the order and number of their columns; one that
+    a file lacks is null for its rows, and one that all files lack is an error.
+    Without ``header`` columns are taken by position. Doubled
     quotes inside quoted cells are unescaped, empty cells are empty strings in
     text columns and null in others, and no type is inferred. With
     ``line_breaks`` quoted cells may hold them; a file is then read by one task.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    names = schema.fieldNames()
-    reader = spark.read.options(
-        sep=sep, header=str(header).lower(), quote='"', escape='"', emptyValue="", mode="PERMISSIVE", multiLine=str(line_breaks).lower(),
-        ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-    as_text = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    # Each file is read by its own header.
-    parts = [(reader.csv(p) if header else reader.schema(as_text).csv(p)).select(*[F.col(f"`{n}`") for n in names]) for p in paths]
-    cells = reduce(DataFrame.unionByName, parts)
-    return cells.select(*[
-        (F.coalesce(F.col(f"`{f.name}`"), F.lit("")) if isinstance(f.dataType, T.StringType)
-         else F.nullif(F.col(f"`{f.name}`"), F.lit("")).cast(f.dataType)).alias(f.name) for f in schema.fields])
+
+    def read(multiLine: str = str(line_breaks).lower()) -> DataFrameReader:
+        return spark.read.options(
+            sep=sep, header=str(header).lower(), quote='"', escape='"', emptyValue="", mode="PERMISSIVE", multiLine=multiLine,
+            ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+
+    as_text = lambda names: T.StructType([T.StructField(n, T.StringType()) for n in names])
+    name = lambda n: "`" + n.replace("`", "``") + "`"
+    if not header:
+        return read().schema(as_text(schema.names)).csv(paths).select(*[_typed(F.col(name(f.name)), f.dataType).alias(f.name) for f in schema])
+    # Listed names are encoded, and a name given to a reader may be a pattern.
+    files = [re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(f)) for f in spark.read.text(paths).inputFiles()]
+    groups = files_by_header(read, files)
+    if missing := set(schema.names).difference(*groups) if groups else ():
+        raise ValueError(f"no file under {paths} has a column {sorted(missing)}")
+    parts = [
+        read().schema(as_text(found)).csv(group).select(*[
+            (_typed(F.col(name(f.name)), f.dataType) if f.name in found else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema])
+        for found, group in groups.items()]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
