@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from edgeforge.plans import disease_edges as de
 from edgeforge.plans import gene_edges as ge
 from edgeforge.plans import lookups as lk
+from edgeforge.plans.reports import malformed_line_quarantine, valid_lines
 from edgeforge.plans.warehouse import HadoopFs, Warehouse, default_warehouse
 from edgeforge.sources.sinks import read_tsv
 from edgeforge.sources.snapshot import read_snapshot, snapshot_tables, table_name
@@ -77,8 +78,13 @@ class EdgeBuild:
 
     def __init__(self, spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
                  reuse: bool = True, snapshot_file: str | None = None,
-                 jobs_at_once: tuple[int, int] = (4, 8), raw_paths: dict[str, str] | None = None):
-        """``raw_paths`` names tables that lie elsewhere than in ``source_dir``."""
+                 jobs_at_once: tuple[int, int] = (4, 8), raw_paths: dict[str, str] | None = None,
+                 valid_lines_only: bool = False):
+        """``raw_paths`` names tables that lie elsewhere than in ``source_dir``.
+
+        With ``valid_lines_only`` lines of raw text files whose fields don't match
+        their header are kept in a side table, and the jobs go on without them.
+        """
         self.spark = spark
         self.jobs_at_once = jobs_at_once
         self.source_dir = source_dir.rstrip("/")
@@ -86,6 +92,9 @@ class EdgeBuild:
         self.snapshot_file = snapshot_file
         self.warehouse = warehouse or default_warehouse(spark, [
             *map(self.raw_path, RAW_TABLES), *([snapshot_file] if snapshot_file else [])])
+        if valid_lines_only and warehouse is None:
+            self.warehouse = self.warehouse.sub("valid-lines")
+        self.valid_lines_only = valid_lines_only
         self.reuse = reuse
         self.formats: dict[str, str] = {}
 
@@ -97,7 +106,12 @@ class EdgeBuild:
         return self.spark.read.parquet(self.raw_path(name))
 
     def lines(self) -> DataFrame:
-        return self.raw("source_lines")
+        lines = self.raw("source_lines")
+        return valid_lines(lines, self.malformed_lines()) if self.valid_lines_only else lines
+
+    def malformed_lines(self) -> DataFrame:
+        """The lines of raw text files that have more or fewer fields than their header."""
+        return self._stored("side", "malformed_lines", lambda: malformed_line_quarantine(self.raw("source_lines")))
 
     def snapshot_sources(self) -> dict[str, DataFrame]:
         """The raw snapshot tables: from a snapshot file's catalogue when one is
@@ -137,7 +151,8 @@ class EdgeBuild:
 
         Returns the format written per table. Parquet is the default; text
         is written when asked for (``fmt='tsv'``), or after a failed
-        Parquet write when ``fallback_to_tsv`` is set.
+        Parquet write when ``fallback_to_tsv`` is set. The formats are also
+        stored, as the side table ``snapshot_formats``.
         """
         suffix = "_corrected" if corrected else ""
         zone = "lookup"
@@ -163,6 +178,9 @@ class EdgeBuild:
         steps = [lambda t=t, src=src: export(t, src) for t, src in self.snapshot_sources().items()]
         written = dict(self.run_together(steps, self.jobs_at_once[0]))
         self.formats.update(written)
+        report = f"snapshot_formats{suffix}"
+        if not (self.reuse and self.warehouse.is_complete("side", report)):
+            self.warehouse.write(self.spark.createDataFrame(sorted(written.items()), "table_name string, format string"), "side", report)
         return written
 
     def snapshot(self, table: str, corrected: bool = False) -> DataFrame:

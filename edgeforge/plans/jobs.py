@@ -233,8 +233,12 @@ def gene_xrefs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def malformed_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    build = edge_build(spark, source_dir)
-    return build.stored("side", "malformed_lines", lambda: rp.malformed_line_quarantine(build.lines()))
+    """Set lines aside that don't fit their file's header, and run the jobs that read such files on the others."""
+    build = EdgeBuild(spark, source_dir, valid_lines_only=True)
+    steps = [lambda: build.lookup("string_proteins"), lambda: build.edge("ctd_target_disease"), lambda: build.edge("psygene_target_disease")]
+    malformed = build.malformed_lines()
+    build.run_together(steps, len(steps))
+    return malformed
 
 
 def ambiguous_aliases(spark: SparkSession, source_dir: str) -> DataFrame:

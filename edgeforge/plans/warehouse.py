@@ -18,8 +18,11 @@ import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from edgeforge.sources.sinks import read_tsv, write_parquet, write_tsv
@@ -165,14 +168,63 @@ class Warehouse:
         return self.read(zone, name, schema).count()
 
 
+class KeyedTable:
+    """A stored table of which an update rewrites only the part that holds changed keys.
+
+    Rows lie in ``buckets`` by a hash of their keys. An update writes a new
+    version of each bucket that it touches, and then a list of where every
+    bucket lies; readers follow the newest complete list, so an update becomes
+    visible as a whole. With more buckets than a usual update has keys, most
+    buckets stay as they are.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: T.StructType, keys: Iterable[str], buckets: int = 64):
+        self.warehouse, self.name, self.schema, self.keys = warehouse, name, schema, list(keys)
+        self.buckets = buckets
+        self.spark = warehouse.spark
+
+    def places(self) -> dict[int, str]:
+        """The folder of every bucket that has rows."""
+        if not self.warehouse.is_complete("side", f"{self.name}_places"):
+            return {}
+        return {r["bucket"]: r["path"] for r in self.warehouse.read("side", f"{self.name}_places").collect()}
+
+    def _rows(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+    def read(self) -> DataFrame:
+        return self._rows(sorted(self.places().values()))
+
+    def replace(self, rows: DataFrame) -> list[int]:
+        """Adds ``rows``, one for each key, in place of those with equal keys; returns the buckets written anew."""
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int").alias("bucket")
+        rows = rows.persist()
+        try:
+            touched = sorted(r["bucket"] for r in rows.select(bucket).distinct().collect())
+            if not touched:
+                return []
+            places = self.places()
+            current = self._rows([places[b] for b in touched if b in places])
+            new = rows.select(*[F.col(k).alias(f"new_{k}") for k in self.keys])
+            same = reduce(and_, [current[k].eqNullSafe(new[f"new_{k}"]) for k in self.keys])
+            merged = current.join(new, same, "left_anti").unionByName(rows)
+            folder = f"{self.warehouse.table_dir('side', self.name)}/{uuid.uuid4().hex}"
+            merged.withColumn("bucket", bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+        finally:
+            rows.unpersist()
+        places |= {b: f"{folder}/bucket={b}" for b in touched}
+        self.warehouse.write(self.spark.createDataFrame(sorted(places.items()), "bucket int, path string").coalesce(1), "side", f"{self.name}_places")
+        return touched
+
+
 # Part of every warehouse's name: raise it when a job's results change, so that older tables are not reused.
-RESULTS_VERSION = 3
+RESULTS_VERSION = 4
 
 
 def stream_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """Where the streaming jobs over a folder keep progress and results, whatever files arrive there."""
     folder = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
-    return Warehouse(spark, f"{checkpoint_root(spark)}/edgeforge-streams/{folder}")
+    return Warehouse(spark, f"{checkpoint_root(spark)}/edgeforge-streams/v{RESULTS_VERSION}-{folder}")
 
 
 def default_warehouse(spark: SparkSession, input_paths: Iterable[str]) -> Warehouse:

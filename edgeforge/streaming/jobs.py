@@ -20,7 +20,7 @@ from edgeforge.operators.records import asc_nulls_last
 from edgeforge.functions.text import descending_number
 from edgeforge.plans import disease_edges as de
 from edgeforge.plans import gene_edges as ge
-from edgeforge.plans.warehouse import HadoopFs, Warehouse
+from edgeforge.plans.warehouse import HadoopFs, KeyedTable, Warehouse
 
 
 def read_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -75,19 +75,14 @@ class StreamRunner:
     def upsert(self, name: str, df: DataFrame, keys: list[str], mode: str = "update") -> DataFrame:
         """Merge each batch of updated rows into a stored table, replacing rows by key.
 
-        The merge of a batch is idempotent, so a batch replayed after a
-        failure leaves the same table.
+        A batch rewrites only the buckets of the table that hold its keys; in
+        ``complete`` mode it is the whole table. The merge of a batch is
+        idempotent, so a batch replayed after a failure leaves the same table.
         """
-        wh = self.warehouse
+        wh, table = self.warehouse, KeyedTable(self.warehouse, name, df.schema, keys)
 
         def merge(batch: DataFrame, _batch_id: int) -> None:
-            if wh.is_complete("side", name):
-                current = wh.read("side", name)
-                kept = current.join(batch.select(*keys), keys, "left_anti")
-                merged = kept.unionByName(batch)
-            else:
-                merged = batch
-            wh.write(merged, "side", name)
+            table.replace(batch)
 
         def replace(batch: DataFrame, _batch_id: int) -> None:
             wh.write(batch, "side", name)
@@ -100,9 +95,10 @@ class StreamRunner:
             .start()
         )
         q.awaitTermination()
+        if mode == "update":
+            return table.read()
         if not wh.is_complete("side", name):
-            empty = self.spark.createDataFrame([], df.schema)
-            wh.write(empty, "side", name)
+            wh.write(self.spark.createDataFrame([], df.schema), "side", name)
         return wh.read("side", name)
 
 

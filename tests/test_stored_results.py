@@ -7,9 +7,12 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from edgeforge.operators.graph import core_numbers, hops_from, label_propagation, simple_graph
 from edgeforge.plans import jobs
+from edgeforge.plans.build import EdgeBuild
+from edgeforge.plans.warehouse import KeyedTable, Warehouse
 from edgeforge.sources.lines import headed_records
 from edgeforge.sources.sinks import read_tsv, write_tsv
 
@@ -85,3 +88,29 @@ def test_loops_run_until_they_converge(spark, length):
     assert hops_from(links, 0).agg(F.max("hops")).first()[0] == length - 1
     labels = {r.id: r.label for r in label_propagation(vertices, links).collect()}
     assert len(labels) == length and labels[0] == labels[1] == 0
+
+
+def test_an_update_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = KeyedTable(Warehouse(spark, str(tmp_path)), "scores", T.StructType.fromDDL("a long, b string, score double"), ["a", "b"])
+    assert table.read().count() == 0
+    table.replace(spark.createDataFrame([(i, "x", 0.0) for i in range(1000)] + [(None, None, 0.5)], table.schema))
+    before = table.places()
+    written = table.replace(spark.createDataFrame([(5, "x", 1.0), (7, "new", 2.0)], table.schema))
+    after = table.places()
+    assert len(written) <= 2 and {b for b in after if after[b] != before.get(b)} == set(written)
+    rows = {(r.a, r.b): r.score for r in table.read().collect()}
+    assert len(rows) == table.read().count() == 1002 and (rows[5, "x"], rows[7, "new"], rows[6, "x"]) == (1.0, 2.0, 0.0)
+    assert table.replace(table.read().limit(0)) == []
+
+
+def test_jobs_go_on_without_malformed_lines(spark, small_dir, tmp_path):
+    lines = spark.read.parquet(f"{small_dir}/source_lines.parquet")
+    # One made-up line has a field too many.
+    bad = lines.where("file_name LIKE 'string/%' AND line_no = 2").limit(1).selectExpr("file_name", "member", "900000L AS line_no", "concat(line, '\textra') AS line")
+    path = str(tmp_path / "lines.parquet")
+    lines.unionByName(bad).write.parquet(path)
+    build = EdgeBuild(spark, small_dir, raw_paths={"source_lines": path}, valid_lines_only=True)
+    assert [r.line_no for r in build.malformed_lines().where("line_no = 900000").collect()] == [900_000]
+    assert build.lines().where("line_no = 900000").count() == 0
+    build.export_snapshot()
+    assert {r.format for r in build.warehouse.read("side", "snapshot_formats").collect()} == {"parquet"}
