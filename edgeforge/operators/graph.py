@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from itertools import count
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -234,6 +236,41 @@ def core_numbers(vertices: DataFrame, links: DataFrame) -> DataFrame:
     return out.select("id", F.coalesce(F.col("core"), F.lit(0)).cast("long").alias("core"))
 
 
+def peeling(vertices: DataFrame, links: DataFrame) -> DataFrame:
+    """``(id, core, round, core_neighbours, later_neighbours)``: core numbers with what proves them.
+
+    From k = 0 on, each round removes at once all vertices with at most k
+    remaining neighbours; k grows when there is none. ``core`` is k at a vertex's
+    removal and ``round`` the number of its round, from 1. ``core_neighbours``
+    have no lower core number and ``later_neighbours`` no earlier round. The
+    former are at least ``core`` many, so the vertex lies in that core; the
+    latter at most, so it lies in none beyond it.
+    """
+    arcs = _cut(both_directions(links))
+    left = vertices.join(degrees(links), "id", "left").select("id", F.coalesce("degree", F.lit(0)).alias("degree"))
+    rounds, k = [], 0
+    while True:
+        left = _cut(left)
+        least = left.agg(F.min("degree").alias("least")).first()["least"]
+        if least is None:
+            break
+        k = max(k, least)
+        gone = left.where(F.col("degree") <= k)
+        rounds.append(gone.select("id", F.lit(k).cast("long").alias("core"), F.lit(len(rounds) + 1).cast("long").alias("round")))
+        lost = arcs.join(gone.select(F.col("id").alias("dst")), "dst").groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("lost"))
+        left = left.where(F.col("degree") > k).join(lost, "id", "left").select(
+            "id", (F.col("degree") - F.coalesce("lost", F.lit(0))).alias("degree"))
+    if not rounds:
+        return vertices.select("id", *[F.lit(0).cast("long").alias(c) for c in ("core", "round", "core_neighbours", "later_neighbours")])
+    peeled = _cut(reduce(DataFrame.unionByName, rounds))
+    ends = arcs.join(peeled.withColumnRenamed("id", "src"), "src").join(
+        peeled.select(F.col("id").alias("dst"), F.col("core").alias("their_core"), F.col("round").alias("their_round")), "dst")
+    counts = ends.groupBy(F.col("src").alias("id")).agg(
+        F.count_if(F.col("their_core") >= F.col("core")).alias("core_neighbours"),
+        F.count_if(F.col("their_round") >= F.col("round")).alias("later_neighbours"))
+    return peeled.join(counts, "id", "left").fillna(0, ["core_neighbours", "later_neighbours"])
+
+
 # -- triangles ----------------------------------------------------------------------------
 
 def triangle_counts(vertices: DataFrame, links: DataFrame) -> DataFrame:

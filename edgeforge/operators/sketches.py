@@ -34,6 +34,29 @@ def approx_quantiles(df: DataFrame, key: str, value: str, probs: Sequence[float]
     return agg.select(key, *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)])
 
 
+def daily_partner_sketches(edges: DataFrame, log_size: int = 14) -> DataFrame:
+    """``(day, id, partners)``: a sketch of the distinct partners that each id has on each day.
+
+    ``edges`` has ``(day, a, b)``. Sketches merge, so a period's partners are
+    counted from those of its days. With 2**14 places the standard error is
+    0.8%; sets of up to some hundred are all but exact. An id joined to itself
+    only has an empty sketch.
+    """
+    ends = edges.select("day", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("end"))
+    partner = F.when(F.col("end.a") != F.col("end.b"), F.col("end.b"))
+    return ends.groupBy("day", F.col("end.a").alias("id")).agg(F.hll_sketch_agg(partner, log_size).alias("partners"))
+
+
+def partners_in_periods(sketches: DataFrame, periods: DataFrame) -> DataFrame:
+    """``(first_day, last_day, id, partners_estimate)`` for each period and id with an edge in it.
+
+    ``periods`` has ``(first_day, last_day)``, both included; periods may overlap.
+    """
+    days = periods.distinct().select("first_day", "last_day", F.explode(F.sequence("first_day", "last_day")).alias("day"))
+    return sketches.join(days, "day").groupBy("first_day", "last_day", "id").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("partners")).cast("double").alias("partners_estimate"))
+
+
 def similar_neighbourhoods(links: DataFrame, *, min_neighbours: int = 3, threshold: float = 0.7,
                            bands: int = 20, rows: int = 4) -> DataFrame:
     """Unordered vertex pairs whose neighbour sets have Jaccard index >= ``threshold``.

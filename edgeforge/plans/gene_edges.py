@@ -120,6 +120,16 @@ def pathwaycommons_target_target(pathways: DataFrame, genes: DataFrame) -> DataF
     return mapped.select("gene_id_1", "gene_id_2", "association_type", "source", "pubmed_evidence")
 
 
+def dated_gene_pairs(records: DataFrame, pathways: DataFrame, genes: DataFrame) -> DataFrame:
+    """``(ingested_at, a, b)``: the gene pair of every human interaction record and mapped pathway interaction."""
+    human = records.where((F.col("organism_a") == HUMAN_TAXON) & (F.col("organism_b") == HUMAN_TAXON)).select(
+        "ingested_at", F.col("entrez_gene_a").alias("a"), F.col("entrez_gene_b").alias("b")).dropna(subset=["a", "b"])
+    mapped = map_edge_endpoints(
+        pathways.select("ingested_at", "participant_a", "participant_b"), genes.select("gene_symbol", "gene_id"),
+        end_1="participant_a", end_2="participant_b", key="gene_symbol", value="gene_id", out_1="a", out_2="b")
+    return human.unionByName(mapped.select("ingested_at", "a", "b"))
+
+
 def strip_links(links: DataFrame) -> DataFrame:
     """Network links with the taxon prefix removed from both protein ids."""
     return links.select(

@@ -263,6 +263,29 @@ def unmapped_identifiers(spark: SparkSession, source_dir: str) -> DataFrame:
     return build.stored("side", "unmapped_identifiers", lambda: rp.unmapped_identifiers(**_mapping_inputs(build)))
 
 
+def unmapped_name_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nearest gene names of every name in evidence and pathways that mapped to no gene."""
+    unmapped = unmapped_identifiers(spark, source_dir).where(F.col("resource").isin("jensenlab", "pathwaycommons"))
+    return rp.unmapped_name_suggestions(unmapped, edge_build(spark, source_dir).lookup("entrez_genes"))
+
+
+def partner_counts_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each gene's partners in every month and year with interactions, from stored sketches of single days."""
+    build = edge_build(spark, source_dir)
+
+    def sketch() -> DataFrame:
+        records, pathways = build.raw("biogrid_interactions"), build.raw("pathway_interactions")
+        pairs = ge.dated_gene_pairs(records, pathways, build.lookup("entrez_genes"))
+        day = st.utc_day(F.col("ingested_at"), pairs.schema["ingested_at"].dataType)
+        return sk.daily_partner_sketches(pairs.select(day.alias("day"), "a", "b").dropna(subset=["day"]))
+
+    sketches = build.stored("side", "daily_partner_sketches", sketch)
+    first = lambda unit: F.trunc("day", unit)
+    months = sketches.select(first("month").alias("first_day"), F.last_day("day").alias("last_day"))
+    years = sketches.select(first("year").alias("first_day"), F.date_sub(F.add_months(first("year"), 12), 1).alias("last_day"))
+    return sk.partners_in_periods(sketches, months.unionByName(years)).withColumnRenamed("id", "gene_id")
+
+
 def mapping_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     build = edge_build(spark, source_dir)
     outputs = {
@@ -367,6 +390,13 @@ def gene_core_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
     return gr.core_numbers(vertices, links).select(F.col("id").alias("gene_id"), F.col("core").alias("core_number"))
 
 
+def gene_core_numbers_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Core numbers by peeling in rounds, with neighbour counts by which a plain query can prove them."""
+    vertices, links = _gene_graph(edge_build(spark, source_dir))
+    return gr.peeling(vertices, links).select(
+        F.col("id").alias("gene_id"), F.col("core").alias("core_number"), F.col("round").alias("peel_round"), "core_neighbours", "later_neighbours")
+
+
 def gene_triangles(spark: SparkSession, source_dir: str) -> DataFrame:
     vertices, links = _gene_graph(edge_build(spark, source_dir))
     return gr.triangle_counts(vertices, links).select(F.col("id").alias("gene_id"), "triangles", "neighbours")

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from edgeforge.functions.text import after_first, before_first, split_literal, trim_spaces
 from edgeforge.operators.identifiers import union_all
 from edgeforge.operators.records import pairwise_overlap
+from edgeforge.operators.spelling import nearest_names
 from edgeforge.plans.disease_edges import CTD_DATA_START, CTD_HEADER_LINE, PSYGENET_MEMBER
 from edgeforge.plans.gene_edges import distinct_screen_pairs, strip_links
 from edgeforge.sources.lines import field_counts, files_with_prefix
@@ -99,6 +100,25 @@ def unmapped_identifiers(jensen: DataFrame, aliases: DataFrame, screens: DataFra
     ])
 
 
+def unmapped_name_suggestions(unmapped: DataFrame, genes: DataFrame) -> DataFrame:
+    """The gene names nearest to each unmapped identifier, and the genes that bear them.
+
+    Names are compared in lower case without outer white space. Gene names are
+    the symbols and alternative symbols of the gene lookup.
+    """
+    plain = lambda c: F.lower(trim_spaces(F.col(c)))
+    symbols = F.concat(F.array("gene_symbol"), F.filter(split_literal(F.coalesce("alternative_symbols", F.lit("")), ";"), lambda s: s != ""))
+    names = genes.select("gene_id", F.explode(symbols).alias("name")).where(F.col("name").isNotNull()).distinct().withColumn("text", plain("name"))
+    wanted = unmapped.select("identifier").distinct().withColumn("text", plain("identifier"))
+    near = nearest_names(wanted.select("text"), names.select("text")).withColumnRenamed("name", "near")
+    found = near.join(names, near["near"] == names["text"]).groupBy("wanted").agg(
+        F.min("distance").alias("distance"), F.array_sort(F.collect_set("name")).alias("suggestions"),
+        F.array_sort(F.collect_set("gene_id")).alias("gene_ids"))
+    return wanted.join(found, wanted["text"] == found["wanted"], "left").select(
+        "identifier", "distance", F.coalesce("suggestions", F.array().cast("array<string>")).alias("suggestions"),
+        F.coalesce("gene_ids", F.array().cast("array<bigint>")).alias("gene_ids"))
+
+
 def _known_flag(rows: DataFrame, col: str, known: DataFrame, key: str, flag: str) -> DataFrame:
     """``rows`` with ``flag`` true where ``col`` is a known id; no row is added or lost."""
     ids = known.select(F.col(key).alias("__k")).where(F.col("__k").isNotNull()).distinct()

@@ -4,6 +4,7 @@ from collections import defaultdict
 
 from edgeforge.operators import sketches as sk
 from edgeforge.plans import jobs
+from edgeforge.plans.gene_edges import dated_gene_pairs
 
 
 def test_partner_estimates(spark, medium_dir):
@@ -34,3 +35,17 @@ def test_heavy_partners_match_exact_shares(spark, small_dir):
     want = {g for g, c in counts.items() if c / len(edges) >= 0.01}
     got = {r.gene_id for r in jobs.heavy_partner_genes(spark, small_dir).collect()}
     assert got == want
+
+
+def test_partners_of_any_period_come_from_daily_sketches(spark, medium_dir):
+    got = jobs.partner_counts_by_period(spark, medium_dir).collect()
+    build = jobs.edge_build(spark, medium_dir)
+    pairs = dated_gene_pairs(build.raw("biogrid_interactions"), build.raw("pathway_interactions"), build.lookup("entrez_genes")).collect()
+    want = defaultdict(set)
+    for when, a, b in pairs:
+        for period in (when.strftime("%Y-%m"), when.strftime("%Y")):
+            want[period, a] |= {b} - {a}
+            want[period, b] |= {a} - {b}
+    found = {(r.first_day.strftime("%Y-%m" if r.first_day.month == r.last_day.month else "%Y"), r.gene_id): r.partners_estimate for r in got}
+    assert set(found) == set(want) and len(found) == len(got)
+    assert all(abs(found[k] - len(want[k])) <= 0.05 * len(want[k]) for k in want)

@@ -161,3 +161,13 @@ def test_graph_jobs_on_tables(spark, small_dir):
     want = pagerank(adj)
     got_pr = {r.gene_id: r.pagerank for r in jobs.gene_pagerank(spark, small_dir).collect()}
     assert set(got_pr) == set(want) and all(abs(got_pr[v] - want[v]) <= 1e-4 * want[v] for v in want)
+
+
+def test_peeling_proves_core_numbers(spark, small_dir):
+    rows = jobs.gene_core_numbers_sql(spark, small_dir).collect()
+    cores = {r.gene_id: r.core_number for r in jobs.gene_core_numbers(spark, small_dir).collect()}
+    assert {r.gene_id: r.core_number for r in rows} == cores
+    assert all(r.core_neighbours >= r.core_number >= r.later_neighbours for r in rows)
+    ordered = sorted(rows, key=lambda r: r.peel_round)
+    assert all(a.core_number <= b.core_number for a, b in zip(ordered, ordered[1:]))
+    assert {r.peel_round for r in rows} == set(range(1, ordered[-1].peel_round + 1))
