@@ -4,8 +4,9 @@ A page is read as a sequence of text blocks and tags. Words score positive,
 tags negative: a little if they belong into articles, a lot if they mark what
 surrounds them. The tags' weights are learned from labelled pages, those that
 mark their article themselves. One linear scan then finds the contiguous run
-with the greatest sum. Elements that are never article text, such as menus or
-reader comments, are taken out first, unless they hold the page's article.
+with the greatest sum. Where a page marks its own article, that is the run.
+Elements that are never article text, such as menus or reader comments, are
+taken out first, unless they hold the article or most of the text around them.
 """
 
 from __future__ import annotations
@@ -36,19 +37,30 @@ AROUND_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus "
     "footer gdpr menu nav navbar navigation newsletter notice pagination popup promo related replies reply search share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split())
-# Names such as "no-sidebar" tell how an element is laid out, not what it is.
-LAYOUT = frozenset("has hide hides no show shows with without".split())
+# Words that may stand beside these in a name, as in "site-footer"; any other word makes it a name of its own, as "share-price" is.
+BESIDE = frozenset("area bar block bottom box container content form global inner item items left link links list main page primary right "
+                   "secondary section site top wrap wrapper".split())
 ARTICLE = frozenset(("article", "main"))
+# Of these, elements that may also wrap a whole page.
+WRAPPERS = frozenset(("form", "dialog"))
 INSIDE_WEIGHT, OUTSIDE_WEIGHT = 0.01, 4.0
 KNOWN_TAGS = 200
 
 
-def parts_of(page: str | None) -> list[tuple[str, str]]:
+Part = tuple[str, str]
+
+
+def parts_of(page: str | None) -> list[Part]:
     """The page in order as ``("text", block)`` and ``("tag", name)``, without elements around the article.
 
     End tags are named ``/name``. White space inside a block is one space.
     """
-    parts: list[tuple[str, str]] = []
+    return _without_surroundings(page)[0]
+
+
+def _without_surroundings(page: str | None) -> tuple[list[Part], list[Part] | None]:
+    """The parts of the page, and those of its own article or main element if it has one."""
+    parts: list[Part] = []
     opened: list[tuple[str, int]] = []  # surrounding elements not closed yet, and where they began
     block: list[str] = []
     around_article: list[tuple[int, int]] = []
@@ -101,27 +113,32 @@ def parts_of(page: str | None) -> list[tuple[str, str]]:
     return _without(parts, around_article, articles)
 
 
-def _without(parts: list[tuple[str, str]], around: list[tuple[int, int]],
-             articles: list[tuple[str, bool, int, int]]) -> list[tuple[str, str]]:
-    """``parts`` without the ranges ``around`` the article, except those that hold the page's article or main element.
+def _without(parts: list[Part], around: list[tuple[int, int]],
+             articles: list[tuple[str, bool, int, int]]) -> tuple[list[Part], list[Part] | None]:
+    """``parts`` without the ranges ``around`` the article, and what of them is the page's own article, if it marks one.
 
     Of several articles, as where teasers or comments are articles too, the longest is the page's. Beside a
-    main element it has to be most of that element's text.
+    main element it has to be most of that element's text. A range that holds the article is not around it
+    and stays, and so does a form that holds most of the text in which it lies.
     """
-    if articles and around:
-        words = [0, *accumulate(value.count(" ") + 1 if kind == "text" else 0 for kind, value in parts)]
-        length = lambda a: words[a[3]] - words[a[2]]
-        main = max((a for a in articles if a[0] == "main"), key=length, default=None)
-        article = max((a for a in articles if a[0] == "article"), key=lambda a: (not a[1], length(a)), default=None)
-        if main and article and 2 * length(article) <= length(main):
-            article = None
-        own = [a for a in (main, article) if a]
-        around = [(start, end) for start, end in around if not any(start <= a[2] and a[3] <= end for a in own)]
-    kept, at = [], 0
-    for start, end in sorted(around):
-        kept += parts[at:start]
-        at = max(at, end)
-    return kept + parts[at:]
+    words = [0, *accumulate(value.count(" ") + 1 if kind == "text" else 0 for kind, value in parts)]
+    length = lambda start, end: words[end] - words[start]
+    main = max((a for a in articles if a[0] == "main"), key=lambda a: length(*a[2:]), default=None)
+    article = max((a for a in articles if a[0] == "article"), key=lambda a: (not a[1], length(*a[2:])), default=None)
+    if main and article and 2 * length(*article[2:]) <= length(*main[2:]):
+        article = None
+    own = [a[2:] for a in (article, main) if a]
+
+    def kept(begin: int, finish: int) -> list[Part]:
+        found, at = [], begin
+        for start, end in sorted(around):
+            wraps = parts[start][1] in WRAPPERS and 2 * length(start, end) > length(begin, finish)
+            if begin <= start and end <= finish and not wraps and not any(start <= a and b <= end for a, b in own):
+                found += parts[at:start]
+                at = max(at, end)
+        return found + parts[at:finish]
+
+    return kept(0, len(parts)), kept(*own[0]) if own else None
 
 
 def _is_around(name: str, attributes: str) -> bool:
@@ -131,8 +148,8 @@ def _is_around(name: str, attributes: str) -> bool:
 
 
 def _has_around_name(attributes: str) -> bool:
-    names = (re.split(r"[^a-z]+", n) for found in NAMED.findall(attributes) for n in "".join(found).lower().split())
-    return any(not AROUND_NAMES.isdisjoint(words) for words in names if len(words) == 1 or words[0] not in LAYOUT)
+    names = (set(re.findall("[a-z]+", n)) for found in NAMED.findall(attributes) for n in "".join(found).lower().split())
+    return any(words & AROUND_NAMES and words <= AROUND_NAMES | BESIDE for words in names)
 
 
 def tag_counts(page: str | None) -> Counter[tuple[str, bool]]:
@@ -169,16 +186,25 @@ def learn_weights(pages: DataFrame, *, html_col: str = "html") -> dict[str, floa
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
-    """The text blocks of the best-scoring run, joined by empty lines; empty if the page has no text."""
-    best, best_run, score, start = 0.0, (0, 0), 0.0, 0
-    parts = parts_of(page)
+    """The text blocks of the page's own article, or else of the best-scoring run, joined by empty lines.
+
+    Empty if the page has no text.
+    """
+    parts, article = _without_surroundings(page)
+    found = parts[slice(*best_run(parts, weights))] if article is None else article
+    return "\n\n".join(value for kind, value in found if kind == "text")
+
+
+def best_run(parts: list[Part], weights: dict[str, float]) -> tuple[int, int]:
+    """Begin and end of the contiguous run with the greatest sum of words less the tags' weights."""
+    best, run, score, start = 0.0, (0, 0), 0.0, 0
     for i, (kind, value) in enumerate(parts):
         if score <= 0:
             score, start = 0.0, i
         score += value.count(" ") + 1 if kind == "text" else -weights.get(value, INSIDE_WEIGHT)
         if score > best:
-            best, best_run = score, (start, i + 1)
-    return "\n\n".join(value for kind, value in parts[slice(*best_run)] if kind == "text")
+            best, run = score, (start, i + 1)
+    return run
 
 
 def extract_main_text(pages: DataFrame, *, html_col: str = "html", text_col: str = "text") -> DataFrame:

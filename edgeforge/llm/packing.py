@@ -45,7 +45,8 @@ class ChunkIds(dict):
     The vocabulary drops white space and never joins tokens across it, so a
     text's ids are those of its chunks in order, and a chunk needs to be
     tokenised once only. It also lower-cases, and parts words from the signs
-    that follow them, so ``Word``, ``word`` and ``word,`` share one lookup.
+    that follow them, so ``Word``, ``word`` and ``word,`` share one lookup. A
+    chunk with one of its special tokens, such as an end marker, is tokenised whole.
     """
 
     def __init__(self, path: str):
@@ -53,14 +54,17 @@ class ChunkIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.letters = ByteLetters()
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.parts: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= REMEMBERED_CHUNKS:
             self.clear()
             self.parts.clear()
-        word = chunk.rstrip(SIGNS)
-        if word and word[-1] < LATIN_END and word[-1].isalnum():
+        word, lower = chunk.rstrip(SIGNS), chunk.lower()
+        # A dotted capital I is two characters in lower case, and the second is a sign.
+        ends_in_letter = word and word[-1] < LATIN_END and word[-1].lower()[-1].isalnum()
+        if ends_in_letter and not any(token in lower for token in self.special):
             ids = self.part(word) + self.part(chunk[len(word):])
         else:
             ids = self.part(chunk)

@@ -109,9 +109,13 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Each conversation rendered as training text, described by what parsing it gives back.
 
-    ``conversations`` holds complete messages ``(conv_id, turn, role, text)``.
+    ``conversations`` holds complete messages ``(conv_id, turn, role, text)``. Each
+    is an event with a place of its own, so messages with equal turn numbers all stay.
     """
-    read = chat.render_conversations(conversations).select(
+    place = F.struct("turn", F.monotonically_increasing_id().alias("row"))
+    events = conversations.select("conv_id", place.alias("turn"), F.lit(0).alias("seq"), F.lit("message").alias("kind"), "role", "text")
+    turns = chat.final_turns(events).withColumn("turn", F.col("turn.turn"))
+    read = chat.render_conversations(turns).select(
         "conv_id", "formatted", chat.parse_conversation(F.col("formatted")).alias("turns"))
     everything = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return (

@@ -22,6 +22,7 @@ import uuid
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from datetime import datetime, timezone
 
 import pandas as pd
 import pyarrow as pa
@@ -50,11 +51,11 @@ def _digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record(record_id: str, url: str | None, refers_to: str | None, payload: bytes) -> bytes:
+def _record(record_id: str, url: str | None, refers_to: str | None, payload: bytes, date: str) -> bytes:
     """One WARC record; a revisit has the headers of the full response but not its payload."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     body = http if refers_to is not None else http + payload
-    fields = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", f"<{record_id}>"),
+    fields = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", f"<{record_id}>"), ("WARC-Date", date),
               ("WARC-Payload-Digest", f"sha1:{_digest(payload)}"), ("Content-Type", "application/http;msgtype=response"),
               ("Content-Length", str(len(body)))]
     if url is not None:  # control characters would end the line
@@ -92,7 +93,7 @@ def write_archive(pages: DataFrame, folder: str, *, id_col: str = "page_id", url
     Of rows with equal payloads of at least ``least_revisit_bytes`` bytes, the
     one with the smallest id is stored as a response and the others as revisits
     that refer to it. Null payloads are empty. Rows without an id are stored as
-    responses. Ids become ``urn:page:<id>``; other columns are ignored.
+    responses. Ids become ``urn:page:<id>``; records are dated by the time of this call; other columns are ignored.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(F.col(payload_col), F.lit("")).alias("payload"),
                         url_key(F.col(url_col)).alias("key")).withColumn("digest", F.sha1(F.col("payload").cast("binary")))
@@ -105,6 +106,7 @@ def write_archive(pages: DataFrame, folder: str, *, id_col: str = "page_id", url
         .select("key", "id", "url", "payload", F.when(F.col("id") != F.col("first_id"), F.col("first_id")).alias("refers_to"))
         .repartitionByRange("key", "id").sortWithinPartitions("key", "id"))
     urn = lambda value: None if value is None else f"urn:page:{value}"
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(folder)
@@ -128,7 +130,7 @@ def write_archive(pages: DataFrame, folder: str, *, id_col: str = "page_id", url
             while batch is not None:
                 for key, page_id, url, payload, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
                     record_id = urn(page_id) or f"urn:uuid:{uuid.uuid4()}"
-                    record = _gzipped(_record(record_id, url, urn(refers_to), payload.encode()))
+                    record = _gzipped(_record(record_id, url, urn(refers_to), payload.encode(), date))
                     warc.write(record)
                     lines.append((key, warc_at - block_at, len(record)))
                     warc_at += len(record)

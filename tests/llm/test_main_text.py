@@ -1,8 +1,10 @@
 """Main text of pages made up for the test."""
 
+import random
+
 import pytest
 
-from edgeforge.llm.main_text import extract_main_text, main_text
+from edgeforge.llm.main_text import best_run, extract_main_text, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>Site</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
 <header class="top">Site name and a long slogan that says many words about it</header>
@@ -38,3 +40,25 @@ def test_wrappers_of_the_article_stay(wrapper, element):
 
 def test_layout_names_do_not_remove_text_without_an_article_element():
     assert main_text('<div class="no-sidebar"><p>All of it.</p></div><div class="sidebar">Links</div>', {}) == "All of it."
+
+
+def test_the_article_stays_whole():
+    # Names that only contain a word such as "share", short blocks at both ends, and tags that cost a lot.
+    page = ("<nav>Menu</nav><article><div><h1>Shares</h1></div><h2 id='related-work'>Related work</h2><div class='share-price'>The price rose.</div>"
+            "<div class='ad'>Buy now</div><div class='comment-list'>Nice!</div><div><p>End.</p></div></article>")
+    assert main_text(page, {"div": 9.0, "/div": 9.0}) == "Shares\n\nRelated work\n\nThe price rose.\n\nEnd."
+
+
+@pytest.mark.parametrize("wrapper", ["form", "div id='search-engines-explained'", "div class='share-price'"])
+def test_text_without_an_article_element_stays(wrapper):
+    page = f"<nav>Menu of the site</nav><{wrapper}><p>All about one thing.</p><p>And more.</p></{wrapper.split()[0]}><div class='site-footer'>Imprint</div>"
+    assert main_text(page, {}) == "All about one thing.\n\nAnd more."
+
+
+def test_best_run_like_all_runs():
+    rng = random.Random(2)
+    weights = {"p": 0.5, "div": 3.0, "/div": 2.0}
+    for _ in range(300):
+        parts = [("text", "w " * rng.randint(0, 5) + "w") if rng.random() < 0.5 else ("tag", rng.choice(list(weights))) for _ in range(rng.randint(0, 12))]
+        value = lambda start, end: sum(v.count(" ") + 1 if kind == "text" else -weights[v] for kind, v in parts[start:end])
+        assert value(*best_run(parts, weights)) == max(value(i, j) for i in range(len(parts) + 1) for j in range(i, len(parts) + 1))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from edgeforge.llm.packing import fullest, packed_sequences, plan_sequences
+from edgeforge.llm.packing import chunk_ids, fullest, packed_sequences, plan_sequences
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +86,11 @@ def test_texts_of_every_kind_are_packed_whole(spark, tokenizer_path):
 
 def test_empty_table(spark, tokenizer_path):
     assert packed_sequences(spark.createDataFrame([], "doc_id long, text string"), tokenizer_path).count() == 0
+
+
+def test_ids_of_chunks_are_those_of_the_text(tokenizer_path):
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    texts = ["\u0130.", "a\u0130!? \u0130", "Word, word!", "\u00c9t\u00e9... x's", "\u01c5)", "", " \n"] + [f"{a}{t}{b}" for t in special for a, b in [("", ""), ("x", "."), ("one ", " two,"), (".", "y")]]
+    for text in texts:
+        assert np.frombuffer(chunk_ids(tokenizer_path).of(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text

@@ -1,6 +1,7 @@
 """Web archives: exact round trips, revisits and lookups through the index. All pages are made up for the test."""
 
 import gzip
+import re
 
 from edgeforge.llm import web_archive
 from edgeforge.llm.web_archive import read_archive, url_key, write_archive
@@ -39,3 +40,9 @@ def test_small_payloads_and_empty_table(spark, tmp_path):
     records = read_archive(write_archive(pages, str(tmp_path), least_revisit_bytes=3), str(tmp_path), with_payload=False).collect()
     assert sorted((r.record_id[-1], r.record_type) for r in records) == [("1", "response"), ("2", "response"), ("2", "response"), ("3", "revisit")]
     assert read_archive(write_archive(pages.limit(0), str(tmp_path)), str(tmp_path)).count() == 0
+
+
+def test_records_are_dated(spark, tmp_path):
+    write_archive(spark.createDataFrame([(1, "http://a.example", "x", "")], SCHEMA), str(tmp_path / "dated"))
+    (warc,) = (tmp_path / "dated").glob("*.warc.gz")
+    assert re.search(rb"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", gzip.decompress(warc.read_bytes()))
