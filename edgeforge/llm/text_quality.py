@@ -1,17 +1,19 @@
 """A text-quality classifier: naive Bayes weights inside a linear support vector machine.
 
-Texts are described by which n-grams they contain, not how often: n-grams of
-character classes (so that unknown words of any language look alike) and of
-the yes-no sequence "this word repeats the one before". Each n-gram is scaled
-by its naive Bayes log-count ratio between good and poor texts, and a linear
-model with hinge loss is fitted on the scaled indicators by dual coordinate
-descent. A logistic curve over held-back margins turns them into scores.
+Texts are described by which n-grams they contain, not how often: single words
+and pairs of words, n-grams of character classes (so that unknown words of any
+language look alike) and of the yes-no sequence "this word repeats the one
+before". Each n-gram is scaled by its naive Bayes log-count ratio between good
+and poor texts, and a linear model with hinge loss is fitted on the scaled
+indicators by dual coordinate descent. A logistic curve over held-back margins
+turns them into scores.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -20,7 +22,9 @@ from pyspark.sql import functions as F
 
 GRAMS = 4
 REPEATS = 4
-FEATURES = 1 << 16
+SHAPES = 1 << 16  # numbers for n-grams of character classes and repeats; those of words follow
+FEATURES = SHAPES + (1 << 18)
+WORD_WEIGHT = 0.5  # of all words of a text, beside 1 for all its shapes
 ACCEPTED = 0.7
 
 
@@ -36,6 +40,8 @@ def _classes() -> np.ndarray:
 
 
 CLASSES = _classes()
+# Words are compared in lower case and without the ASCII signs around them.
+LETTERS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
 
 
 def features(text: str | None) -> np.ndarray:
@@ -44,7 +50,7 @@ def features(text: str | None) -> np.ndarray:
     kinds = CLASSES[np.frombuffer(data, np.uint8)]
     # A run of one class counts once, so words of any length look alike.
     kinds = kinds[np.flatnonzero(np.diff(kinds, prepend=0))] if len(kinds) else kinds
-    present = np.zeros(FEATURES, bool)
+    present = np.zeros(SHAPES, bool)
     code = np.zeros(len(kinds), np.uint32)
     for n in range(min(GRAMS, len(kinds))):
         code = code[:len(kinds) - n] * np.uint32(257) + kinds[n:] + np.uint32(1)
@@ -53,7 +59,21 @@ def features(text: str | None) -> np.ndarray:
     repeats = bytes(map(eq, words, words[1:]))
     for n in range(1, REPEATS + 1):
         present[n] |= b"\x01" * n in repeats
-    return np.flatnonzero(present)
+    return np.concatenate([np.flatnonzero(present), SHAPES + _word_grams(data.translate(LETTERS).split())])
+
+
+def _word_grams(words: list[bytes]) -> np.ndarray:
+    """Sorted hashes of the words and of every two neighbours."""
+    single = np.fromiter(map(crc32, words), np.uint32, len(words))
+    pairs = single[:-1] * np.uint32(31) + single[1:]
+    return np.unique((np.concatenate([single, pairs]) * np.uint32(2654435761)) >> np.uint32(14)).astype(np.int64)
+
+
+def _scale(found: np.ndarray) -> np.ndarray:
+    """The value of each n-gram's indicator: long and short texts, shapes and words, keep their weight."""
+    shapes = int(np.searchsorted(found, SHAPES))
+    words = len(found) - shapes
+    return np.repeat([1 / np.sqrt(max(shapes, 1)), WORD_WEIGHT / np.sqrt(max(words, 1))], [shapes, words])
 
 
 @dataclass(frozen=True)
@@ -66,7 +86,7 @@ class QualityModel:
     shift: float
 
     def margin(self, found: np.ndarray) -> float:
-        return float(self.weights[found].sum() / np.sqrt(max(len(found), 1)) + self.bias)
+        return float(self.weights[found] @ _scale(found) + self.bias)
 
     def score(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.margin(features(text)) + self.shift, -500, 500))))
@@ -97,9 +117,10 @@ def fit(texts: list[str | None], good: np.ndarray, *, cost: float = 1.0, epochs:
     found = [features(t) for t in texts]
     count = lambda chosen: 1 + np.bincount(np.concatenate([f for f, c in zip(found, chosen) if c]), minlength=FEATURES)
     p, q = count(good), count(~good)
-    ratio = np.log(p / p.sum()) - np.log(q / q.sum())
+    ratio = np.concatenate([np.log(p[kind] / p[kind].sum()) - np.log(q[kind] / q[kind].sum())
+                            for kind in (slice(SHAPES), slice(SHAPES, None))])
     rows = [np.append(f, FEATURES) for f in found]
-    values = [np.append(ratio[f] / np.sqrt(max(len(f), 1)), 1.0) for f in found]
+    values = [np.append(ratio[f] * _scale(f), 1.0) for f in found]
     y = np.where(good, 1.0, -1.0)
     # Both kinds weigh the same, however rare one is.
     each = cost * np.where(good, len(y) / (2 * good.sum()), len(y) / (2 * (~good).sum()))
