@@ -1,14 +1,16 @@
 """Scoring texts with a log-bilinear neural language model trained on the corpus itself.
 
-Frequent words are classes of their own; all others share a class with the
-words that end alike. The model predicts a token's class from the two tokens
+The most frequent words are classes of their own; all others share a class with
+the words that end alike. The model predicts a token's class from the two tokens
 before it: their vectors, each multiplied by a matrix for its distance, add up
-to a vector whose product with every class's vector gives its score. Tasks
-train it side by side with noise-contrastive estimation on all their tokens,
-and their parameters are averaged. As only two classes of context count, the
-normaliser of every context is computed beforehand in batched matrix products,
-and scoring a token is a lookup. Within a shared class a word's probability
-comes from its count in the whole corpus.
+to a vector whose product with every class's vector gives its score. The same
+vector then predicts the word inside a shared class, where every word that is
+not rare has a vector of its own; the larger the corpus, the more words do.
+Tasks train it side by side with noise-contrastive estimation on all their
+tokens, and their parameters are averaged. Normalisers come from batched matrix
+products: those of classes beforehand for every context, those of words for all
+tokens of a class at once. Rare words are one entry of their class, which they
+share by their counts in the whole corpus.
 """
 
 from __future__ import annotations
@@ -29,11 +31,10 @@ ENDINGS = 256
 OWN_CLASSES = 512
 CLASSES = OWN_CLASSES + ENDINGS
 WIDTH = 24
-# Every task holds the counts of words that make up at least one in so many tokens, which are never
-# more than this number of words; the counts of all others are joined.
-HEAD_SHARE = 300_000
 BATCH = 4096
 NOISE = 48
+WORD_NOISE = 2
+WORD_STEP = 16  # minibatches between two steps of the words' vectors
 COUNTED_AT_ONCE = 400_000
 
 
@@ -47,6 +48,16 @@ def ending(word: bytes) -> int:
     return (31 * word[-1] + word[-2 if len(word) > 1 else -1]) % ENDINGS if word else 0
 
 
+def head_share(total: int) -> int:
+    """Words that make up at least one in so many tokens have vectors, and every task holds their counts.
+
+    There are never more such words than this number, and far fewer in natural
+    text. It grows with the fourth root of the corpus, so that tasks can hold
+    them at any size. The counts of all other words are joined.
+    """
+    return int(5_000 * total ** 0.25)
+
+
 class Head(dict):
     """Numbers of the most frequent words; of any other word, the head's size plus its ending."""
 
@@ -56,15 +67,20 @@ class Head(dict):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Corpus counts: of all tokens, of the head's words, and of the words in each shared class."""
+    """Corpus counts: of all tokens, of the head's words, and of the rare words in each shared class.
+
+    ``classes`` and ``entries`` have a row for each word of the head and then one
+    for the rare words of each shared class: its class and its count.
+    """
 
     total: int
     distinct: int
     head: Head
     counts: np.ndarray
     classes: np.ndarray
-    shared_total: np.ndarray
-    shared_distinct: np.ndarray
+    entries: np.ndarray
+    rare_total: np.ndarray
+    rare_distinct: np.ndarray
     class_total: np.ndarray
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
@@ -98,54 +114,68 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """Summarises :func:`count_tokens` in parts of fixed size."""
-    top = counts.where(F.col("n") * HEAD_SHARE >= counts.agg(F.sum("n")).first()[0]).collect()
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    top = counts.where(F.col("n") * head_share(total) >= total).collect()
     top.sort(key=lambda r: (bytes(r["word"]) != END, -r["n"], bytes(r["word"])))  # the end token is class 0
     words = [bytes(r["word"]) for r in top]
-    own = dict.fromkeys(words[:OWN_CLASSES])
-    shared_total, shared_distinct = np.zeros(ENDINGS, np.int64), np.zeros(ENDINGS, np.int64)
-    for r in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
-        shared_total[r["ending"]], shared_distinct[r["ending"]] = r["n"], r["v"]
-    total, distinct = int(shared_total.sum()), int(shared_distinct.sum())
     n = np.array([r["n"] for r in top], np.int64)
-    for word, times in zip(own, n):
-        shared_total[ending(word)] -= times
-        shared_distinct[ending(word)] -= 1
-    classes = np.array([i if i < OWN_CLASSES else OWN_CLASSES + ending(w) for i, w in enumerate(words)], np.int64)
+    rare_total, rare_distinct = np.zeros(ENDINGS, np.int64), np.zeros(ENDINGS, np.int64)
+    for r in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
+        rare_total[r["ending"]], rare_distinct[r["ending"]] = r["n"], r["v"]
+    distinct = int(rare_distinct.sum())
+    endings = np.fromiter(map(ending, words), np.int64, len(words))
+    np.subtract.at(rare_total, endings, n)
+    np.subtract.at(rare_distinct, endings, 1)
+    place = np.arange(len(words))
+    classes = np.concatenate([np.where(place < OWN_CLASSES, place, OWN_CLASSES + endings), OWN_CLASSES + np.arange(ENDINGS)])
+    entries = np.concatenate([n, rare_total])
     by_class = np.zeros(CLASSES, np.int64)
-    by_class[:len(own)] = n[:OWN_CLASSES]
-    by_class[OWN_CLASSES:] = shared_total
-    return Vocabulary(total, distinct, Head(zip(words, range(len(words)))), n,
-                      np.concatenate([classes, OWN_CLASSES + np.arange(ENDINGS)]), shared_total, shared_distinct, by_class)
+    np.add.at(by_class, classes, entries)
+    return Vocabulary(total, distinct, Head(zip(words, range(len(words)))), n, classes, entries, rare_total, rare_distinct, by_class)
 
 
 class LogBilinear:
-    """The model's parameters as one matrix of ``WIDTH`` columns: class vectors, two context matrices, biases."""
+    """The model's parameters as one matrix of ``WIDTH`` columns.
 
-    def __init__(self, parameters: np.ndarray):
+    Its rows are class vectors, two context matrices, class biases, and then the
+    vectors and biases of ``words`` entries of the vocabulary.
+    """
+
+    def __init__(self, parameters: np.ndarray, words: int):
         self.parameters = parameters
+        bias, word, word_bias = np.cumsum([CLASSES + 2 * WIDTH, -(-CLASSES // WIDTH), words])
         self.vectors = parameters[:CLASSES]
-        self.context = parameters[CLASSES:CLASSES + 2 * WIDTH].reshape(2, WIDTH, WIDTH)
-        self.bias = parameters[CLASSES + 2 * WIDTH:].reshape(-1)[:CLASSES]
+        self.context = parameters[CLASSES:bias].reshape(2, WIDTH, WIDTH)
+        self.bias = parameters[bias:word].reshape(-1)[:CLASSES]
+        self.class_rows = parameters[:word]
+        self.word_vectors = parameters[word:word_bias]
+        self.word_bias = parameters[word_bias:].reshape(-1)[:words]
 
     @classmethod
-    def start(cls, class_total: np.ndarray, seed: int = 1) -> LogBilinear:
-        """Small random vectors, and biases that give every class its share of the corpus."""
-        model = cls(np.random.default_rng(seed).normal(0, 0.1, (CLASSES + 2 * WIDTH + -(-CLASSES // WIDTH), WIDTH)).astype(np.float32))
-        share = (class_total + 0.5) / (class_total + 0.5).sum()
+    def start(cls, vocab: Vocabulary, seed: int = 1) -> LogBilinear:
+        """Small random vectors, and biases that give classes and words their share of the corpus."""
+        words = len(vocab.entries)
+        rows = CLASSES + 2 * WIDTH + -(-CLASSES // WIDTH) + words + -(-words // WIDTH)
+        model = cls(np.random.default_rng(seed).normal(0, 0.1, (rows, WIDTH)).astype(np.float32), words)
+        share = (vocab.class_total + 0.5) / (vocab.class_total + 0.5).sum()
         model.context[:] = np.eye(WIDTH) * 0.5
         model.bias[:] = np.log(share)
+        model.word_bias[:] = WordNoise(vocab).log_share
         return model
 
-    def train(self, batches: Iterator[np.ndarray], noise_share: np.ndarray, seed: int, rate: float = 0.1) -> int:
-        """Noise-contrastive estimation over ``(token, one before, two before)`` columns; the number of tokens seen."""
+    def train(self, batches: Iterator[np.ndarray], vocab: Vocabulary, seed: int, rate: float = 0.1) -> int:
+        """Noise-contrastive estimation over ``(class, one before, two before, word)`` columns; the number of tokens seen."""
         rng = np.random.default_rng(seed)
+        noise_share = (vocab.class_total + 1) ** 0.75
+        noise_share /= noise_share.sum()
         expected = np.log(NOISE * noise_share).astype(np.float32)
         edges = np.cumsum(noise_share)
-        squares = np.full_like(self.parameters, 1e-3)
-        step = np.zeros_like(self.parameters)
-        view = LogBilinear(step)
+        squares = np.full_like(self.class_rows, 1e-3)
+        step = np.zeros_like(self.class_rows)
+        view = LogBilinear(step, 0)
+        inside = WordTrainer(self, vocab, rng, rate)
         seen = 0
-        for token, before, earlier in batches:
+        for token, before, earlier, word in batches:
             n = len(token)
             seen += n
             noise = np.minimum(np.searchsorted(edges, rng.random(NOISE)), CLASSES - 1)
@@ -157,18 +187,37 @@ class LogBilinear:
             up = 1 / (1 + np.exp(np.clip(hit, -30, 30)))
             down = -1 / (1 + np.exp(np.clip(-miss, -30, 30)))
             change = up[:, None] * target + down @ other
+            shared = np.flatnonzero(token >= OWN_CLASSES)
+            change[shared] += inside.learn(guess[shared], word[shared], token[shared])
             step[:] = 0
-            for rows, values in ((token, up[:, None] * guess), (before, change @ self.context[0].T), (earlier, change @ self.context[1].T)):
-                at = (rows[:, None] * WIDTH + np.arange(WIDTH)).ravel()
-                view.vectors[:] += np.bincount(at, values.ravel(), CLASSES * WIDTH).reshape(CLASSES, WIDTH)
+            rows = np.concatenate([token, before, earlier])
+            values = np.concatenate([(up[:, None] * guess).T, self.context[0] @ change.T, self.context[1] @ change.T], axis=1)
+            for column in range(WIDTH):
+                view.vectors[:, column] = np.bincount(rows, values[column], CLASSES)
             np.add.at(view.vectors, noise, down.T @ guess)
             view.context[0], view.context[1] = near.T @ change, far.T @ change
             view.bias[:] = np.bincount(token, up, CLASSES) + np.bincount(noise, down.sum(0), CLASSES)
             step /= n
             squares += step ** 2
-            self.parameters += rate * step / np.sqrt(squares)
+            self.class_rows += rate * step / np.sqrt(squares)
+        inside.step()
         return seen
 
+    def word_logs(self, before: np.ndarray, earlier: np.ndarray, words: np.ndarray, members: np.ndarray) -> np.ndarray:
+        """Log probability of each word among ``members``, the sorted entries of its class, after each two classes."""
+        vectors, place = self.word_vectors[members].T, np.searchsorted(members, words)
+        own, weights = np.zeros(len(words)), []
+        for context, classes, bias in ((self.context[0], before, self.word_bias[members]), (self.context[1], earlier, 0)):
+            distinct, at = np.unique(classes, return_inverse=True)
+            scores = self.vectors[distinct] @ context @ vectors + bias
+            top = scores.max(axis=1, keepdims=True)
+            own += scores[at, place] - top[at, 0]
+            weights.append((np.exp(scores - top), at))
+        # The sum over all members of exp(near) * exp(far), for some tokens at a time.
+        (near, n), (far, f) = weights
+        total = [np.einsum("tm,tm->t", near[n[i:i + 256]], far[f[i:i + 256]]) for i in range(0, len(words), 256)]
+        return own - np.log(np.maximum(np.concatenate(total), 1e-37))
+
     def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Scores of every class after each class one and two before, and every context's log normaliser."""
         near = self.vectors @ self.context[0] @ self.vectors.T + self.bias
@@ -183,10 +232,78 @@ class LogBilinear:
         return near, far, normaliser
 
 
-def _contexts(classes: np.ndarray) -> np.ndarray:
-    """Each token of a text with the two before it; the text's start looks like two ends."""
+class WordNoise:
+    """Each entry's share of its class, and entries drawn by it."""
+
+    def __init__(self, vocab: Vocabulary):
+        weight = vocab.entries + 1.0
+        self.log_share = np.log(weight / np.bincount(vocab.classes, weight, CLASSES)[vocab.classes]).astype(np.float32)
+        self.order = np.argsort(vocab.classes, kind="stable")
+        self.edges = np.cumsum(weight[self.order])
+        mass = np.bincount(vocab.classes, weight, CLASSES)
+        self.start, self.mass = np.cumsum(mass) - mass, mass
+
+    def draw(self, classes: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+        at = self.start[classes][:, None] + rng.random((len(classes), WORD_NOISE)) * self.mass[classes][:, None]
+        return self.order[np.minimum(np.searchsorted(self.edges, at, side="right"), len(self.order) - 1)]
+
+
+class WordTrainer:
+    """Trains the vectors of words inside shared classes against other words of their class."""
+
+    def __init__(self, model: LogBilinear, vocab: Vocabulary, rng: np.random.Generator, rate: float):
+        self.model, self.rng, self.rate = model, rng, rate
+        self.noise = WordNoise(vocab)
+        self.expected = self.noise.log_share + np.float32(np.log(WORD_NOISE))
+        # One column for each of a word's components and one for its bias.
+        self.squares = np.ones((WIDTH + 1, len(vocab.entries)), np.float32)
+        self.waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+    def learn(self, guess: np.ndarray, words: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Notes what the words should change and returns what their contexts should."""
+        chosen = np.column_stack([words, self.noise.draw(classes, self.rng)])
+        vectors = self.model.word_vectors[chosen]
+        score = np.einsum("nw,nkw->nk", guess, vectors) + self.model.word_bias[chosen] - self.expected[chosen]
+        error = -1 / (1 + np.exp(np.clip(-score, -30, 30)))
+        error[:, 0] += 1
+        self.waiting.append((chosen, error, guess))
+        if len(self.waiting) == WORD_STEP:
+            self.step()
+        return np.einsum("nk,nkw->nw", error, vectors)
+
+    def step(self) -> None:
+        if not self.waiting:
+            return
+        chosen, error, guess = (np.concatenate(x) for x in zip(*self.waiting))
+        self.waiting = []
+        rows, size = chosen.ravel(), self.squares.shape[1]
+        for column, values in enumerate((*guess.T, np.ones(len(guess), np.float32))):
+            step = np.bincount(rows, (error * values[:, None]).ravel(), size).astype(np.float32)
+            self.squares[column] += step ** 2
+            into = self.model.word_vectors[:, column] if column < WIDTH else self.model.word_bias
+            into += self.rate * step / np.sqrt(self.squares[column])
+
+
+def _contexts(classes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Each token's class with the two before it, and its word; the text's start looks like two ends."""
     padded = np.concatenate([[0, 0], classes])
-    return np.stack([classes, padded[1:-1], padded[:-2]])
+    return np.stack([classes, padded[1:-1], padded[:-2], words])
+
+
+def token_logs(model: LogBilinear, vocab: Vocabulary, contexts: np.ndarray, near: np.ndarray, far: np.ndarray,
+               normaliser: np.ndarray) -> np.ndarray:
+    """Log probability of every token's class, and of its entry within a shared class."""
+    classes, before, earlier, words = contexts
+    logs = (near[before, classes] + far[earlier, classes] - normaliser[before, earlier]).astype(np.float64)
+    members = np.argsort(vocab.classes, kind="stable")
+    starts = np.searchsorted(vocab.classes[members], np.arange(CLASSES + 1))
+    order = np.argsort(classes, kind="stable")
+    tokens_at = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+    for c in range(OWN_CLASSES, CLASSES):
+        chosen = order[tokens_at[c]:tokens_at[c + 1]]
+        if len(chosen):
+            logs[chosen] += model.word_logs(before[chosen], earlier[chosen], words[chosen], members[starts[c]:starts[c + 1]])
+    return logs
 
 
 def train(texts: DataFrame, words: Vocabulary, model: LogBilinear) -> LogBilinear:
@@ -196,24 +313,24 @@ def train(texts: DataFrame, words: Vocabulary, model: LogBilinear) -> LogBilinea
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab, start = shared.value
-        own = LogBilinear(start.copy())
-        noise = (vocab.class_total + 1) ** 0.75
-        seen = own.train(_minibatches(batches, vocab), noise / noise.sum(), seed=1)
+        own = LogBilinear(start.copy(), len(vocab.entries))
+        seen = own.train(_minibatches(batches, vocab), vocab, seed=1)
         if seen:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(start))), pa.array(np.full(len(start), seen)), *(pa.array(c) for c in own.parameters.T.astype(float) * seen)],
+                [pa.array(np.arange(len(start))), pa.array(np.full(len(start), seen)), *map(pa.array, own.parameters.T.astype(float) * seen)],
                 ["row", "seen", *names])
 
     parts = texts.mapInArrow(learn, "row long, seen long, " + ", ".join(f"{n} double" for n in names))
-    rows = parts.groupBy("row").agg(*[(F.sum(n) / F.sum("seen")).alias(n) for n in names]).orderBy("row").collect()
-    return LogBilinear(np.array([r[1:] for r in rows], np.float32)) if rows else model
+    rows = parts.groupBy("row").agg(*[(F.sum(n) / F.sum("seen")).cast("float").alias(n) for n in names]).orderBy("row").toArrow()
+    return LogBilinear(np.column_stack([rows[n].to_numpy() for n in names]), len(words.entries)) if rows.num_rows else model
 
 
 def _minibatches(batches: Iterator[pa.RecordBatch], vocab: Vocabulary) -> Iterator[np.ndarray]:
     waiting, size = [], 0
     for batch in batches:
         for text in batch.column(0):
-            waiting.append(_contexts(vocab.classes[vocab.numbers(tokens(text.as_py()))]))
+            words = vocab.numbers(tokens(text.as_py()))
+            waiting.append(_contexts(vocab.classes[words], words))
             size += waiting[-1].shape[1]
             if size >= BATCH:
                 joined = np.concatenate(waiting, axis=1)
@@ -236,33 +353,37 @@ def score_texts(docs: DataFrame, trains: Column, *, id_col: str = "doc_id", text
     texts = docs.where(F.coalesce(trains, F.lit(False))).select(F.col(text_col).alias("text"))
     counts = stored(count_tokens(texts))
     words = vocabulary(counts)
-    model = LogBilinear.start(words.class_total)
+    model = LogBilinear.start(words)
     # A first round over one text in sixteen gives all tasks a common start for the round over everything.
     for part in (texts.where(F.pmod(F.xxhash64("text"), F.lit(16)) == 0), texts):
         model = train(part, words, model)
-    shared = docs.sparkSession.sparkContext.broadcast((words, *model.tables()))
+    shared = docs.sparkSession.sparkContext.broadcast((words, model.parameters, *model.tables()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocab, near, far, normaliser = shared.value
+        vocab, parameters, near, far, normaliser = shared.value
+        trained = LogBilinear(parameters, len(vocab.entries))
         size = len(vocab.head)
         logs = np.concatenate([np.log10(vocab.counts + 1.0), np.zeros(ENDINGS)])
-        inside = np.zeros(CLASSES)
-        inside[OWN_CLASSES:] = np.log10(vocab.shared_total + vocab.shared_distinct + 1.0)
+        rare_logs = np.concatenate([np.zeros(size), np.log10(vocab.rare_total + vocab.rare_distinct + 1.0)])
         every = np.log10(vocab.total + vocab.distinct + 1.0)
+
+        def scores(texts: list[list[bytes]]) -> tuple[list[np.ndarray], list[float]]:
+            """Each text's word numbers and its log probability, rare words counted as one."""
+            numbers = [vocab.numbers(found) for found in texts]
+            logs_of = token_logs(trained, vocab, np.concatenate([_contexts(vocab.classes[n], n) for n in numbers], axis=1), near, far, normaliser)
+            ends = np.cumsum([len(n) for n in numbers])
+            return numbers, [logs_of[end - len(n):end].sum() for n, end in zip(numbers, ends)]
+
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 out, source = [], []
                 part = batch.slice(at, 500)
-                for place, (row, text) in enumerate(zip(part.column("row").to_pylist(), part.column("text"))):
-                    found = tokens(text.as_py())
-                    numbers = vocab.numbers(found)
-                    classes, before, earlier = _contexts(vocab.classes[numbers])
-                    word_logs = logs[numbers]
-                    lbl = (near[before, classes] + far[earlier, classes] - normaliser[before, earlier]).sum(dtype=np.float64)
+                texts = [tokens(text.as_py()) for text in part.column("text")]
+                for place, (row, found, numbers, lbl) in enumerate(zip(part.column("row").to_pylist(), texts, *scores(texts))):
                     rare = numbers >= size
                     # Words and a text's own row share one table; a word never holds a space.
-                    out.append((row, b" %d" % row, 0, len(found), len(found) - int(rare.sum()), word_logs.sum() - every * len(found),
-                                lbl / np.log(10) + word_logs[classes >= OWN_CLASSES].sum() - inside[classes].sum()))
+                    out.append((row, b" %d" % row, 0, len(found), len(found) - int(rare.sum()), logs[numbers].sum() - every * len(found),
+                                lbl / np.log(10) - rare_logs[numbers].sum()))
                     out += [(row, w, n, 0, 0, 0.0, 0.0) for w, n in Counter(found[i] for i in np.flatnonzero(rare)).items()]
                     source += [place] + [None] * (len(out) - len(source) - 1)
                 own = part.select(["id", "trains"]).take(pa.array(source, pa.int64()))

@@ -7,14 +7,33 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from edgeforge.llm.language_model import CLASSES, LogBilinear, score_texts, tokens
+from edgeforge.llm.language_model import (CLASSES, ENDINGS, OWN_CLASSES, LogBilinear, count_tokens, head_share, score_texts, token_logs, tokens, train,
+                                            vocabulary)
 
 
-def test_every_context_is_normalised():
-    model = LogBilinear.start(np.arange(CLASSES))
-    near, far, normaliser = model.tables()
+def test_every_context_is_normalised(spark):
+    texts = spark.createDataFrame([(" ".join(f"w{i}x{i % 7}" for i in range(n)),) for n in (900, 1500, 40)], "text string")
+    words = vocabulary(count_tokens(texts))
+    model = train(texts, words, LogBilinear.start(words))
+    tables = model.tables()
+    entries = np.arange(len(words.entries))
+    assert len(entries) == 1501 + ENDINGS
     for before, earlier in ((0, 0), (5, 700), (CLASSES - 1, 3)):
-        assert abs(np.exp(near[before] + far[earlier] - normaliser[before, earlier]).sum() - 1) < 1e-3
+        contexts = np.stack([words.classes, np.full(len(entries), before), np.full(len(entries), earlier), entries])
+        logs = token_logs(model, words, contexts, *tables)
+        assert abs(np.exp(logs).sum() - 1) < 1e-3
+        # The same by one plain formula for each class and each word of a class.
+        guess = model.vectors[before] @ model.context[0] + model.vectors[earlier] @ model.context[1]
+        of_class = np.exp(model.vectors @ guess + model.bias)
+        of_word = np.exp(model.word_vectors @ guess + model.word_bias)
+        plain = of_class[words.classes] / of_class.sum()
+        shared = words.classes >= OWN_CLASSES
+        plain[shared] *= (of_word / np.bincount(words.classes, of_word)[words.classes])[shared]
+        assert np.allclose(np.exp(logs), plain, rtol=1e-3)
+
+
+def test_more_words_have_vectors_in_larger_corpora():
+    assert head_share(10 ** 6) < head_share(10 ** 9) < head_share(10 ** 13) < 10 ** 7
 
 
 def test_scores_of_seen_and_unseen_texts(spark):

@@ -31,7 +31,7 @@ def test_unseen_texts_are_told_apart():
 def test_words_tell_texts_of_equal_shape_apart():
     rng = random.Random(4)
     lists = (["cheap", "pills", "offer", "casino", "winner"], ["river", "stone", "garden", "letter", "morning"])
-    text = lambda good: " ".join(rng.choices(lists[good], k=12)) + "."
+    text = lambda good: " ".join(rng.choices(lists[int(good)], k=12)) + "."
     good = np.arange(200) % 2 == 1
     model = fit([text(g) for g in good], good)
     assert min(model.score(text(1)) for _ in range(50)) > 0.7 > 0.3 > max(model.score(text(0)) for _ in range(50))
