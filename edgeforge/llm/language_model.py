@@ -134,6 +134,15 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(total, distinct, Head(zip(words, range(len(words)))), n, classes, entries, rare_total, rare_distinct, by_class)
 
 
+def _logistic(x: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(-x)) for any x, written over ``x``."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x += 1
+    x *= 0.5
+    return x
+
+
 class LogBilinear:
     """The model's parameters as one matrix of ``WIDTH`` columns.
 
@@ -184,8 +193,8 @@ class LogBilinear:
             target, other = self.vectors[token], self.vectors[noise]
             hit = (guess * target).sum(1) + self.bias[token] - expected[token]
             miss = guess @ other.T + (self.bias[noise] - expected[noise])
-            up = 1 / (1 + np.exp(np.clip(hit, -30, 30)))
-            down = -1 / (1 + np.exp(np.clip(-miss, -30, 30)))
+            up = 1 - _logistic(hit)
+            down = -_logistic(miss)
             change = up[:, None] * target + down @ other
             shared = np.flatnonzero(token >= OWN_CLASSES)
             change[shared] += inside.learn(guess[shared], word[shared], token[shared])
@@ -208,7 +217,8 @@ class LogBilinear:
         vectors, place = self.word_vectors[members].T, np.searchsorted(members, words)
         own, weights = np.zeros(len(words)), []
         for context, classes, bias in ((self.context[0], before, self.word_bias[members]), (self.context[1], earlier, 0)):
-            distinct, at = np.unique(classes, return_inverse=True)
+            present = np.bincount(classes, minlength=CLASSES) > 0
+            distinct, at = np.flatnonzero(present), (np.cumsum(present) - 1)[classes]
             scores = self.vectors[distinct] @ context @ vectors + bias
             top = scores.max(axis=1, keepdims=True)
             own += scores[at, place] - top[at, 0]
@@ -264,7 +274,7 @@ class WordTrainer:
         chosen = np.column_stack([words, self.noise.draw(classes, self.rng)])
         vectors = self.model.word_vectors[chosen]
         score = np.einsum("nw,nkw->nk", guess, vectors) + self.model.word_bias[chosen] - self.expected[chosen]
-        error = -1 / (1 + np.exp(np.clip(-score, -30, 30)))
+        error = -_logistic(score)
         error[:, 0] += 1
         self.waiting.append((chosen, error, guess))
         if len(self.waiting) == WORD_STEP:
@@ -297,7 +307,7 @@ def token_logs(model: LogBilinear, vocab: Vocabulary, contexts: np.ndarray, near
     logs = (near[before, classes] + far[earlier, classes] - normaliser[before, earlier]).astype(np.float64)
     members = np.argsort(vocab.classes, kind="stable")
     starts = np.searchsorted(vocab.classes[members], np.arange(CLASSES + 1))
-    order = np.argsort(classes, kind="stable")
+    order = np.argsort(classes.astype(np.int16), kind="stable")  # a radix sort, as numbers are short
     tokens_at = np.searchsorted(classes[order], np.arange(CLASSES + 1))
     for c in range(OWN_CLASSES, CLASSES):
         chosen = order[tokens_at[c]:tokens_at[c + 1]]
