@@ -7,21 +7,30 @@ probable part; a query visits the parts that the classifier finds most
 probable for it and ranks all vectors there by their exact inner product. How
 many parts it has to visit for the recall asked for depends on how clustered
 the vectors are, and is measured on the sample.
+
+Parts that hold too many vectors are cut again in the same way, each with a
+sample and a classifier of its own, so a query on clustered vectors meets about
+as many of them in a large table as in a small one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
-# Vectors and queries that meet in one task.
+# Vectors and queries that meet in one task, and queries that it compares at once.
 BLOCK_VECTORS = 8192
-BLOCK_QUERIES = 1024
+BLOCK_QUERIES = 4096
+STEP_QUERIES = 512
+
+ROOT = 1
+ROUTER_BYTES = 64 << 20  # all classifiers together, as every task holds them; larger parts then stay whole
 
 
 def usable(vector: Column) -> Column:
@@ -85,6 +94,33 @@ class Router:
         return np.argsort(-self.scores(vectors), axis=1, kind="stable")
 
 
+@dataclass(frozen=True)
+class Routers:
+    """A tree of routers. Part ``i`` of node ``n`` is node ``n * parts + i``; nodes without a router hold vectors."""
+
+    parts: int
+    nodes: dict[int, Router]
+
+    def reached(self, vectors: np.ndarray, *, home: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of ``vectors`` and the parts that they visit, or only the one part where each is stored."""
+        row, node = np.arange(len(vectors)), np.full(len(vectors), ROOT)
+        rows, nodes = [row[:0]], [node[:0]]
+        while len(row):
+            order = np.argsort(node, kind="stable")
+            below = []
+            for here in np.split(order, np.flatnonzero(np.diff(node[order])) + 1):
+                at = int(node[here[0]])
+                if at not in self.nodes:
+                    rows.append(row[here])
+                    nodes.append(node[here])
+                    continue
+                router = self.nodes[at]
+                best = router.best(vectors[row[here]])[:, :1 if home else router.visits]
+                below.append((np.repeat(row[here], best.shape[1]), at * self.parts + best.ravel()))
+            row, node = (np.concatenate(x) for x in zip(*below)) if below else (row[:0], node[:0])
+        return np.concatenate(rows), np.concatenate(nodes)
+
+
 def _extended(vectors: np.ndarray) -> np.ndarray:
     """Unit vectors with the logarithm of their length and a constant."""
     length = np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -152,28 +188,87 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.array(vectors.tolist(), np.float64)
 
 
-def search(vectors: DataFrame, is_query: Column, *, k: int = 20, parts: int = 16, recall: float = 0.95,
+def fit_routers(vectors: DataFrame, rows: int, width: int, *, parts: int, part_rows: int, recall: float, sample_rows: int) -> Routers:
+    """Cuts ``vectors`` (one column, ``vector``), and then every part of more than ``part_rows`` rows, into ``parts`` parts.
+
+    Each classifier is fitted in a task of its own on about ``sample_rows`` rows.
+    """
+    depth = 1 + max(0, math.ceil(math.log(max(rows, 1) / (part_rows * parts), parts)))
+    most = max(1, ROUTER_BYTES // (8 * parts * (width + 2)))
+    routers, sizes = Routers(parts, {}), {ROOT: rows}
+
+    def fit(key: tuple, sample: pd.DataFrame) -> pd.DataFrame:
+        router = fit_router(_matrix(sample["vector"]), parts, recall ** (1 / depth))
+        return pd.DataFrame({"part": [key[0]], "visits": [router.visits], "weights": [router.weights.tobytes()]})
+
+    for _ in range(depth):
+        large = sorted((part for part, size in sizes.items() if part == ROOT or size > part_rows), key=lambda p: (-sizes[p], p))
+        large = large[:most - len(routers.nodes)]
+        if not large:
+            break
+        shares = F.broadcast(vectors.sparkSession.createDataFrame(
+            [(part, sample_rows / max(sizes[part], 1)) for part in large], "part long, share double"))
+        sample = vectors.withColumn("part", stored_in(routers)("vector")).join(shares, "part").where(F.rand(1) < F.col("share"))
+        fitted = sample.groupBy("part").applyInPandas(fit, "part long, visits int, weights binary").collect()
+        routers = Routers(parts, routers.nodes | {
+            r.part: Router(np.frombuffer(r.weights).reshape(width + 2, -1), r.visits) for r in fitted})
+        if len(routers.nodes) < most and depth > 1:
+            sizes = {r.part: r["count"] for r in vectors.groupBy(stored_in(routers)("vector").alias("part")).count().collect()
+                     if r.part not in routers.nodes}
+        else:
+            break
+    return routers
+
+
+def stored_in(routers: Routers):
+    """A function from a vector column to the part where each vector is stored."""
+    @F.pandas_udf("long")
+    def part(vector: pd.Series) -> pd.Series:
+        row, node = routers.reached(_matrix(vector), home=True)
+        return pd.Series(node[np.argsort(row)])
+    return part
+
+
+def search(vectors: DataFrame, is_query: Column, *, k: int = 20, parts: int = 16, part_rows: int = 32768, recall: float = 0.95,
            sample_rows: int = 8192, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest found for every row where ``is_query``.
 
-    All rows are candidates, whatever part they lie in; only the router is
-    fitted on a sample, of at most ``sample_rows`` rows. Crowded parts (or one
-    vector repeated many times) are searched in blocks of a fixed size. Rows
-    without an id or a usable vector take no part, and a repeated id is one
-    row for each of its vectors. Vectors must have equal lengths.
+    All rows are candidates, whatever part they lie in; only the classifiers are
+    fitted on samples, of about ``sample_rows`` rows. Crowded parts (or one
+    vector repeated many times) are searched in blocks of a fixed size. A query
+    whose parts hold too few rows visits the largest parts too. Rows
+    without an id or a usable vector take no part, nor do vectors of another
+    length than most have. A repeated id is one row for each of its vectors.
     """
-    good = vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"),
+    kind = vectors.schema[vector_col].dataType
+    exact = "array<float>" if isinstance(kind, ArrayType) and isinstance(kind.elementType, FloatType) else "array<double>"
+    good = vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast(exact).alias("vector"),
                           F.coalesce(is_query, F.lit(False)).alias("asks")).where(
         F.col("vec_id").isNotNull() & usable(F.col("vector")))
-    taken = good.select("vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toPandas()
-    router = fit_router(_matrix(taken["vector"]) if len(taken) else np.empty((0, 0)), parts, recall)
-
-    @F.pandas_udf("array<int>")
-    def route(vector: pd.Series) -> pd.Series:
-        return pd.Series(router.best(_matrix(vector))[:, :router.visits].tolist())
-
-    routed = good.withColumn("parts", route("vector")).withColumn("part", F.get("parts", F.lit(0))).checkpoint()
-    asking = routed.where("asks").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.explode("parts").alias("part"))
+    usual = good.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    width, rows = (usual["width"], usual["count"]) if usual else (0, 0)
+    good = good.where(F.size("vector") == width)
+    routers = fit_routers(good.select("vector"), rows, width, parts=parts, part_rows=part_rows, recall=recall, sample_rows=sample_rows)
+    routed = good.withColumn("part", stored_in(routers)("vector")).checkpoint()
+    # One entry for each part; their number is bounded by ROUTER_BYTES.
+    held = {r.part: r["count"] for r in routed.groupBy("part").count().collect()}
+    largest = sorted(held, key=lambda part: (-held[part], part))
+
+    @F.pandas_udf("array<long>")
+    def visited(vector: pd.Series) -> pd.Series:
+        row, node = routers.reached(_matrix(vector))
+        order = np.argsort(row, kind="stable")
+        found = [x.tolist() for x in np.split(node[order], np.flatnonzero(np.diff(row[order])) + 1)]
+        for seen in found:
+            met, more = sum(held.get(part, 0) for part in seen), iter(largest)
+            while met <= k and (part := next(more, None)) is not None:
+                if part not in seen:
+                    seen.append(part)
+                    met += held[part]
+        return pd.Series(found)
+
+    asking = routed.where("asks").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), visited("vector").alias("parts"))
+    asking = asking.checkpoint().withColumn("part", F.explode("parts")).drop("parts")
     blocks = lambda rows, size, name: rows.groupBy("part").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
     # One row for each part.
     sizes = F.broadcast(blocks(routed, BLOCK_VECTORS, "blocks").join(blocks(asking, BLOCK_QUERIES, "query_blocks"), "part").checkpoint())
@@ -187,7 +282,9 @@ def search(vectors: DataFrame, is_query: Column, *, k: int = 20, parts: int = 16
     def rank(asking: pd.DataFrame, lying: pd.DataFrame) -> pd.DataFrame:
         if asking.empty or lying.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return nearest(_matrix(asking["query"]), asking["query_id"].to_numpy(), _matrix(lying["vector"]), lying["vec_id"].to_numpy(), k)
+        query, query_ids, vector, ids = _matrix(asking["query"]), asking["query_id"].to_numpy(), _matrix(lying["vector"]), lying["vec_id"].to_numpy()
+        return pd.concat([nearest(query[at:at + STEP_QUERIES], query_ids[at:at + STEP_QUERIES], vector, ids, k)
+                          for at in range(0, len(query), STEP_QUERIES)])
 
     cell = ["part", "block", "query_block"]
     found = queries.groupBy(*cell).cogroup(stored.groupBy(*cell)).applyInPandas(rank, "query_id long, vec_id long, score double")
