@@ -81,11 +81,12 @@ def near_copy_components(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every page as it is read back from a newly written web archive."""
+    """Every page as it is found by its address in a newly written web archive."""
     folder = f"{checkpoint_root(spark)}/web-archives/{uuid.uuid4().hex}"
-    directory = web_archive.write_archive(table(spark, source_dir, "pages"), folder, least_revisit_bytes=0)
+    pages = table(spark, source_dir, "pages")
+    directory = web_archive.write_archive(pages, folder, least_revisit_bytes=0)
     number = lambda urn: F.regexp_extract(urn, r"^urn:page:(-?\d+)$", 1).try_cast("long")
-    return web_archive.read_archive(directory, folder, with_payload=False).select(
+    return web_archive.look_up(directory, folder, pages.select(web_archive.url_key(F.col("url"))), with_payload=False).select(
         number(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         number(F.col("refers_to")).alias("refers_to"))
 

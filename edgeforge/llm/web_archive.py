@@ -5,6 +5,7 @@ together, and written as gzipped WARC records. The index lists every record's
 key and place in compressed blocks; a sparse directory keeps the first and last
 key of each block and where it lies. A lookup binary-searches the directory,
 reads one block, binary-searches that, and reads only the records it needs.
+:func:`look_up` does so for any number of addresses, spread over the cluster.
 
 Tasks write files under names of their own and report them in the directory,
 which Spark commits as a whole: files of tasks that were lost or repeated are
@@ -35,6 +36,8 @@ from edgeforge.llm.store import stored
 BLOCK_RECORDS = 1000
 BLOCK_BYTES = 8 << 20  # of compressed records, after which a block ends early
 GZIP_LEVEL = 2
+RANGE_BLOCKS = 64  # blocks of the directory that a lookup searches together
+MOST_RANGES = 4096  # ranges of the directory, which every task of a lookup holds; larger archives have longer ones
 DIRECTORY = "first_key string, last_key string, records long, index_file string, at long, size long, warc_file string, warc_at long, warc_size long"
 RECORDS = "record_id string, url string, record_type string, refers_to string, payload_digest string, payload_bytes long, payload binary"
 
@@ -145,6 +148,29 @@ def write_archive(pages: DataFrame, folder: str, *, id_col: str = "page_id", url
     return stored(planned.mapInArrow(write, DIRECTORY))
 
 
+def _fetched(filesystem: FileSystem, root: str, block: tuple, asked: Sequence[str] | None, with_payload: bool) -> pd.DataFrame:
+    """A block's records, all or those with the ``asked`` keys; records that lie side by side are read at once."""
+    with filesystem.open_input_file(f"{root}/{block.index_file}") as index:
+        lines = [json.loads(x) for x in zlib.decompress(index.read_at(block.size, block.at), 31).split(b"\n")]
+    if asked is None:
+        spans = [(0, len(lines))]
+    else:
+        names, spans = [line[0] for line in lines], []
+        for key in asked:
+            first, last = bisect_left(names, key), bisect_right(names, key)
+            if spans and spans[-1][1] == first:
+                spans[-1] = (spans[-1][0], last)
+            elif first < last:
+                spans.append((first, last))
+    found = []
+    with filesystem.open_input_file(f"{root}/{block.warc_file}") as warc:
+        for first, last in spans:
+            start, end = lines[first][1], lines[last - 1][1] + lines[last - 1][2]
+            data = memoryview(warc.read_at(end - start, block.warc_at + start))
+            found += [_parsed(zlib.decompress(data[at - start:at - start + size], 31), with_payload) for _, at, size in lines[first:last]]
+    return pd.DataFrame(found, columns=[c.split()[0] for c in RECORDS.split(", ")])
+
+
 def read_archive(directory: DataFrame, folder: str, *, keys: Sequence[str] | None = None, with_payload: bool = True) -> DataFrame:
     """The archive's records, all of them or those with any of the given :func:`url_key` values.
 
@@ -158,19 +184,47 @@ def read_archive(directory: DataFrame, folder: str, *, keys: Sequence[str] | Non
         for batch in batches:
             for block in batch.itertuples():
                 asked = None if wanted is None else wanted[bisect_left(wanted, block.first_key):bisect_right(wanted, block.last_key)]
-                if asked == []:
-                    continue
-                with filesystem.open_input_file(f"{root}/{block.index_file}") as index:
-                    lines = [json.loads(x) for x in zlib.decompress(index.read_at(block.size, block.at), 31).split(b"\n")]
-                with filesystem.open_input_file(f"{root}/{block.warc_file}") as warc:
-                    if asked is None:
-                        data = memoryview(warc.read_at(block.warc_size, block.warc_at))
-                        found = [_parsed(zlib.decompress(data[at:at + size], 31), with_payload) for _, at, size in lines]
-                    else:
-                        names = [line[0] for line in lines]
-                        places = (i for key in asked for i in range(bisect_left(names, key), bisect_right(names, key)))
-                        found = [_parsed(zlib.decompress(warc.read_at(lines[i][2], block.warc_at + lines[i][1]), 31), with_payload) for i in places]
-                yield pd.DataFrame(found, columns=[c.split()[0] for c in RECORDS.split(", ")])
+                if asked != []:
+                    yield _fetched(filesystem, root, block, asked, with_payload)
 
     tasks = int(directory.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return directory.repartition(max(1, min(directory.count(), tasks))).mapInPandas(read, RECORDS)
+
+
+def look_up(directory: DataFrame, folder: str, keys: DataFrame, *, with_payload: bool = True) -> DataFrame:
+    """The records with any of the :func:`url_key` values in the only column of ``keys``, however many there are.
+
+    Each record comes once, also if its key is asked for repeatedly; null keys
+    and keys that the archive lacks find nothing. Records are as in :func:`read_archive`.
+    """
+    blocks = directory.count()
+    ranges = min(MOST_RANGES, -(-blocks // RANGE_BLOCKS))
+    # Blocks with one and the same key are dealt by their place, so no range is longer than others.
+    ranged = stored(directory.repartitionByRange(max(1, ranges), "first_key", "last_key", "warc_file", "warc_at")
+                    .withColumn("range", F.spark_partition_id()))
+    ends = sorted(tuple(r) for r in ranged.groupBy("range").agg(F.min("first_key").alias("low"), F.max("last_key").alias("high"))
+                  .select("low", "high", "range").collect())
+    lows, highs, names = ([end[i] for end in ends] for i in range(3))
+
+    @F.pandas_udf("array<int>")
+    def ranges_of(key: pd.Series) -> pd.Series:
+        return pd.Series([names[bisect_left(highs, k):bisect_right(lows, k)] for k in key])
+
+    key = F.col(f"`{keys.columns[0]}`")
+    asked = keys.select(key.alias("key")).where("key is not null").distinct().withColumn("range", F.explode(ranges_of("key")))
+
+    def match(asked: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
+        wanted = sorted(asked["key"])
+        blocks["asked"] = [wanted[bisect_left(wanted, low):bisect_right(wanted, high)] for low, high in zip(blocks["first_key"], blocks["last_key"])]
+        return blocks[blocks["asked"].map(len) > 0].drop(columns="range")
+
+    matched = asked.groupBy("range").cogroup(ranged.groupBy("range")).applyInPandas(match, f"{DIRECTORY}, asked array<string>")
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, root = FileSystem.from_uri(folder)
+        for batch in batches:
+            for block in batch.itertuples():
+                yield _fetched(filesystem, root, block, list(block.asked), with_payload)
+
+    tasks = int(directory.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return matched.repartition(max(1, min(blocks, tasks))).mapInPandas(read, RECORDS)

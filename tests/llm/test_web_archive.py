@@ -4,7 +4,7 @@ import gzip
 import re
 
 from edgeforge.llm import web_archive
-from edgeforge.llm.web_archive import read_archive, url_key, write_archive
+from edgeforge.llm.web_archive import look_up, read_archive, url_key, write_archive
 
 SCHEMA = "page_id long, url string, html string, key string"
 
@@ -46,3 +46,22 @@ def test_records_are_dated(spark, tmp_path):
     write_archive(spark.createDataFrame([(1, "http://a.example", "x", "")], SCHEMA), str(tmp_path / "dated"))
     (warc,) = (tmp_path / "dated").glob("*.warc.gz")
     assert re.search(rb"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", gzip.decompress(warc.read_bytes()))
+
+
+def test_looking_up_many_addresses(spark, tmp_path, monkeypatch):
+    """Every asked record comes once, also where one address fills many blocks and ranges."""
+    monkeypatch.setattr(web_archive, "BLOCK_RECORDS", 5)
+    monkeypatch.setattr(web_archive, "RANGE_BLOCKS", 3)
+    urls = [f"http://s{i % 13}.example/{i % 70}" if i % 3 else "http://hot.example/" for i in range(600)]
+    pages = spark.createDataFrame([(i, url, f"page {i % 400}", None) for i, url in enumerate([*urls, None, "", "é", "\U0001f600", "\uffee"])], SCHEMA)
+    folder = str(tmp_path / "many")
+    directory = write_archive(pages, folder)
+    everything = sorted(map(tuple, read_archive(directory, folder).collect()), key=repr)
+    keys = pages.select(url_key(pages.url).alias("range"))  # clashes with a helper column
+    assert sorted(map(tuple, look_up(directory, folder, keys.union(keys)).collect()), key=repr) == everything
+    some = pages.where("page_id % 50 = 3 or url like '%hot%'")
+    asked = {r[0] for r in some.select("url").collect()}
+    found = look_up(directory, folder, some.select(url_key(some.url)).union(spark.sql("select 'zz)/none' union all select null"))).collect()
+    assert sorted(int(r.record_id.split(":")[-1]) for r in found) == [r.page_id for r in pages.orderBy("page_id").collect() if r.url in asked]
+    assert look_up(directory, folder, keys.limit(0)).count() == 0
+    assert look_up(write_archive(pages.limit(0), folder), folder, keys).count() == 0
