@@ -226,10 +226,14 @@ def disease_resource_overlap(edges: DataFrame, crosswalk: DataFrame) -> DataFram
 
 def one_way_links(links: DataFrame) -> DataFrame:
     """Ordered protein pairs whose reverse never occurs (self-links excluded)."""
-    pairs = links.groupBy("protein1", "protein2").agg(F.count(F.lit(1)).alias("rows"))
-    rev = pairs.select(F.col("protein1").alias("__p2"), F.col("protein2").alias("__p1"))
-    cond = (pairs["protein1"] == rev["__p1"]) & (pairs["protein2"] == rev["__p2"])
-    return pairs.where(F.col("protein1") != F.col("protein2")).join(rev, cond, "left_anti")
+    a, b = F.col("protein1"), F.col("protein2")
+    pairs = links.where(a != b).groupBy(F.least(a, b).alias("low"), F.greatest(a, b).alias("high")).agg(
+        F.count_if(a < b).alias("up"), F.count_if(a > b).alias("down"))
+    upward = F.col("up") > 0
+    return pairs.where((F.col("up") == 0) | (F.col("down") == 0)).select(
+        F.when(upward, F.col("low")).otherwise(F.col("high")).alias("protein1"),
+        F.when(upward, F.col("high")).otherwise(F.col("low")).alias("protein2"),
+        (F.col("up") + F.col("down")).alias("rows"))
 
 
 def screen_overlap(screens: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from edgeforge.plans import disease_edges as de
 from edgeforge.plans import gene_edges as ge
 from edgeforge.plans import lookups as lk
 from edgeforge.plans.build import EdgeBuild
+from edgeforge.plans.reports import one_way_links
 
 
 def plan_of(df) -> str:
@@ -43,3 +44,9 @@ def test_scans_are_pruned_and_filtered(build):
     plan = plan_of(ge.biogrid_target_target(build.raw("biogrid_interactions")))
     assert "PushedFilters: [IsNotNull(organism_a), IsNotNull(organism_b), EqualTo(organism_a,9606)" in plan
     assert "ingested_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_one_way_links(spark):
+    rows = [("a", "b"), ("b", "a"), ("a", "b"), ("a", "c"), ("a", "c"), ("d", "a"), ("e", "e"), ("a", None), (None, "a"), ("A", "a")]
+    found = one_way_links(spark.createDataFrame(rows, "protein1 string, protein2 string"))
+    assert sorted(map(tuple, found.collect())) == [("A", "a", 1), ("a", "c", 2), ("d", "a", 1)]
