@@ -3,6 +3,7 @@
 from collections import defaultdict, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from edgeforge.operators import graph as gr
 from edgeforge.operators import sketches as sk
@@ -171,3 +172,10 @@ def test_peeling_proves_core_numbers(spark, small_dir):
     ordered = sorted(rows, key=lambda r: r.peel_round)
     assert all(a.core_number <= b.core_number for a, b in zip(ordered, ordered[1:]))
     assert {r.peel_round for r in rows} == set(range(1, ordered[-1].peel_round + 1))
+
+
+def test_size_estimates_stay_small_over_many_rounds(spark):
+    links = spark.range(59).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    cores = gr.core_numbers(spark.range(60), links)
+    assert int(str(cores._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1e12
+    assert {r.core for r in cores.collect()} == {1}
