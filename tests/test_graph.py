@@ -179,3 +179,14 @@ def test_size_estimates_stay_small_over_many_rounds(spark):
     cores = gr.core_numbers(spark.range(60), links)
     assert int(str(cores._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1e12
     assert {r.core for r in cores.collect()} == {1}
+
+
+def test_cores_are_peeled_side_by_side(spark, monkeypatch):
+    stored, cut = [], gr._cut
+    monkeypatch.setattr(gr, "_cut", lambda df: stored.append(df) or cut(df))
+    # Separate groups of 2 to 20 vertices, all linked: each has a core number of its own.
+    links = [(100 * n + a, 100 * n + b) for n in range(2, 21) for a in range(n) for b in range(a + 1, n)]
+    vertices, links = gr.simple_graph(spark.createDataFrame(links, "gene_id_1 long, gene_id_2 long"))
+    rows = gr.peeling(vertices, links).collect()
+    assert {(r.id, r.core, r.round) for r in rows} == {(100 * n + a, n - 1, n - 1) for n in range(2, 21) for a in range(n)}
+    assert len(stored) < 10
