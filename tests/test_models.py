@@ -10,6 +10,8 @@ from edgeforge.plans import exports as ex
 from edgeforge.plans import jobs
 from edgeforge.plans import models as md
 from edgeforge.plans import reports as rp
+from edgeforge.plans.build import EdgeBuild
+from edgeforge.plans.warehouse import Warehouse
 from edgeforge.sources.lines import LINE_SCHEMA
 
 
@@ -152,3 +154,12 @@ def test_embeddings_cover_linked_genes(spark, small_dir):
     rows = vec.collect()
     assert rows and all(len(r.vector) == 64 for r in rows)
     assert len({r.gene_id for r in rows}) == len(rows)
+
+
+def test_support_model_reads_stored_examples(spark, small_dir, tmp_path, monkeypatch):
+    build = EdgeBuild(spark, small_dir, warehouse=Warehouse(spark, str(tmp_path)))
+    fit, given = md.fit_support_model, []
+    monkeypatch.setattr(jobs, "edge_build", lambda *_: build)
+    monkeypatch.setattr(md, "fit_support_model", lambda examples: given.append(examples) or fit(examples))
+    assert jobs.string_support_model(spark, small_dir).count() == given[0].count() > 0
+    assert "Join" not in given[0]._jdf.queryExecution().optimizedPlan().toString()
