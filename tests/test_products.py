@@ -7,6 +7,7 @@ import pytest
 
 from edgeforge.operators import products
 from edgeforge.operators.products import sums_over_common_keys
+from edgeforge.plans import models as md
 from edgeforge.plans import reports as rp
 
 
@@ -42,3 +43,19 @@ def test_shared_genes_are_counted_where_they_meet(spark):
     # One row for each shared gene would be far more than the result, so none is sent on.
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan[:plan.index("MapInArrow")] and "Aggregate" not in plan[:plan.index("MapInArrow")]
+
+
+def test_candidates_hear_more_than_chance(spark):
+    pairs = [(1, 2), (1, 3), (2, 3), (3, 4), (4, 5), (5, 6), (4, 6)]
+    known, sought = {("D", 1), ("D", 9), ("E", 4), ("E", 5)}, {("D", 2), ("E", 1), ("F", 1)}
+    near = {a: {x for p in pairs if a in p for x in p if x != a} for a in range(1, 7)}
+    want = {}
+    for disease in "DE":
+        own = {g for d, g in known if d == disease}
+        for gene in set(near) - own:
+            heard = [g for g in own if g in near[gene]]
+            if sum(1 / len(near[g]) for g in heard) > len(own) * len(near[gene]) / (2 * len(pairs)):
+                want[disease, gene] = (len(heard), float((disease, gene) in sought))
+    frame = lambda rows: spark.createDataFrame(sorted(rows), "disease_id string, gene_id long")
+    got = md.prioritisation_features(spark.createDataFrame(pairs, "src long, dst long"), frame(known), frame(sought)).collect()
+    assert len(got) == len(want) and {(r.disease_id, r.gene_id): (r.known_neighbours, r.label) for r in got} == want
