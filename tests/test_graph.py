@@ -190,3 +190,14 @@ def test_cores_are_peeled_side_by_side(spark, monkeypatch):
     rows = gr.peeling(vertices, links).collect()
     assert {(r.id, r.core, r.round) for r in rows} == {(100 * n + a, n - 1, n - 1) for n in range(2, 21) for a in range(n)}
     assert len(stored) < 10
+
+
+def test_many_scores_meet_arcs_that_stay(spark, monkeypatch):
+    links = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (3, 4), (4, 5)], "src long, dst long")
+    few = {r.id: r.pagerank for r in gr.pagerank(links).collect()}
+    rounds, cut = [], gr._cut
+    monkeypatch.setattr(gr, "SMALL", 0)
+    monkeypatch.setattr(gr, "_cut", lambda df: rounds.append(df._jdf.queryExecution().optimizedPlan().toString()) or cut(df))
+    many = {r.id: r.pagerank for r in gr.pagerank(links).collect()}
+    assert set(many) == set(few) and all(abs(many[k] - few[k]) < 1e-6 for k in few)
+    assert len(rounds) > 3 and all("InMemoryRelation" in plan for plan in rounds[2:])
