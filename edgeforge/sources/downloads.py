@@ -76,12 +76,24 @@ def _schema(columns: list[tuple[str, str]]) -> T.StructType:
                          for name, kind in columns])
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` with increasing line numbers, by file name and then by place in the file.
+
+    Each file has to be read by one task. Spark's own ids hold the task above the
+    lowest 33 bits and the row below; the file's rank takes the task's place.
+    """
+    files = rows.sparkSession.createDataFrame(list(enumerate(sorted(rows.inputFiles()))), "rank long, file string")
+    placed = rows.withColumns({"file": F.input_file_name(), "row": F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)})
+    return placed.join(F.broadcast(files), "file").withColumn("line_no", F.shiftleft("rank", 33) + F.col("row")).drop("file", "rank", "row")
+
+
 def read_download(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One table from its files below ``folder``.
 
     Cells may hold line breaks, so a file is read by one task; the protein
     links, the largest files, hold none and are split where their compression
-    allows it. Rows of an accession file are numbered in their order.
+    allows it. Rows of accession files are numbered in the order of the files'
+    names and then of their lines, so a long list may come in many files.
     """
     path = f"{folder.rstrip('/')}/{table}"
     if table == "screen_pairs":
@@ -99,7 +111,7 @@ def read_download(spark: SparkSession, folder: str, table: str) -> DataFrame:
                                sep=" " if links else "\t", line_breaks=not links)
         out = cells.select(*[F.col(f"`{name}`").alias(column) for column, name, _ in columns])
     if table == "gene_accessions":
-        out = out.withColumn("line_no", F.monotonically_increasing_id())
+        out = _numbered(out)
     return out.withColumn("ingested_at", F.current_timestamp()) if table in ARRIVING else out
 
 

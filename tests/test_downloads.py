@@ -27,6 +27,18 @@ def test_columns_are_found_by_name(spark, tmp_path):
     assert rows["U2"].length is None
 
 
+def test_accessions_are_numbered_over_all_files_in_order(spark, tmp_path):
+    # Made-up accessions; the last file is the largest and names hold odd characters.
+    folder = tmp_path / "gene_accessions"
+    folder.mkdir()
+    names, at = [name for _, name, _ in HEADED["gene_accessions"]], 0
+    for file, size in (("a [1] %20.tsv", 2), ("b é.tsv", 1), ("c.tsv", 300)):
+        (folder / file).write_text("\t".join(names) + "\n" + "".join(f"9606\t{i}" + "\t-" * 4 + "\t1\n" for i in range(at, at + size)))
+        at += size
+    got = read_download(spark, str(tmp_path), "gene_accessions").orderBy("line_no").collect()
+    assert [r.gene_id for r in got] == list(range(at)) and len({r.line_no for r in got}) == at
+
+
 def test_files_of_one_folder_differ_in_their_columns(spark, tmp_path):
     # Made up: the same columns in another order, one too many, one too few, an empty file and odd file names.
     schema = T.StructType([T.StructField("x", T.LongType()), T.StructField("y.z", T.StringType()), T.StructField("w", T.StringType())])
