@@ -2,6 +2,7 @@
 
 from collections import defaultdict, deque
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,6 +129,17 @@ def test_walk_with_restart_sums_to_one(spark, graph):
     assert max(got, key=got.get) == 5
 
 
+def test_walk_takes_few_rounds(spark, monkeypatch):
+    n, rounds, cut = 30, [], gr._cut
+    links = spark.createDataFrame([(i, i + 1) for i in range(n - 1)], "src long, dst long")
+    monkeypatch.setattr(gr, "_cut", lambda df: rounds.append(df) or cut(df))
+    got = {r.id: r.score for r in gr.random_walk_with_restart(links, spark.createDataFrame([(10,), (11,)], "id long")).collect()}
+    step = np.eye(n, k=1) + np.eye(n, k=-1)
+    want = np.linalg.solve(np.eye(n) - 0.7 * step / step.sum(0), 0.15 * np.isin(np.arange(n), [10, 11]))
+    assert len(got) == n and all(abs(got[i] - want[i]) <= 2e-6 * want[i] for i in range(n))
+    assert len(rounds) < 45
+
+
 def test_label_propagation_stays_within_components(graph):
     vertices, links = graph
     labels = {r.id: r.label for r in gr.label_propagation(vertices, links).collect()}
