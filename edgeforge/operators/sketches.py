@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from edgeforge.operators.graph import both_directions
 
+BITMAP_WORDS = 4  # of 64 bits each: bitmaps tell sets of up to some 300 members apart
+
 
 def approx_distinct(df: DataFrame, keys: Sequence[str], value: Column, out: str, rsd: float) -> DataFrame:
     """Estimated number of distinct non-null ``value`` per group (relative std ``rsd``)."""
@@ -57,6 +59,31 @@ def partners_in_periods(sketches: DataFrame, periods: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("partners")).cast("double").alias("partners_estimate"))
 
 
+def candidate_pairs(neighbours: DataFrame, threshold: float, bands: int, rows: int) -> DataFrame:
+    """Pairs ``(a, b, deg_a, deg_b)`` that agree on a band and whose bitmaps allow the threshold.
+
+    ``neighbours`` has ``(src, deg, dst)``.
+    """
+    n_hash = bands * rows
+    sig = neighbours.withColumn("bit", F.pmod(F.xxhash64("dst", F.lit(-1)), F.lit(64 * BITMAP_WORDS)).cast("int")).groupBy("src", "deg").agg(
+        *[F.min(F.xxhash64(F.col("dst"), F.lit(i))).alias(f"h{i}") for i in range(n_hash)],
+        *[F.expr(f"bit_or(if(shiftright(bit, 6) = {i}, shiftleft(1L, bit % 64), 0L))").alias(f"w{i}") for i in range(BITMAP_WORDS)],
+    )
+    band_keys = F.array(*[
+        F.struct(F.lit(b).alias("band"), F.xxhash64(F.lit(b), *[F.col(f"h{b * rows + j}") for j in range(rows)]).alias("key"))
+        for b in range(bands)
+    ])
+    words = [f"w{i}" for i in range(BITMAP_WORDS)]
+    buckets = sig.select("src", "deg", *words, F.explode(band_keys).alias("bk")).select("src", "deg", *words, "bk.band", "bk.key")
+    left, right = (buckets.select(F.col("src").alias(v), F.col("deg").alias(f"deg_{v}"), *[F.col(w).alias(f"{w}_{v}") for w in words], "band", "key")
+                   for v in "ab")
+    # Each bit that only one set has stands for at least one neighbour that the other lacks.
+    shared = lambda v, other: F.col(f"deg_{v}") - sum(F.bit_count(F.col(f"{w}_{v}").bitwiseAND(F.bitwise_not(f"{w}_{other}"))) for w in words)
+    most = F.least(shared("a", "b"), shared("b", "a"))
+    near = most / (F.col("deg_a") + F.col("deg_b") - most) >= threshold
+    return left.join(right, ["band", "key"]).where((F.col("a") < F.col("b")) & near).select("a", "b", "deg_a", "deg_b").distinct()
+
+
 def similar_neighbourhoods(links: DataFrame, *, min_neighbours: int = 3, threshold: float = 0.7,
                            bands: int = 20, rows: int = 4) -> DataFrame:
     """Unordered vertex pairs whose neighbour sets have Jaccard index >= ``threshold``.
@@ -66,8 +93,10 @@ def similar_neighbourhoods(links: DataFrame, *, min_neighbours: int = 3, thresho
     defaults); candidates are verified exactly, so every reported index is
     exact. Vertices with equal sets (compared by degree and two 64-bit hash
     sums) are compared once, through the smallest of them, however many
-    share a set. Returns ``(a, b, jaccard)`` with ``a < b``. Needs Spark's
-    checkpoint folder to be set.
+    share a set. A bitmap of each set's hashed neighbours gives the most that
+    two sets can have in common; neighbours are only joined for candidates
+    that this leaves above the threshold. Returns ``(a, b, jaccard)`` with
+    ``a < b``. Needs Spark's checkpoint folder to be set.
     """
     arcs = both_directions(links)
     sets = arcs.groupBy("src").agg(
@@ -75,22 +104,9 @@ def similar_neighbourhoods(links: DataFrame, *, min_neighbours: int = 3, thresho
     ).where(F.col("deg") >= min_neighbours)
     first = sets.groupBy("deg", "x", "y").agg(F.min("src").alias("first"))
     members = sets.join(first, ["deg", "x", "y"]).select("src", "first", "deg").checkpoint()
-    # Neighbour rows of one vertex per set; the signatures and the exact verification both read them.
+    # Neighbour rows of one vertex per set; the candidates and the exact verification both read them.
     kept = arcs.join(members.where(F.col("src") == F.col("first")).select("src", "deg"), "src").checkpoint()
-    n_hash = bands * rows
-    sig = kept.groupBy("src", "deg").agg(
-        *[F.min(F.xxhash64(F.col("dst"), F.lit(i))).alias(f"h{i}") for i in range(n_hash)]
-    )
-    band_keys = F.array(*[
-        F.struct(F.lit(b).alias("band"), F.xxhash64(F.lit(b), *[F.col(f"h{b * rows + j}") for j in range(rows)]).alias("key"))
-        for b in range(bands)
-    ])
-    buckets = sig.select("src", "deg", F.explode(band_keys).alias("bk")).select("src", "deg", "bk.band", "bk.key")
-    left = buckets.select(F.col("src").alias("a"), F.col("deg").alias("deg_a"), "band", "key")
-    right = buckets.select(F.col("src").alias("b"), F.col("deg").alias("deg_b"), "band", "key")
-    # The index is at most the ratio of the set sizes.
-    sizes = F.least("deg_a", "deg_b") >= F.greatest("deg_a", "deg_b") * threshold
-    cand = left.join(right, ["band", "key"]).where((F.col("a") < F.col("b")) & sizes).select("a", "b", "deg_a", "deg_b").distinct()
+    cand = candidate_pairs(kept, threshold, bands, rows)
     na = kept.select(F.col("src").alias("a"), F.col("dst").alias("x"))
     nb = kept.select(F.col("src").alias("b"), F.col("dst").alias("x"))
     common = cand.join(na, "a").join(nb, ["b", "x"]).groupBy("a", "b", "deg_a", "deg_b").agg(F.count(F.lit(1)).alias("common"))

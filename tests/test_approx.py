@@ -49,3 +49,11 @@ def test_partners_of_any_period_come_from_daily_sketches(spark, medium_dir):
     found = {(r.first_day.strftime("%Y-%m" if r.first_day.month == r.last_day.month else "%Y"), r.gene_id): r.partners_estimate for r in got}
     assert set(found) == set(want) and len(found) == len(got)
     assert all(abs(found[k] - len(want[k])) <= 0.05 * len(want[k]) for k in want)
+
+
+def test_sets_that_share_only_hubs_are_no_candidates(spark):
+    # Two hubs and one neighbour of its own each: an index of 0.5. The last two sets have 8 of 9 neighbours in common.
+    sets = {i: [1, 2, 1_000 + i] for i in range(10, 210)} | {300: [*range(3_000, 3_008)], 301: [*range(3_000, 3_009)]}
+    rows = spark.createDataFrame([(i, len(s), x) for i, s in sets.items() for x in s], "src long, deg long, dst long")
+    found = {(r.a, r.b) for r in sk.candidate_pairs(rows, 0.7, bands=20, rows=4).collect()}
+    assert (300, 301) in found and len(found) < 1_000
