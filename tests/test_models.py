@@ -83,6 +83,14 @@ def test_linked_genes_lie_closer(spark):
     assert np.mean(near) > np.mean(far) + 0.3
 
 
+def test_vectors_read_their_links_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    links = [(f"g:{i}", f"g:{i + 1}") for i in range(10, 30)]
+    counted = spark.createDataFrame(links, "src string, dst string").rdd.map(lambda r: read.add(1) or r)
+    assert md.neighbourhood_vectors(spark.createDataFrame(counted, "src string, dst string")).count() == 21
+    assert read.value == len(links)
+
+
 def test_crosswalk_joins_sources_by_references_and_clear_names(spark):
     edges = spark.createDataFrame(
         [("ctd", "MESH:D1"), ("ctd", "OMIM:100"), ("disgenet", "C0000001"), ("psygenet", "UMLS_C0000001"),
