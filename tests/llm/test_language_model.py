@@ -5,10 +5,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from edgeforge.llm.language_model import (CLASSES, ENDINGS, OWN_CLASSES, LogBilinear, count_tokens, head_share, score_texts, token_logs, tokens, train,
-                                            vocabulary)
+from edgeforge.llm.language_model import (BATCH, CLASSES, ENDINGS, OWN_CLASSES, LogBilinear, _minibatches, count_tokens, endings, head_share, score_texts,
+                                            split_tokens, token_logs, tokens, train, vocabulary)
 
 
 def test_every_context_is_normalised(spark):
@@ -32,6 +33,38 @@ def test_every_context_is_normalised(spark):
         assert np.allclose(np.exp(logs), plain, rtol=1e-3)
 
 
+def test_tokens_of_many_texts_at_once():
+    texts = ["", " ", None, "a", "\x0b\x0cOne  TWO\t", "É\x1cb\x85\xa0c d\r\n\x00", "x y"]
+    words, edges = split_tokens(pa.array(texts, pa.string()))
+    plain = [[*(t or "").encode().lower().split(), b""] for t in texts]
+    assert [words.to_pylist()[a:b] for a, b in zip(edges, edges[1:])] == plain
+    assert endings(words[3:]).tolist() == [(31 * w[-1] + w[-2:][0]) % ENDINGS if w else 0 for w in words.to_pylist()[3:]]
+
+
+def test_minibatches_hold_every_token_and_know_where_texts_start(spark):
+    texts = [f"a b{i % 50} c" for i in range(3000)] + ["", "a"]
+    words = vocabulary(count_tokens(spark.createDataFrame([(t,) for t in texts], "text string")))
+    parts = list(_minibatches(iter([pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])]), words))
+    assert [p.shape[1] for p in parts] == [BATCH, BATCH, 12_003 - 2 * BATCH]
+    a, b, c = (words.classes[words.numbers(pa.array([w]))][0] for w in (b"a", b"b0", b"c"))
+    assert parts[0][:3, :5].T.tolist() == [[a, 0, 0], [b, a, 0], [c, b, a], [0, c, b], [a, 0, 0]]
+    assert parts[-1][:3, -3:].T.tolist() == [[0, 0, 0], [a, 0, 0], [0, a, 0]]
+    one_each = [pa.RecordBatch.from_arrays([pa.array(["a " * 3000])], ["text"])] * 3
+    assert [p.shape[1] for p in _minibatches(iter(one_each), words)] == [BATCH, 6002 - BATCH, 3001]
+
+
+def test_words_of_many_contexts_are_scored_as_one_by_one(spark):
+    texts = spark.createDataFrame([(" ".join(f"w{i}x{i % 7}" for i in range(1500)),)], "text string")
+    words = vocabulary(count_tokens(texts))
+    model = LogBilinear.start(words)
+    members = np.flatnonzero(words.classes == words.classes[OWN_CLASSES])
+    rng = np.random.default_rng(2)
+    before, earlier, chosen = rng.integers(0, 9, 400), rng.integers(0, 9, 400), rng.choice(members, 400)
+    at_once = model.word_logs(before, earlier, chosen, members)
+    one_by_one = [model.word_logs(before[i:i + 1], earlier[i:i + 1], chosen[i:i + 1], members)[0] for i in range(400)]
+    assert np.allclose(at_once, one_by_one, atol=1e-5)
+
+
 def test_more_words_have_vectors_in_larger_corpora():
     assert head_share(10 ** 6) < head_share(10 ** 9) < head_share(10 ** 13) < 10 ** 7
 
