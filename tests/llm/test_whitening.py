@@ -18,7 +18,7 @@ def exact_covariance(rows):
     return np.array([[float(sum(r[i] * r[j] for r in centred) / n) for j in range(size)] for i in range(size)])
 
 
-@pytest.mark.parametrize("scale", [0.3, 5000.0, 1e12])
+@pytest.mark.parametrize("scale", [0.3, 5000.0, 1e12, 1e15])
 def test_components_deviation_and_shares(spark, scale):
     rng = np.random.default_rng(5)
     vectors = (rng.standard_normal((300, 6)) * [5, 4, 3, 2, 1, 0.5] * scale + scale).astype(np.float32)
